@@ -33,6 +33,23 @@ def _late_count():
     return F.count(F.when(F.col("is_delayed") == 1, F.lit(1)))
 
 
+OPERATIONS_COLUMNS = ["seller_id", "seller_state", "avg_delay_days", "delay_frequency", "total_orders",
+                      "delayed_orders", "avg_revenue", "total_revenue", "estimated_revenue_at_risk"]
+
+
+def operations_from_stats(stats: DataFrame, config: ModelConfig = DEFAULT) -> DataFrame:
+    """``seller_operations`` from the one-pass seller statistics (see ``sellers.seller_stats``)."""
+    return stats.select(
+        "seller_id", "seller_state", "avg_delay_days",
+        ratio(F.col("delayed_orders"), F.col("order_count")).alias("delay_frequency"),
+        F.col("order_count").alias("total_orders"), "delayed_orders",
+        ratio(F.col("total_revenue"), F.col("revenue_orders")).alias("avg_revenue"),
+        "total_revenue",
+        (F.coalesce("late_revenue", F.lit(Decimal("0.00"))) * F.lit(Decimal(config.churn_factor)))
+        .cast("decimal(38,4)").alias("estimated_revenue_at_risk"),
+    )
+
+
 def seller_operations(fm: DataFrame, config: ModelConfig = DEFAULT) -> DataFrame:
     """Per (seller, state): delay statistics and revenue at risk from late orders."""
     out = fm.groupBy("seller_id", "seller_state").agg(

@@ -14,6 +14,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 
 from marketlens.config import DEFAULT, ModelConfig
+from marketlens.operators.lineage import materialize
 from marketlens.plans import delivery, master, revenue, risk, sellers
 from marketlens.sources.exports import export_reports
 from marketlens.sources.outputs import write_table
@@ -44,13 +45,18 @@ class RevenueModel:
     def financial_metrics(self) -> DataFrame:
         return master.financial_metrics(self.master_orders, self.config)
 
+    @cached_property
+    def seller_stats(self) -> DataFrame:
+        """Seller-grain statistics, written once: every seller relation reads them."""
+        return materialize(sellers.seller_stats(self.financial_metrics))
+
     @cached_property
     def seller_profitability(self) -> DataFrame:
-        return sellers.seller_profitability(self.financial_metrics, self.config)
+        return sellers.profitability_from_stats(self.seller_stats, self.config)
 
     @cached_property
     def seller_operations(self) -> DataFrame:
-        return delivery.seller_operations(self.financial_metrics, self.config)
+        return delivery.operations_from_stats(self.seller_stats, self.config)
 
     @cached_property
     def regional_delay(self) -> DataFrame:
@@ -106,15 +112,19 @@ class MaterializedModel(RevenueModel):
         return self._materialize("financial_metrics",
                                  master.financial_metrics(self.master_orders, self.config))
 
+    @cached_property
+    def seller_stats(self) -> DataFrame:
+        return self._materialize("seller_stats", sellers.seller_stats(self.financial_metrics))
+
     @cached_property
     def seller_profitability(self) -> DataFrame:
         return self._materialize("seller_profitability",
-                                 sellers.seller_profitability(self.financial_metrics, self.config))
+                                 sellers.profitability_from_stats(self.seller_stats, self.config))
 
     @cached_property
     def seller_operations(self) -> DataFrame:
         return self._materialize("seller_operations",
-                                 delivery.seller_operations(self.financial_metrics, self.config))
+                                 delivery.operations_from_stats(self.seller_stats, self.config))
 
     @cached_property
     def margin_risk_scores(self) -> DataFrame:

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.config import DEFAULT, EXIT, GROWTH, RISK, SEGMENT_ACTIONS, STAR, ModelConfig
 from marketlens.functions import ratio
 from marketlens.operators.analytic import mean_of, median_split, share_of_total
-from marketlens.operators.ordering import global_order
+from marketlens.operators.lineage import materialize
+from marketlens.operators.ordering import fits_one_task, global_order
 from marketlens.plans.master import master_orders
 from marketlens.sources.tables import MarketTables
 
@@ -21,30 +24,58 @@ PROFITABILITY_COLUMNS = [
 ]
 
 
-def seller_totals(fm: DataFrame) -> DataFrame:
-    """Per credited seller: money totals, unweighted mean margin and review, order count."""
+TOTALS_COLUMNS = ["seller_id", "seller_state", "seller_city", "total_revenue", "total_cost", "total_profit",
+                  "avg_cm_pct", "order_count", "avg_review_score"]
+
+
+def seller_stats(fm: DataFrame) -> DataFrame:
+    """Every seller-grain statistic of the model, from one aggregation of the order table.
+
+    Profitability and delivery operations both group the orders by credited seller
+    (state and city come from the seller row, so they follow the id); computing them
+    together shuffles the order table once.
+    """
+    late = F.col("is_delayed") == 1
     return fm.groupBy("seller_id", "seller_state", "seller_city").agg(
         F.sum("revenue").cast("decimal(28,2)").alias("total_revenue"),
         F.sum("total_cost").cast("decimal(38,4)").alias("total_cost"),
         F.sum("profit").cast("decimal(38,4)").alias("total_profit"),
         F.avg("contribution_margin_pct").alias("avg_cm_pct"),
         F.count(F.lit(1)).alias("order_count"),
+        F.count("revenue").alias("revenue_orders"),
         F.avg("review_score").alias("avg_review_score"),
+        F.avg("delivery_delay_days").alias("avg_delay_days"),
+        F.count(F.when(late, F.lit(1))).alias("delayed_orders"),
+        F.sum(F.when(late, F.col("revenue")).otherwise(F.lit(Decimal("0.00")))).alias("late_revenue"),
     )
 
 
+def seller_totals(fm: DataFrame) -> DataFrame:
+    """Per credited seller: money totals, unweighted mean margin and review, order count."""
+    return seller_stats(fm).select(*TOTALS_COLUMNS)
+
+
 def seller_profitability(fm: DataFrame, config: ModelConfig = DEFAULT) -> DataFrame:
-    """Seller totals with revenue share, revenue and margin ranks and the median-split segment.
+    """Seller totals with revenue share, revenue and margin ranks and the median-split segment."""
+    return profitability_from_stats(seller_stats(fm), config)
+
+
+def profitability_from_stats(stats: DataFrame, config: ModelConfig = DEFAULT) -> DataFrame:
+    """``seller_profitability`` from ``seller_stats``.
 
-    Shares, ranks and medians describe all sellers. Ranks and medians run on the
-    bucketed global order, never on a single-partition window.
+    Shares, ranks and medians describe all sellers. The seller relation is written
+    once; up to ``config.single_task_rows`` sellers it is ranked by windows in one task,
+    beyond that on the bucketed global order.
     """
     k = config.order_buckets
-    sellers = share_of_total(seller_totals(fm), "total_revenue", "revenue_share")
-    sellers = global_order(sellers, "total_revenue", "seller_id", rank_col="revenue_rank", buckets=k)
-    sellers = global_order(sellers, "avg_cm_pct", "seller_id", rank_col="margin_rank", buckets=k)
+    sellers = materialize(share_of_total(stats.select(*TOTALS_COLUMNS), "total_revenue", "revenue_share"))
+    one = fits_one_task(sellers, config.single_task_rows)
+    sellers = global_order(sellers, "total_revenue", "seller_id", rank_col="revenue_rank", buckets=k,
+                           checkpoint=False, single_task=one)
+    sellers = global_order(sellers, "avg_cm_pct", "seller_id", rank_col="margin_rank", buckets=k,
+                           single_task=one)
     sellers = median_split(sellers, "total_revenue", "avg_cm_pct", "seller_id", SEGMENTS, "seller_segment",
-                           buckets=k)
+                           buckets=k, single_task=one)
     return sellers.select(*PROFITABILITY_COLUMNS)
 
 
