@@ -63,5 +63,8 @@ def merge_by_key(path: str, updates: DataFrame, keys: list[str], affected: DataF
     else:
         out = new.select(*data_cols, PART, LIVE)
     out = materialize(out)
+    if out.isEmpty():
+        # Nothing to add, replace or remove: leave the table (or its absence) as it is.
+        return
     write_table(out, path, partition_by=[PART], options={"partitionOverwriteMode": "dynamic"},
                 mode="overwrite")
