@@ -15,6 +15,7 @@ from marketlens.plans import (
     customers,
     delivery,
     finance,
+    learning,
     master,
     payments,
     revenue,
@@ -311,3 +312,36 @@ def approx_top_products(spark: SparkSession, location: str) -> DataFrame:
 
 def approx_seller_segments(spark: SparkSession, location: str) -> DataFrame:
     return approx.approx_seller_segments(_fm(spark, location))
+
+
+# Models ---------------------------------------------------------------------------------
+
+def late_delivery_model(spark: SparkSession, location: str) -> DataFrame:
+    """Late-arrival probability of orders purchased from the cut-off on (model and held-out
+    ROC area written to the output folder)."""
+    fitted = learning.late_delivery_model(_fm(spark, location), out_dir=output_dir(spark, location, "late_delivery"))
+    return fitted.scores
+
+
+def low_review_model(spark: SparkSession, location: str) -> DataFrame:
+    """Low-review probability of reviewed orders purchased from the cut-off on."""
+    fitted = learning.low_review_model(_fm(spark, location), out_dir=output_dir(spark, location, "low_review"))
+    return fitted.scores
+
+
+def delivery_days_model(spark: SparkSession, location: str) -> DataFrame:
+    """Predicted purchase-to-delivery days of orders purchased from the cut-off on."""
+    fitted = learning.delivery_days_model(_fm(spark, location), out_dir=output_dir(spark, location, "delivery_days"))
+    return fitted.scores
+
+
+def monthly_revenue_forecast(spark: SparkSession, location: str) -> DataFrame:
+    """Revenue forecast for the three purchase months after the last one."""
+    return learning.monthly_revenue_forecast(_fm(spark, location))
+
+
+def seller_clusters(spark: SparkSession, location: str) -> DataFrame:
+    """k-means seller groups, with each seller's median segment alongside."""
+    model = _model(spark, location)
+    return learning.seller_clusters(model.seller_stats, model.seller_profitability,
+                                    out_dir=output_dir(spark, location, "seller_clusters"))
