@@ -1,0 +1,38 @@
+"""Seller, risk and concentration relations forced onto the bucketed global order (the path
+large inputs take) still equal their reference SQL."""
+
+from __future__ import annotations
+
+from dataclasses import replace
+
+import pytest
+
+from compare import diff, duckdb_over
+from marketlens.config import DEFAULT
+from marketlens.plans import reference_sql, revenue
+from marketlens.plans.model import RevenueModel
+from marketlens.sources import tables as sources
+
+BUCKETED = replace(DEFAULT, single_task_rows=0, order_buckets=8)
+
+
+@pytest.fixture(scope="module")
+def model(spark, small_dir):
+    return RevenueModel(sources.load_tables(spark, small_dir), BUCKETED)
+
+
+def _check(df, location, sql):
+    cur = duckdb_over(location).execute(sql)
+    assert df.columns == [d[0] for d in cur.description]
+    problems = diff([tuple(r) for r in df.collect()], cur.fetchall())
+    assert not problems, problems
+
+
+@pytest.mark.parametrize("name", ["seller_profitability", "margin_risk_scores", "leadership_risk_report"])
+def test_model_relation(model, small_dir, name):
+    _check(getattr(model, name), small_dir, reference_sql.all_queries()[name])
+
+
+def test_revenue_concentration(model, small_dir):
+    _check(revenue.revenue_concentration(model.financial_metrics, BUCKETED), small_dir,
+           reference_sql.REVENUE_CONCENTRATION_SQL)
