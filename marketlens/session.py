@@ -8,13 +8,18 @@ import os
 from pyspark.sql import SparkSession
 
 # Settings the analyses are written for: ANSI arithmetic, adaptive execution with
-# skew-join splitting, and UTC as the session zone (inputs are zone-less anyway).
+# skew-join splitting, UTC as the session zone (inputs are zone-less anyway), and the
+# RocksDB state store for streaming jobs, whose de-duplication and join state holds every
+# key seen (it lives off the JVM heap and is checkpointed as changelogs).
 RECOMMENDED_CONF = {
     "spark.sql.ansi.enabled": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
