@@ -11,7 +11,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from marketlens.session import shared_dir
+
 
 def materialize(df: DataFrame) -> DataFrame:
     """Reliable checkpoint of ``df`` into the session's checkpoint folder."""
+    shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
+import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -36,12 +38,17 @@ def build_session(master: str | None = None, app_name: str = "marketlens", **con
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and written intermediate tables.
 
-    Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder). There is
-    no fallback to a machine-local folder: a job that needs one fails clearly instead.
+    Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder). A session that
+    runs in one local process may leave it unset and gets a temporary folder; on a cluster, where
+    executors wouldn't see each other's files, the job fails clearly instead.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
+    if not path and re.fullmatch(r"local(\[[^,\]]*(,[^\]]*)?\])?", spark.sparkContext.master):
+        path = tempfile.mkdtemp(prefix="marketlens-")
+        spark.sparkContext.setCheckpointDir(path)
+        path = spark.sparkContext.getCheckpointDir()
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
