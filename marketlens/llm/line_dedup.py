@@ -3,13 +3,13 @@
 Everything runs as DataFrame operations. A line's shingles are runs of characters that start at
 its words (up to six characters of a word and four of the next), hashed. The smallest hashes are its
 MinHash signature, and each three neighbouring minima form a band: a pair of lines at the
-threshold shares no band with a chance of about 1 in 200, more similar ones far less. Equal lines are
+threshold shares no band with a chance of about 1 in 50, and at a similarity of 0.92 of 1 in 1,000. Equal lines are
 one class from the start, and lines of different classes that share a band are compared by the exact Jaccard
 similarity of their shingle sets. Distributed union-find joins what is similar, and of each component only its first line stays.
 
-In a band, lines are compared with a pivot instead of with each other, so work grows with the band and
-not with its square. Every band has pivots of its own, and bands whose lines aren't all connected yet are taken up again with other pivots
-as long as that finds links.
+In a band of many lines, each is compared with a pivot instead of with all others, so work grows with the band and
+not with its square. Every band has pivots of its own, and those whose lines aren't all connected yet are taken up again with other
+pivots as long as that finds links.
 """
 
 from __future__ import annotations
@@ -18,9 +18,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.llm.components import connected_components
-from marketlens.llm.shared import stored
+from marketlens.llm.shared import small_side, stored
 
-MINIMA, BAND = 16, 3
+MINIMA, BAND = 12, 3
+#: Bands of so many lines have all their pairs compared.
+SMALL_BAND = 8
 
 
 def _bound(value: Column, use) -> Column:
@@ -44,43 +46,52 @@ def _bands(line: Column) -> Column:
 
 def _similar_classes(docs: DataFrame, lines: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     """Classes in components of similar ones: (node, component), both as places of lines."""
-    first = lines.select(F.struct("key", "pos").alias("node"), "bands").join(classes.select("node"), "node", "left_semi")
-    spread = first.select("node", F.explode("bands").alias("band"))
-    several = spread.groupBy("band").agg(F.min("node").alias("a"), F.max("node").alias("b")).where("a != b").select("band")
-    spread = stored(spread.join(several, "band"), "bands")
+    spread = lines.select(F.explode("bands").alias("band"), "p", "q")
+    several = stored(spread.groupBy("band").agg(F.min("p").alias("a"), F.max("p").alias("b")).where("a != b").select("band"), "bands")
+    spread = spread.join(small_side(several), "band").distinct().join(classes, ["p", "q"])
+    spread = stored(spread.select("band", "node"), "bands")
 
     wanted = spread.select("node").distinct().groupBy("node.key").agg(F.collect_list("node.pos").alias("places"))
+    wanted = small_side(stored(wanted, "wanted"))
     texts = docs.select("key", "text").join(wanted, "key").select(
         "key", F.explode(_bound(F.split("text", "\n"), lambda all_lines: F.transform(
             "places", lambda p: F.struct(p.alias("pos"), F.get(all_lines, p).alias("line"))))).alias("l"))
     sets = stored(texts.select(F.struct("key", "l.pos").alias("node"), _shingles(F.col("l.line")).alias("set"))
                   .dropDuplicates(["node"]), "shingles")
 
-    known = sets.select("node", F.col("node").alias("component")).limit(0)
-    links, turn = None, 0
+    sizes = spread.groupBy("band").agg(F.count("*").alias("n"))
+    few = spread.join(sizes.where(F.col("n") <= SMALL_BAND), "band").groupBy("band").agg(F.sort_array(F.collect_list("node")).alias("nodes"))
+    pairs = few.select(F.posexplode("nodes").alias("k", "a"), "nodes").select(
+        "a", F.explode(F.slice("nodes", F.col("k") + 2, F.lit(SMALL_BAND))).alias("b")).distinct()
+    links = _verified(pairs, sets, percent)
+    many = stored(spread.join(sizes.where(F.col("n") > SMALL_BAND).select("band"), "band"), "large-bands")
+    known, turn = connected_components(links), 0
     while True:
         turn += 1
         # Bands whose lines lie in several components: each line, and a pivot of another component.
-        rest = spread.join(known, "node", "left").select("band", "node", F.coalesce("component", "node").alias("component"))
+        rest = many.join(known, "node", "left").select("band", "node", F.coalesce("component", "node").alias("component"))
         rest = rest.withColumn("order", F.xxhash64("component", "band", F.lit(turn)))
         pivots = (rest.groupBy("band").agg(F.min(F.struct("order", "component", "node")).alias("low"),
                                            F.max(F.struct("order", "component", "node")).alias("high"))
                   .where("low.component != high.component"))
         pairs = rest.join(pivots, "band").select("node", F.when(
             F.col("component") == F.col("low.component"), F.col("high.node")).otherwise(F.col("low.node")).alias("other"))
-        pairs = pairs.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
-        one = sets.select(F.col("node").alias("a"), F.col("set").alias("one"))
-        two = sets.select(F.col("node").alias("b"), F.col("set").alias("two"))
-        shared = F.size(F.array_intersect("one", "two"))
-        new = stored(pairs.join(one, "a").join(two, "b").withColumn("shared", shared)
-                     .where(100 * F.col("shared") >= percent * (F.size("one") + F.size("two") - F.col("shared")))
-                     .select("a", "b"), "links")
+        new = _verified(pairs.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct(), sets, percent)
         if new.isEmpty():
             return known
-        links = new if links is None else links.union(new)
+        links = links.union(new)
         known = connected_components(links)
 
 
+def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose sets are similar enough."""
+    pairs = small_side(stored(pairs, "pairs"))
+    one = sets.join(pairs, sets.node == pairs.a).select("a", "b", F.col("set").alias("one"))
+    two = sets.join(pairs, sets.node == pairs.b).select("a", "b", F.col("set").alias("two"))
+    both = one.join(two, ["a", "b"]).withColumn("shared", F.size(F.array_intersect("one", "two")))
+    return stored(both.where(100 * F.col("shared") >= percent * (F.size("one") + F.size("two") - F.col("shared"))).select("a", "b"), "links")
+
+
 def without_repeated_lines(docs: DataFrame, *, key: str = "doc_id", text: str = "text", percent: int = 80,
                            min_chars: int = 24) -> DataFrame:
     """``docs`` with each repeated line kept only where it comes first, and a column n_removed.
@@ -99,11 +110,11 @@ def without_repeated_lines(docs: DataFrame, *, key: str = "doc_id", text: str =
     similar = _similar_classes(own, lines, classes, percent)
     kept = (classes.join(similar, "node", "left").select("p", "q", "n", "node", F.coalesce("component", "node").alias("kept"))
             .where("n > 1 or kept != node").select("p", "q", "kept"))
-    removed = (lines.select("key", "pos", "p", "q").join(kept, ["p", "q"]).where("struct(key, pos) != kept")
-               .groupBy("key").agg(F.collect_set("pos").alias("_removed")))
+    removed = stored(lines.select("key", "pos", "p", "q").join(small_side(stored(kept, "kept")), ["p", "q"])
+                     .where("struct(key, pos) != kept").groupBy("key").agg(F.collect_set("pos").alias("_removed")), "removed")
     held = F.array_except(F.sequence(F.lit(0), F.size(F.split(text, "\n")) - 1), F.col("_removed"))
     rest = _bound(F.split(text, "\n"), lambda all_lines: F.array_join(F.transform(held, lambda i: F.get(all_lines, i)), "\n"))
-    joined = docs.join(removed.withColumnRenamed("key", "_key"), docs[key] == F.col("_key"), "left")
+    joined = docs.join(small_side(removed).withColumnRenamed("key", "_key"), docs[key] == F.col("_key"), "left")
     return joined.select(*[F.when(F.col("_removed").isNull(), F.col(c)).otherwise(rest).alias(c) if c == text else docs[c]
                            for c in docs.columns],
                          F.coalesce(F.size("_removed"), F.lit(0)).alias("n_removed"))
