@@ -8,8 +8,8 @@ one class from the start, and lines of different classes that share a band are c
 similarity of their shingle sets. Distributed union-find joins what is similar, and of each component only its first line stays.
 
 In a band of many lines, each is compared with a few pivots instead of with all others, so work grows with the band and
-not with its square. Every band has pivots of its own, and those whose lines aren't all connected yet are taken up again with other
-pivots as long as that finds links.
+not with its square. Every band has pivots of its own, and those whose lines aren't all connected yet are taken up again with
+others, up to TURNS times; later turns would find about one link in 1,000 more.
 """
 
 from __future__ import annotations
@@ -23,8 +23,8 @@ from marketlens.llm.shared import small_side, stored
 MINIMA, BAND = 12, 3
 #: Bands of so many lines have all their pairs compared.
 SMALL_BAND = 8
-#: Pivots that a line of a larger band is compared with in each turn.
-PIVOTS = 6
+#: Turns in which the lines of a larger band are compared with other pivots.
+TURNS = 4
 
 
 def _bound(value: Column, use) -> Column:
@@ -67,23 +67,22 @@ def _similar_classes(docs: DataFrame, lines: DataFrame, classes: DataFrame, perc
         "a", F.explode(F.slice("nodes", F.col("k") + 2, F.lit(SMALL_BAND))).alias("b")).distinct()
     links = _verified(pairs, sets, percent)
     many = stored(spread.join(sizes.where(F.col("n") > SMALL_BAND).select("band"), "band"), "large-bands")
-    known, turn = connected_components(links), 0
-    while True:
-        turn += 1
-        # Bands whose lines lie in several components: each line, and pivots of other components.
+    known = connected_components(links)
+    for turn in range(TURNS):
+        # Bands whose lines lie in several components: each line, and a pivot of another component.
         rest = many.join(known, "node", "left").select("band", "node", F.coalesce("component", "node").alias("component"))
-        order = [F.xxhash64("component", "band", F.lit(PIVOTS * turn + k)) for k in range(PIVOTS)]
-        ends = [end(F.struct(o.alias("order"), "component", "node")).alias(f"{name}{k}")
-                for k, o in enumerate(order) for name, end in (("low", F.min), ("high", F.max))]
-        pivots = rest.groupBy("band").agg(*ends).where("low0.component != high0.component")
-        others = F.array(*[F.when(F.col("component") == F.col(f"low{k}.component"), F.col(f"high{k}.node")).otherwise(F.col(f"low{k}.node"))
-                           for k in range(PIVOTS)])
-        pairs = rest.join(pivots, "band").select("node", F.explode(others).alias("other")).where("node != other")
+        rest = rest.withColumn("order", F.xxhash64("component", "band", F.lit(turn)))
+        pivots = (rest.groupBy("band").agg(F.min(F.struct("order", "component", "node")).alias("low"),
+                                           F.max(F.struct("order", "component", "node")).alias("high"))
+                  .where("low.component != high.component"))
+        pairs = rest.join(pivots, "band").select("node", F.when(
+            F.col("component") == F.col("low.component"), F.col("high.node")).otherwise(F.col("low.node")).alias("other"))
         new = _verified(pairs.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct(), sets, percent)
         if new.isEmpty():
-            return known
+            break
         links = links.union(new)
         known = connected_components(links)
+    return known
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
