@@ -61,8 +61,6 @@ class ModelConfig:
     min_orders: int = 1
     # Buckets used by the distributed global ordering (ranks, running sums, medians).
     order_buckets: int = 32
-    # Seller-grain relations up to this many rows are ranked inside one task.
-    single_task_rows: int = 250_000
     extra: dict = field(default_factory=dict)
 
 

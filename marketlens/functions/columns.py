@@ -79,12 +79,12 @@ def clean_code(c: Column | str) -> Column:
 def _accent_map() -> tuple[str, str]:
     """Precomposed letters and their bases under canonical decomposition.
 
-    Built by rule from the Unicode database: every code point of the Basic
-    Multilingual Plane whose NFD form is one base character followed by
+    Built by rule from the Unicode database: every code point
+    whose NFD form is one base character followed by
     combining marks maps to that base character.
     """
     src, dst = [], []
-    for cp in range(0x00C0, 0x3000):
+    for cp in range(0x00C0, 0x110000):
         ch = chr(cp)
         nfd = unicodedata.normalize("NFD", ch)
         if len(nfd) < 2:

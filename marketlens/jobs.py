@@ -131,6 +131,14 @@ def priority_renegotiation_list(spark: SparkSession, location: str) -> DataFrame
         sellers.margin_uplift(_model(spark, location).seller_profitability), DEFAULT.priority_size)
 
 
+def seller_cohort_retention(spark: SparkSession, location: str) -> DataFrame:
+    return sellers.seller_cohort_retention(_fm(spark, location))
+
+
+def risk_score_drivers(spark: SparkSession, location: str) -> DataFrame:
+    return risk.risk_score_drivers(_model(spark, location).margin_risk_scores)
+
+
 def seller_operations(spark: SparkSession, location: str) -> DataFrame:
     return _model(spark, location).seller_operations
 

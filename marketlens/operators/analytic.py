@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions import bands, ratio
 from marketlens.operators.lineage import materialize
-from marketlens.operators.ordering import exact_percentile, fits_one_task, global_order, join_small
+from marketlens.operators.ordering import exact_percentile, global_order, join_small
 
 
 def mean_of(c: str | Column) -> Column:
@@ -37,7 +37,6 @@ def median_split(
     *,
     partition_by=(),
     buckets: int = 32,
-    single_task: bool | None = None,
 ) -> DataFrame:
     """Label rows four ways at the exact medians of ``x`` and ``y`` (NULLs ignored).
 
@@ -45,14 +44,9 @@ def median_split(
     equal to its median counts as high; a NULL falls through to the last label.
     """
     parts = list(partition_by)
-    if single_task is not True:
-        df = materialize(df)
-        if single_task is None:
-            single_task = fits_one_task(df)
-    mx = exact_percentile(df, x, key, 0.5, partition_by=parts, name="_mx", buckets=buckets, checkpoint=False,
-                          single_task=single_task)
-    my = exact_percentile(df, y, key, 0.5, partition_by=parts, name="_my", buckets=buckets, checkpoint=False,
-                          single_task=single_task)
+    df = materialize(df)
+    mx = exact_percentile(df, x, key, 0.5, partition_by=parts, name="_mx", buckets=buckets, checkpoint=False)
+    my = exact_percentile(df, y, key, 0.5, partition_by=parts, name="_my", buckets=buckets, checkpoint=False)
     if parts:
         out = join_small(join_small(df, mx, parts), my, parts)
         mxc, myc = F.col("_mx"), F.col("_my")
@@ -123,18 +117,15 @@ def stability_rating(cv: Column, rules, default: str) -> Column:
 
 
 def pareto(df: DataFrame, key: str, value: str, *, share: str, cumulative: str, rank: str,
-           buckets: int = 32, single_task: bool | None = None) -> DataFrame:
+           buckets: int = 32) -> DataFrame:
     """Share %, cumulative share % (largest first, ties by ``key``) and rank of ``value``.
 
     The running total is summed exactly (decimal) and divided once by the grand total.
     """
-    if single_task is not True:
-        df = materialize(df)
-        if single_task is None:
-            single_task = fits_one_task(df)
+    df = materialize(df)
     total = df.agg(F.sum(value)).scalar()
     ordered = global_order(df, value, key, descending=True, running=value, running_col="_cum",
-                           rank_col=rank, buckets=buckets, checkpoint=False, single_task=single_task)
+                           rank_col=rank, buckets=buckets, checkpoint=False)
     return ordered.withColumns({
         share: ratio(F.col(value), total) * 100.0,
         cumulative: ratio(F.col("_cum"), total) * 100.0,

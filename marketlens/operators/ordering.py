@@ -16,11 +16,6 @@ spread over range buckets:
 
 All intermediate small tables have a size bound that depends only on ``k`` and the
 number of groups, never on the number of rows.
-
-A relation of at most ``SINGLE_TASK_ROWS`` rows (checked by counting at most one row
-more than the bound) is ordered by a plain window instead: one task sorting a bounded
-number of rows is cheaper than the bucketing jobs. Beyond the bound, the bucketed path
-runs, so no task ever holds more than a bucket of an unbounded input.
 """
 
 from __future__ import annotations
@@ -32,31 +27,6 @@ from marketlens.operators.lineage import materialize
 
 _GROUP = "_og_group"
 
-# Largest relation ordered inside one task (about 250k rows of a few columns).
-SINGLE_TASK_ROWS = 250_000
-
-
-def fits_one_task(df: DataFrame, limit: int = SINGLE_TASK_ROWS) -> bool:
-    """True when ``df`` has at most ``limit`` rows; reads at most ``limit + 1`` of them."""
-    return limit > 0 and df.limit(limit + 1).count() <= limit
-
-
-def _window_order(base: DataFrame, value: str, tiebreak: str, descending: bool, parts: list[str],
-                  running, position_col, rank_col, running_col) -> DataFrame:
-    """The statistics of ``global_order`` by windows, for an input of bounded size."""
-    key = (-F.col(value)) if descending else F.col(value)
-    spec = Window.partitionBy(*parts) if parts else Window
-    total = spec.orderBy(key.asc_nulls_last(), F.col(tiebreak).asc())
-    out = base
-    if position_col:
-        out = out.withColumn(position_col, F.row_number().over(total).cast("int"))
-    if rank_col:
-        out = out.withColumn(rank_col, F.rank().over(spec.orderBy(key.asc_nulls_last())).cast("int"))
-    if running:
-        out = out.withColumn(running_col or f"{running}_running",
-                             F.sum(running).over(total.rowsBetween(Window.unboundedPreceding, 0)))
-    return out
-
 
 def join_small(left: DataFrame, right: DataFrame, keys: list[str], how: str = "left") -> DataFrame:
     """Join ``right`` (small, broadcast) on ``keys`` with NULL-safe equality."""
@@ -84,8 +54,6 @@ def global_order(
     running_col: str | None = None,
     buckets: int = 32,
     checkpoint: bool = True,
-    single_task: bool | None = None,
-    single_task_rows: int = SINGLE_TASK_ROWS,
 ) -> DataFrame:
     """Add order statistics over ``value`` (NULLs last), ties broken by ``tiebreak``.
 
@@ -98,23 +66,11 @@ def global_order(
     ``partition_by`` restarts the order per group; groups should be few (each gets its
     own cut points). The input is read several times, so it is first checkpointed
     unless ``checkpoint=False`` (the caller already materialized it).
-
-    ``single_task``: ``True`` when the caller has proven the input holds at most
-    ``single_task_rows`` rows (windows, no checkpoint), ``False`` to force the bucketed
-    path, ``None`` to check the size after checkpointing.
     """
     k = max(2, int(buckets))
     probs = [i / k for i in range(1, k)]
     parts = list(partition_by)
-    if single_task is True:
-        base = df
-    else:
-        base = materialize(df) if checkpoint else df
-        if single_task is None:
-            single_task = fits_one_task(base, single_task_rows)
-    if single_task:
-        return _window_order(base, value, tiebreak, descending, parts, running, position_col, rank_col,
-                             running_col)
+    base = materialize(df) if checkpoint else df
     if not parts:
         base = base.withColumn(_GROUP, F.lit(0))
         parts = [_GROUP]
@@ -206,7 +162,6 @@ def exact_percentiles(
     partition_by=(),
     buckets: int = 32,
     checkpoint: bool = True,
-    single_task: bool | None = None,
 ) -> DataFrame:
     """Exact continuous percentiles (SQL ``PERCENTILE_CONT``) of ``value``, NULLs ignored.
 
@@ -217,12 +172,9 @@ def exact_percentiles(
     """
     parts = list(partition_by)
     df = df.select(*parts, value, tiebreak)
-    if single_task is not True:
-        df = materialize(df) if checkpoint else df
-        if single_task is None:
-            single_task = fits_one_task(df)
+    df = materialize(df) if checkpoint else df
     ordered = global_order(df, value, tiebreak, descending=False, partition_by=parts, position_col="_pos",
-                           buckets=buckets, checkpoint=False, single_task=single_task)
+                           buckets=buckets, checkpoint=False)
     decimal = dict(df.dtypes)[value].startswith("decimal")
 
     def interpolate(lo: Column, hi: Column, frac: Column) -> Column:
@@ -285,8 +237,7 @@ def exact_percentile(
     name: str = "percentile",
     buckets: int = 32,
     checkpoint: bool = True,
-    single_task: bool | None = None,
 ) -> DataFrame:
     """One exact continuous percentile; see ``exact_percentiles``."""
     return exact_percentiles(df, value, tiebreak, {name: fraction}, partition_by=partition_by, buckets=buckets,
-                             checkpoint=checkpoint, single_task=single_task)
+                             checkpoint=checkpoint)

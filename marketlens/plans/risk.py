@@ -209,3 +209,18 @@ def risk_category_changes(history: DataFrame) -> DataFrame:
                   & (F.col("previous_category") != F.col("risk_category")))
     return out.select("seller_id", "as_of_month", "previous_category", "risk_category",
                       (F.col("margin_risk_score") - F.col("_prev_score")).alias("score_change"))
+
+
+def risk_score_drivers(scores: DataFrame, n: int = 100) -> DataFrame:
+    """What makes the ``n`` riskiest sellers risky: each component's points of the score, and the largest.
+
+    Points that differ by less than a billionth are tied; margin goes before delay, and delay before revenue.
+    """
+    top = scores.orderBy(F.col("risk_rank").asc_nulls_last(), F.col("seller_id")).limit(n)
+    points = {"margin": ("margin_points", "risk_margin_norm", 40), "delay": ("delay_points", "risk_delay_norm", 35),
+              "revenue": ("revenue_points", "risk_conc_norm", 25)}
+    top = top.withColumns({name: F.col(norm) * F.lit(float(weight)) for name, norm, weight in points.values()})
+    most = F.greatest(*[name for name, *_ in points.values()]) - F.lit(1e-9)
+    driver = F.coalesce(*[F.when(F.col(name) > most, F.lit(driver)) for driver, (name, *_) in points.items()])
+    return top.select("risk_rank", "seller_id", "margin_risk_score", *[name for name, *_ in points.values()],
+                      F.when(F.col("margin_risk_score").isNotNull(), driver).alias("main_driver"))

@@ -11,7 +11,7 @@ from marketlens.config import DEFAULT, EXIT, GROWTH, RISK, SEGMENT_ACTIONS, STAR
 from marketlens.functions import ratio
 from marketlens.operators.analytic import mean_of, median_split, share_of_total
 from marketlens.operators.lineage import materialize
-from marketlens.operators.ordering import fits_one_task, global_order
+from marketlens.operators.ordering import global_order
 from marketlens.plans.master import master_orders
 from marketlens.sources.tables import MarketTables
 
@@ -64,18 +64,15 @@ def profitability_from_stats(stats: DataFrame, config: ModelConfig = DEFAULT) ->
     """``seller_profitability`` from ``seller_stats``.
 
     Shares, ranks and medians describe all sellers. The seller relation is written
-    once; up to ``config.single_task_rows`` sellers it is ranked by windows in one task,
-    beyond that on the bucketed global order.
+    before it is ranked on the bucketed global order.
     """
     k = config.order_buckets
     sellers = materialize(share_of_total(stats.select(*TOTALS_COLUMNS), "total_revenue", "revenue_share"))
-    one = fits_one_task(sellers, config.single_task_rows)
     sellers = global_order(sellers, "total_revenue", "seller_id", rank_col="revenue_rank", buckets=k,
-                           checkpoint=False, single_task=one)
-    sellers = global_order(sellers, "avg_cm_pct", "seller_id", rank_col="margin_rank", buckets=k,
-                           single_task=one)
+                           checkpoint=False)
+    sellers = global_order(sellers, "avg_cm_pct", "seller_id", rank_col="margin_rank", buckets=k)
     sellers = median_split(sellers, "total_revenue", "avg_cm_pct", "seller_id", SEGMENTS, "seller_segment",
-                           buckets=k, single_task=one)
+                           buckets=k)
     return sellers.select(*PROFITABILITY_COLUMNS)
 
 
@@ -180,3 +177,18 @@ def seller_segment_transitions(fm: DataFrame, first_year: int = 2019, second_yea
     b = seg.where(F.col("order_year") == second_year).select("seller_id", F.col("seller_segment").alias("to_segment"))
     return (a.join(b, "seller_id", "inner").groupBy("from_segment", "to_segment")
             .agg(F.count(F.lit(1)).alias("sellers")).orderBy("from_segment", "to_segment"))
+
+
+def seller_cohort_retention(fm: DataFrame) -> DataFrame:
+    """Share of each first-sale month's sellers that sell in that and every later month, idle months included."""
+    months = materialize(fm.select("seller_id", "order_month").distinct())
+    active = months.where(F.col("seller_id").isNotNull())
+    first = active.groupBy("seller_id").agg(F.min("order_month").alias("cohort_month"))
+    cells = active.join(first, "seller_id").groupBy("cohort_month", "order_month").agg(F.count("*").alias("active_sellers"))
+    last = months.agg(F.max("order_month")).scalar()
+    cohorts = first.groupBy("cohort_month").agg(F.count("*").alias("sellers"))
+    grid = cohorts.withColumn("order_month", F.explode(F.sequence("cohort_month", last, F.expr("interval 1 month"))))
+    found = grid.join(cells, ["cohort_month", "order_month"], "left").withColumn(
+        "active_sellers", F.coalesce("active_sellers", F.lit(0).cast("long")))
+    return found.select("cohort_month", F.months_between("order_month", "cohort_month").cast("int").alias("months_since_first"),
+                        "sellers", "active_sellers", (F.col("active_sellers") / F.col("sellers")).alias("retention_rate"))

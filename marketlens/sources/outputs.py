@@ -1,7 +1,8 @@
 """Writing outputs safely: only folders this library created are ever replaced.
 
-Every folder written here receives a marker file. A rerun replaces a folder only when
-that marker is present, so a mistyped output path can never wipe foreign data.
+Every folder written here has a marker file beside it, made before the first write. A rerun replaces a
+folder only when that marker is present, so a mistyped output path can never wipe foreign
+data, and a write that fails halfway doesn't keep later runs from replacing what it left.
 """
 
 from __future__ import annotations
@@ -22,15 +23,20 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def _marker(jvm, p):
+    return jvm.org.apache.hadoop.fs.Path(p.getParent(), f"{MARKER}.{p.getName()}")
+
+
 def _check_owned(spark: SparkSession, path: str) -> None:
     fs, p, jvm = _fs(spark, path)
-    if fs.exists(p) and not fs.exists(jvm.org.apache.hadoop.fs.Path(p, MARKER)):
+    if fs.exists(p) and not fs.exists(_marker(jvm, p)):
         raise FileExistsError(f"{path} exists and was not written by marketlens; refusing to replace it")
 
 
 def _mark(spark: SparkSession, path: str) -> None:
     fs, p, jvm = _fs(spark, path)
-    fs.create(jvm.org.apache.hadoop.fs.Path(p, MARKER), True).close()
+    fs.mkdirs(p.getParent())
+    fs.create(_marker(jvm, p), True).close()
 
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", *, partition_by=(), options=None,
@@ -39,15 +45,17 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", *, partition_by=
     spark = df.sparkSession
     if mode == "overwrite":
         _check_owned(spark, path)
+    if mode == "overwrite" or not exists(spark, path):
+        _mark(spark, path)
     w = df.write.mode(mode).format(fmt)
     for k, v in (options or {}).items():
         w = w.option(k, v)
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.save(path)
-    _mark(spark, path)
 
 
 def write_csv_report(df: DataFrame, path: str) -> None:
     """Comma-separated with one header row; NULL as an empty field; values unrounded."""
-    write_table(df, path, "csv", options={"header": "true", "nullValue": "", "emptyValue": '""'})
+    write_table(df, path, "csv", options={"header": "true", "nullValue": "", "emptyValue": '""',
+                                     "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"})

@@ -10,6 +10,8 @@ from decimal import Decimal
 
 import numpy as np
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
 from marketlens.operators.ordering import exact_percentiles, global_order
 
@@ -44,16 +46,19 @@ def _collect(df, cols):
 def test_bucketed_order_equals_windows(frame, descending, partition_by):
     kwargs = dict(descending=descending, partition_by=partition_by, running="amount", position_col="pos",
                   rank_col="rnk", running_col="run", buckets=8)
-    bucketed = global_order(frame, "v", "id", single_task=False, **kwargs)
-    windows = global_order(frame, "v", "id", single_task=True, **kwargs)
+    bucketed = global_order(frame, "v", "id", **kwargs)
+    key = (F.col("v").desc_nulls_last() if descending else F.col("v").asc_nulls_last())
+    groups = Window.partitionBy(*(partition_by or (F.lit(0),)))
+    total = groups.orderBy(key, "id")
+    windows = frame.select("id", F.row_number().over(total).alias("pos"), F.rank().over(groups.orderBy(key)).alias("rnk"),
+                           F.sum("amount").over(total.rowsBetween(Window.unboundedPreceding, 0)).alias("run"))
     cols = ["id", "pos", "rnk", "run"]
     assert _collect(bucketed, cols) == _collect(windows, cols)
 
 
 def test_bucketed_order_equals_brute_force(frame, rows):
     got = {r["id"]: (r["pos"], r["rnk"]) for r in global_order(
-        frame, "v", "id", descending=True, position_col="pos", rank_col="rnk", buckets=8,
-        single_task=False).collect()}
+        frame, "v", "id", descending=True, position_col="pos", rank_col="rnk", buckets=8).collect()}
     present = sorted((r for r in rows if r[2] is not None), key=lambda r: (-r[2], r[0]))
     nulls = sorted((r for r in rows if r[2] is None), key=lambda r: r[0])
     for pos, r in enumerate(present + nulls, start=1):
@@ -66,8 +71,7 @@ def test_bucketed_order_equals_brute_force(frame, rows):
 
 def test_bucketed_percentiles_equal_numpy(frame, rows):
     fractions = {"p10": 0.1, "p50": 0.5, "p90": 0.9, "p100": 1.0}
-    got = exact_percentiles(frame, "v", "id", fractions, partition_by=["g"], buckets=8,
-                            single_task=False).collect()
+    got = exact_percentiles(frame, "v", "id", fractions, partition_by=["g"], buckets=8).collect()
     assert len(got) == 2
     for r in got:
         values = np.array([float(x[2]) for x in rows if x[1] == r["g"] and x[2] is not None])
