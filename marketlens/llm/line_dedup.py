@@ -39,19 +39,31 @@ def _shingles(line: Column) -> Column:
     return F.sort_array(F.array_distinct(_bound(F.split(F.lower(F.trim(line)), " "), hashed)))
 
 
-def _bands(line: Column) -> Column:
-    def neighbours(least: Column) -> Column:
-        runs = F.sequence(F.lit(0), F.greatest(F.size(least) - BAND, F.lit(0)))
-        return F.transform(runs, lambda i: F.xxhash64(*(F.get(least, i + k) for k in range(BAND))))
-    return _bound(F.slice(_shingles(line), 1, MINIMA), neighbours)
+def _bands(shingles: str) -> Column:
+    """A hash of each run of BAND neighbours among the least shingles; null where a short line has no further run."""
+    runs = (F.xxhash64(*(F.get(shingles, F.lit(i + k)) for k in range(BAND))) for i in range(MINIMA - BAND + 1))
+    return F.array(*(F.when(F.size(shingles) >= i + BAND, run) if i else run for i, run in enumerate(runs)))
+
+
+def _shared_bands(spread: DataFrame) -> DataFrame:
+    """The bands that lines of several texts have.
+
+    A text is told by 32 bits of its hash, beside which their complement stands. After a bitwise AND over the band's lines
+    the halves still complement each other only if all texts are the same.
+    """
+    half = (1 << 32) - 1
+    mark = F.col("p").bitwiseAND(half)
+    both = F.shiftleft(mark, 32).bitwiseOR(F.bitwise_not(mark).bitwiseAND(half))
+    found = spread.groupBy("band").agg(F.bit_and(both).alias("both"))
+    return found.where(F.shiftrightunsigned("both", 32).bitwiseXOR(F.col("both").bitwiseAND(half)) != half).select("band")
 
 
 def _similar_classes(docs: DataFrame, lines: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     """Classes in components of similar ones: (node, component), both as places of lines."""
-    spread = lines.select(F.explode("bands").alias("band"), "p", "q")
-    several = stored(spread.groupBy("band").agg(F.min("p").alias("a"), F.max("p").alias("b")).where("a != b").select("band"), "bands")
-    spread = spread.join(small_side(several), "band").distinct().join(classes, ["p", "q"])
-    spread = stored(spread.select("band", "node"), "bands")
+    spread = lines.select(F.explode("bands").alias("band"), "p", "q").where("band is not null")
+    several = stored(_shared_bands(spread), "bands")
+    spread = spread.join(small_side(several), "band").distinct().join(classes.select("p", "q", "node", "size"), ["p", "q"])
+    spread = stored(spread.select("band", "node", "size"), "bands")
 
     wanted = spread.select("node").distinct().groupBy("node.key").agg(F.collect_list("node.pos").alias("places"))
     wanted = small_side(stored(wanted, "wanted"))
@@ -61,27 +73,38 @@ def _similar_classes(docs: DataFrame, lines: DataFrame, classes: DataFrame, perc
     sets = stored(texts.select(F.struct("key", "l.pos").alias("node"), _shingles(F.col("l.line")).alias("set"))
                   .dropDuplicates(["node"]), "shingles")
 
+    def may_link(a: str, b: str) -> Column:
+        """Whether sets of such sizes can be similar enough at all."""
+        return 100 * F.least(a, b) >= percent * F.greatest(a, b)
+
     sizes = spread.groupBy("band").agg(F.count("*").alias("n"))
-    few = spread.join(sizes.where(F.col("n") <= SMALL_BAND), "band").groupBy("band").agg(F.sort_array(F.collect_list("node")).alias("nodes"))
-    pairs = few.select(F.posexplode("nodes").alias("k", "a"), "nodes").select(
-        "a", F.explode(F.slice("nodes", F.col("k") + 2, F.lit(SMALL_BAND))).alias("b")).distinct()
-    links = _verified(pairs, sets, percent)
+    few = (spread.join(sizes.where(F.col("n") <= SMALL_BAND), "band").groupBy("band")
+           .agg(F.sort_array(F.collect_list(F.struct("node", "size"))).alias("all")))
+    pairs = few.select(F.posexplode("all").alias("k", "a"), "all").select(
+        "a", F.explode(F.slice("all", F.col("k") + 2, F.lit(SMALL_BAND))).alias("b")).where(may_link("a.size", "b.size"))
+    links = _verified(pairs.select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct(), sets, percent)
     many = stored(spread.join(sizes.where(F.col("n") > SMALL_BAND).select("band"), "band"), "large-bands")
-    known = connected_components(links)
+    known = stored(connected_components(links), "components")
     for turn in range(TURNS):
         # Bands whose lines lie in several components: each line, and a pivot of another component.
-        rest = many.join(known, "node", "left").select("band", "node", F.coalesce("component", "node").alias("component"))
+        rest = many.join(known, "node", "left").select("band", "node", "size", F.coalesce("component", "node").alias("component"))
         rest = rest.withColumn("order", F.xxhash64("component", "band", F.lit(turn)))
-        pivots = (rest.groupBy("band").agg(F.min(F.struct("order", "component", "node")).alias("low"),
-                                           F.max(F.struct("order", "component", "node")).alias("high"))
-                  .where("low.component != high.component"))
-        pairs = rest.join(pivots, "band").select("node", F.when(
-            F.col("component") == F.col("low.component"), F.col("high.node")).otherwise(F.col("low.node")).alias("other"))
+        pivot = F.struct("order", "component", "node", "size")
+        pivots = rest.groupBy("band").agg(F.min(pivot).alias("low"), F.max(pivot).alias("high")).where("low.component != high.component")
+        pairs = rest.join(pivots, "band").select("node", "size", F.when(
+            F.col("component") == F.col("low.component"), F.col("high")).otherwise(F.col("low")).alias("pivot"))
+        pairs = pairs.where(may_link("size", "pivot.size")).select("node", F.col("pivot.node").alias("other"))
         new = _verified(pairs.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct(), sets, percent)
         if new.isEmpty():
             break
-        links = links.union(new)
-        known = connected_components(links)
+        # From here on components are joined, not lines: few are left to join.
+        for end in "ab":
+            new = new.join(known.select(F.col("node").alias(end), "component"), end, "left").withColumn(
+                end, F.coalesce("component", end)).drop("component")
+        joined = stored(connected_components(new.select("a", "b")), "joined")
+        moved = known.join(joined.select(F.col("node").alias("component"), F.col("component").alias("into")), "component", "left")
+        known = stored(moved.select("node", F.coalesce("into", "component").alias("component")).union(
+            joined.join(known, "node", "left_anti").select("node", "component")), "components")
     return known
 
 
@@ -90,8 +113,9 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     pairs = small_side(stored(pairs, "pairs"))
     one = sets.join(pairs, sets.node == pairs.a).select("a", "b", F.col("set").alias("one"))
     two = sets.join(pairs, sets.node == pairs.b).select("a", "b", F.col("set").alias("two"))
-    both = one.join(two, ["a", "b"]).withColumn("shared", F.size(F.array_intersect("one", "two")))
-    return stored(both.where(100 * F.col("shared") >= percent * (F.size("one") + F.size("two") - F.col("shared"))).select("a", "b"), "links")
+    # shared / (one + two - shared) >= percent / 100, with the costly intersection named once.
+    similar = (100 + percent) * F.size(F.array_intersect("one", "two")) >= percent * (F.size("one") + F.size("two"))
+    return stored(one.join(two, ["a", "b"]).where(similar).select("a", "b"), "links")
 
 
 def without_repeated_lines(docs: DataFrame, *, key: str = "doc_id", text: str = "text", percent: int = 80,
@@ -106,9 +130,11 @@ def without_repeated_lines(docs: DataFrame, *, key: str = "doc_id", text: str =
     own = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).where("key is not null")
     lines = own.select("key", F.posexplode(F.split("text", "\n")).alias("pos", "line")).where(F.length(F.trim("line")) >= min_chars)
     folded = F.lower(F.trim("line"))
-    lines = stored(lines.select("key", "pos", F.xxhash64(folded).alias("p"), F.xxhash64(F.lit(1), folded).alias("q"),
-                                _bands(F.col("line")).alias("bands")), "lines")
-    classes = stored(lines.groupBy("p", "q").agg(F.min(F.struct("key", "pos")).alias("node"), F.count("*").alias("n")), "classes")
+    lines = lines.select("key", "pos", F.xxhash64(folded).alias("p"), F.xxhash64(F.lit(1), folded).alias("q"),
+                         _shingles(F.col("line")).alias("set"))
+    lines = stored(lines.select("key", "pos", "p", "q", F.size("set").alias("size"), _bands("set").alias("bands")), "lines")
+    classes = stored(lines.groupBy("p", "q").agg(
+        F.min(F.struct("key", "pos")).alias("node"), F.count("*").alias("n"), F.max("size").alias("size")), "classes")
     similar = _similar_classes(own, lines, classes, percent)
     kept = (classes.join(similar, "node", "left").select("p", "q", "n", "node", F.coalesce("component", "node").alias("kept"))
             .where("n > 1 or kept != node").select("p", "q", "kept"))

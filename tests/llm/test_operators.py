@@ -132,6 +132,14 @@ def test_repeated_lines(spark):
                    None: (line, 0), 6: ("the very same line of text", 1)}
 
 
+def test_a_large_group_of_near_copies_keeps_one_line(spark):
+    # Made-up lines: 60 that differ in their last word alone, and one of about the same length that shares nothing.
+    line = " ".join(f"word{chr(97 + k % 26)}{k}" for k in range(30))
+    rows = [(k, f"{line} end{k}") for k in range(60)] + [(60, " ".join(f"other{k}" for k in range(30)))]
+    kept = line_dedup.without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).where("n_removed = 0")
+    assert sorted(r.doc_id for r in kept.collect()) == [0, 60]
+
+
 def test_rule_counts_and_bounds(docs, texts, spark):
     labels = spark.createDataFrame([(0, 1)], "doc_id long, quality int")
     got = {r.doc_id: (r.n_words, r.n_repeat_words) for r in quality_rules.apply_rules(docs, labels).collect()}
