@@ -159,6 +159,16 @@ def delay_review_impact(spark: SparkSession, location: str) -> DataFrame:
     return delivery.delay_review_impact(_fm(spark, location))
 
 
+def late_delivery_root_cause(spark: SparkSession, location: str) -> DataFrame:
+    tables = sources.load_tables(spark, location)
+    orders = tables.once("market_orders", ["order_approved_at", "order_delivered_carrier_date"])
+    return delivery.late_delivery_root_cause(RevenueModel(tables, DEFAULT).financial_metrics, orders)
+
+
+def overdue_open_orders(spark: SparkSession, location: str) -> DataFrame:
+    return delivery.overdue_open_orders(sources.load_tables(spark, location))
+
+
 def above_average_delay_regions(spark: SparkSession, location: str) -> DataFrame:
     return delivery.above_average_delay_regions(_model(spark, location).regional_delay, DEFAULT.min_orders)
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from marketlens.config import DEFAULT, ModelConfig
 from marketlens.functions import bands, clean_code, days_between, ratio
 from marketlens.operators.analytic import mean_of
+from marketlens.operators.lineage import materialize
 from marketlens.operators.ordering import join_small, exact_percentiles
 from marketlens.sources.tables import MarketTables
 
@@ -211,3 +212,58 @@ def review_score_distribution(fm: DataFrame, tables: MarketTables, config: Model
     per_bucket = F.sum("reviews").over(Window.partitionBy("delay_bucket"))
     return counts.withColumn("share_pct", ratio(F.col("reviews"), per_bucket) * 100.0).orderBy(
         "delay_bucket", "review_score")
+
+
+CAUSES = ["hand-over", "last mile", "unknown"]
+
+
+def late_delivery_root_cause(fm: DataFrame, orders: DataFrame) -> DataFrame:
+    """Late orders by what made them late: a slow hand-over to the carrier or a slow last mile.
+
+    Either leg of a late order is held against its median over on-time orders, and the leg with the larger excess is the cause
+    (hand-over on a tie). Orders without an approval or carrier date in ``orders`` are 'unknown'. Always one row
+    per cause; the rates, taken over all orders, add up to the late rate.
+    """
+    dates = orders.select("order_id", "order_approved_at", "order_delivered_carrier_date")
+    legs = fm.select("order_id", "is_delayed", "delivery_delay_days", "order_delivered_customer_date").join(dates, "order_id", "left")
+    # Whole microseconds, so that ties are exact.
+    legs = materialize(legs.select(
+        "order_id", "is_delayed", "delivery_delay_days",
+        F.timestamp_diff("MICROSECOND", F.col("order_approved_at"), F.col("order_delivered_carrier_date")).cast("double").alias("hand_over"),
+        F.timestamp_diff("MICROSECOND", F.col("order_delivered_carrier_date"), F.col("order_delivered_customer_date"))
+        .cast("double").alias("last_mile")))
+    on_time = legs.where("is_delayed = 0 and hand_over is not null and last_mile is not null")
+    late = legs.where("is_delayed = 1")
+    for leg in ("hand_over", "last_mile"):
+        typical = exact_percentiles(on_time, leg, "order_id", {f"typical_{leg}": 0.5}, checkpoint=False)
+        late = late.crossJoin(F.broadcast(typical))  # one row
+    excess = {leg: F.col(leg) - F.coalesce(f"typical_{leg}", F.lit(0.0)) for leg in ("hand_over", "last_mile")}
+    cause = (F.when(F.col("hand_over").isNull(), CAUSES[2])
+             .when(excess["hand_over"] >= excess["last_mile"], CAUSES[0]).otherwise(CAUSES[1]))
+    found = late.groupBy(cause.alias("cause")).agg(F.count("*").alias("n"), F.avg("delivery_delay_days").alias("avg_delay_days"))
+    total = legs.agg(F.count("*")).scalar()
+    causes = fm.sparkSession.createDataFrame([(c,) for c in CAUSES], "cause string")
+    return causes.join(found, "cause", "left").select(
+        "cause", F.coalesce("n", F.lit(0)).alias("late_orders"), ratio(F.coalesce("n", F.lit(0)), total).alias("late_rate"), "avg_delay_days")
+
+
+def overdue_open_orders(tables: MarketTables) -> DataFrame:
+    """Orders past their promised date that no one has received, with who holds them and what they are worth.
+
+    Time stands at the latest purchase. Canceled and unavailable orders aren't open, nor are those with the status delivered. The carrier holds
+    what was handed over, else the seller (the order's smallest ``seller_id``). An order is worth its payments, or price and freight if it has none.
+    """
+    orders = tables.once("market_orders", ["order_status", "order_delivered_carrier_date", "order_delivered_customer_date",
+                                           "order_estimated_delivery_date"])
+    now = tables.market_orders.agg(F.max("order_purchase_timestamp")).scalar()
+    overdue = orders.where(
+        F.col("order_delivered_customer_date").isNull() & (F.col("order_estimated_delivery_date") < now)
+        & ~F.lower(F.trim("order_status")).isin("delivered", "canceled", "unavailable"))
+    lines = tables.once("order_items", ["seller_id", "price", "freight_value"]).groupBy("order_id").agg(
+        F.min("seller_id").alias("seller_id"), (F.sum("price") + F.sum("freight_value")).alias("goods"))
+    paid = tables.once("order_payments", ["payment_value"]).groupBy("order_id").agg(F.sum("payment_value").alias("paid"))
+    return overdue.join(lines, "order_id", "left").join(paid, "order_id", "left").select(
+        "order_id", "order_status", "seller_id",
+        F.when(F.col("order_delivered_carrier_date").isNotNull(), "carrier").otherwise("seller").alias("held_by"),
+        days_between(F.col("order_estimated_delivery_date"), now).alias("days_overdue"),
+        F.coalesce("paid", "goods").cast("decimal(28,2)").alias("order_value"))
