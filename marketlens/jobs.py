@@ -135,6 +135,14 @@ def seller_cohort_retention(spark: SparkSession, location: str) -> DataFrame:
     return sellers.seller_cohort_retention(_fm(spark, location))
 
 
+def seller_state_margin_mix(spark: SparkSession, location: str) -> DataFrame:
+    """Also reads the products table of ``location``."""
+    tables = sources.load_tables(spark, location)
+    products = spark.read.parquet(f"{location.rstrip('/')}/products.parquet").dropDuplicates(["product_id"])
+    return sellers.seller_state_margin_mix(RevenueModel(tables, DEFAULT).financial_metrics,
+                                           tables.once("order_items", ["product_id", "price", "freight_value"], by=["order_id"]), products)
+
+
 def risk_score_drivers(spark: SparkSession, location: str) -> DataFrame:
     return risk.risk_score_drivers(_model(spark, location).margin_risk_scores)
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.config import DEFAULT, EXIT, GROWTH, RISK, SEGMENT_ACTIONS, STAR, ModelConfig
@@ -192,3 +192,35 @@ def seller_cohort_retention(fm: DataFrame) -> DataFrame:
         "active_sellers", F.coalesce("active_sellers", F.lit(0).cast("long")))
     return found.select("cohort_month", F.months_between("order_month", "cohort_month").cast("int").alias("months_since_first"),
                         "sellers", "active_sellers", (F.col("active_sellers") / F.col("sellers")).alias("retention_rate"))
+
+
+def seller_state_margin_mix(fm: DataFrame, items: DataFrame, products: DataFrame, config: ModelConfig = DEFAULT) -> DataFrame:
+    """Margin and freight share per seller state and product line, to see where freight is worth renegotiating.
+
+    Each order's revenue is split over its lines by price plus freight, or evenly where these are 0, so that profits add up to the
+    model's. ``items`` and ``products`` hold each line and product once. States and product lines are trimmed and folded to one case;
+    unknown ones are a group of their own.
+    """
+    def folded(name: str, fold) -> F.Column:
+        return F.nullif(fold(F.trim(name)), F.lit(""))
+
+    orders = fm.where("profit is not null").select("order_id", folded("seller_state", F.upper).alias("seller_state"),
+                                                   F.col("revenue").cast("double").alias("order_revenue"))
+    nothing = F.lit(0).cast("decimal(18,2)")
+    lines = items.select("order_id", "product_id", F.coalesce("price", nothing).alias("price"), F.coalesce("freight_value", nothing).alias("freight"))
+    order = Window.partitionBy("order_id")
+    value = F.col("price") + F.col("freight")
+    lines = lines.withColumn("share", F.coalesce(ratio(value, F.sum(value).over(order)), 1 / F.count("*").over(order)))
+    # Written first, so that the join can be split where a product sells very often.
+    known = materialize(products.select("product_id", folded("product_category", F.lower).alias("product_line")))
+    lines = lines.join(orders, "order_id").join(known, "product_id", "left").withColumn("revenue", F.col("order_revenue") * F.col("share"))
+    profit = F.col("revenue") - float(config.cogs_rate) * F.col("price").cast("double") - F.col("freight").cast("double")
+    by_order = lines.groupBy("seller_state", "product_line", "order_id").agg(
+        F.count("*").alias("item_lines"), F.sum("revenue").alias("revenue"), F.sum("freight").alias("freight"), F.sum(profit).alias("profit"))
+    mix = by_order.groupBy("seller_state", "product_line").agg(
+        F.count("*").alias("orders"), F.sum("item_lines").alias("item_lines"), F.sum("revenue").alias("revenue"),
+        F.sum("freight").cast("decimal(28,2)").alias("freight"), F.sum("profit").alias("profit"))
+    earned = F.col("revenue") > 0
+    return mix.withColumns({
+        "contribution_margin_pct": F.when(earned, F.col("profit") / F.col("revenue") * 100).otherwise(0.0),
+        "freight_share_pct": F.when(earned, F.col("freight").cast("double") / F.col("revenue") * 100)})

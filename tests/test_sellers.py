@@ -49,6 +49,18 @@ def test_cohort_retention(spark):
     assert got == [(0, 1, 1, 1.0), (0, 2, 2, 1.0), (1, 1, 0, 0.0), (1, 2, 0, 0.0), (2, 2, 1, 0.5)]
 
 
+def test_state_margin_mix(spark):
+    fm = spark.sql("select * from values (1L, ' sp', 110.00BD, 1BD), (2L, 'SP', 10.00BD, 1BD), (3L, '', 5.00BD, null), (4L, ' ', 7.00BD, 1BD) "
+                   "t(order_id, seller_state, revenue, profit)")
+    items = spark.sql("select order_id, product_id, cast(price as decimal(18,2)) price, cast(freight as decimal(18,2)) freight_value from values "
+                      "(1L, 1L, 80, 20), (1L, 2L, 10, null), (2L, 1L, 0, 0), (2L, 3L, null, 0), (3L, 1L, 5, 5), (4L, 9L, 0, 7) t(order_id, product_id, price, freight)")
+    products = spark.sql("select * from values (1L, ' Toys '), (2L, 'toys'), (3L, '  ') t(product_id, product_category)")
+    got = {(r.seller_state, r.product_line): tuple(r)[2:] for r in sellers.seller_state_margin_mix(fm, items, products).collect()}
+    # Order 1 is all toys: 110 - 0.7 x 90 - 20 = 27. Order 2 has no prices, so each line gets half of 10.
+    assert got == {("SP", "toys"): (2, 3, pytest.approx(115), 20, pytest.approx(32), pytest.approx(3200 / 115), pytest.approx(2000 / 115)),
+                   ("SP", None): (1, 1, 5.0, 0, 5.0, 100.0, 0.0), (None, None): (1, 1, 7.0, 7, 0.0, 0.0, 100.0)}
+
+
 def test_csv_report_keeps_blanks_and_can_be_rewritten(spark, scratch_dir):
     rows = [(" São Paulo ", 1), ('a "quoted", city', 2)]
     for _ in range(2):
