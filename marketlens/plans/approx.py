@@ -27,16 +27,15 @@ def approx_buyers_by_month(tables: MarketTables, rsd: float = 0.01) -> DataFrame
     ).orderBy("order_month")
 
 
-def approx_top_products(tables: MarketTables, n: int = 20) -> DataFrame:
-    """The ``n`` products on the most item lines with their line counts.
+def approx_top_products(tables: MarketTables, n: int = 20, tracked: int = 10_000) -> DataFrame:
+    """The ``n`` products on the most item lines with approximate line counts.
 
-    Counting is a partial (map-side) aggregation whose per-task memory is bounded by
-    spilling, and the top ``n`` is a per-partition heap merged once; the counts are
-    exact, which is within any approximation tolerance.
+    A frequent-items sketch holds at most ``tracked`` products at a time, however many there are. Its counts
+    are off by at most a few lines in every ``tracked``; with no more products than that, they are exact.
     """
     lines = tables.once("order_items", ["product_id"])
-    counts = lines.groupBy("product_id").agg(F.count(F.lit(1)).alias("approx_lines"))
-    top = counts.orderBy(F.col("approx_lines").desc(), F.col("product_id")).limit(n)
+    top = lines.agg(F.call_function("approx_top_k", F.col("product_id"), F.lit(n), F.lit(tracked)).alias("top"))
+    top = top.select(F.inline("top")).toDF("product_id", "approx_lines")
     # ``n`` rows: ranking them needs no distribution.
     return top.select(
         F.row_number().over(Window.orderBy(F.col("approx_lines").desc(), F.col("product_id"))).alias("rank"),
