@@ -5,7 +5,9 @@ discount, so that an insult with characters put in or left out still resembles i
 between single letters are dropped first ("i.d.i o t"). Landmark strings, found as openings of words that
 labelled toxic texts use and others don't, span the Nyström approximation: a sentence is described by its
 best resemblance to each landmark, whitened by the landmarks' own kernel. A linear support vector
-machine learns from labelled sentences; a toxic text's label falls to its most toxic sentences.
+machine learns from labelled sentences; a toxic text's label falls to its most toxic sentences. A text's score
+follows from its most toxic sentence, from all of them, and from how densely they stand: some languages use the stems of insults in
+harmless words too, where they turn up once in a while.
 """
 
 from __future__ import annotations
@@ -15,6 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from marketlens.llm.words import FOLD, mix, slices, span_hashes, split_words
 
@@ -24,7 +27,11 @@ LANDMARKS, OPENINGS = 64, range(4, 10)
 #: Least log-likelihood ratio of a landmark, so that chance in a few texts makes none.
 SURPRISE = 10.0
 #: Weaker resemblances count as none.
-FLOOR = 0.45
+FLOOR = 0.6
+#: Power of the kernel, which tells chance resemblance from real.
+SHARPNESS = 4
+#: Bytes added to a text's length where density is measured, so that one harsh word doesn't mark a short text by itself.
+PADDING = 1000
 _SYMBOLS = 64
 
 #: Each byte's symbol: letters, digits and the last byte of other characters; 0 is dropped.
@@ -170,7 +177,7 @@ class ToxicityModel:
                 new = np.flatnonzero(np.append(True, word[some][1:] != word[some][:-1]))
                 alike[word[some][new]] += weight * np.add.reduceat(self.by_landmark[row[some]], new)
         alike[alike < FLOOR] = 0
-        alike = np.minimum(alike, 1) ** 2  # the squared kernel tells chance resemblance from real
+        alike = np.minimum(alike, 1) ** SHARPNESS
         strong = alike.any(1)
         alike, found = alike[strong], found[strong]
         if not len(found):
@@ -182,17 +189,18 @@ class ToxicityModel:
         return alike @ self.whiten @ self.weights[:-1] + self.weights[-1]
 
     def evidence(self, texts: pa.Array) -> np.ndarray:
-        """Of each text: its most toxic sentence's margin above none, and all such margins together."""
+        """Of each text: its most toxic sentence's margin above none, all such margins together, and these for 1,000 bytes."""
         alike, rows = self.sentences(texts)
         above = np.maximum(self.margins(alike) - self.weights[-1], 0)
-        out = np.zeros((len(texts), 2))
+        out = np.zeros((len(texts), 3))
         np.maximum.at(out[:, 0], rows, above)
         np.add.at(out[:, 1], rows, above)
+        out[:, 2] = 1000 * out[:, 1] / (PADDING + pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False))
         return np.log1p(out)
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         """Probability of a toxic label for each text; texts without words get the lowest."""
-        return 1 / (1 + np.exp(-np.clip(self.evidence(texts) @ self.calibration[:2] + self.calibration[2], -30, 30)))
+        return 1 / (1 + np.exp(-np.clip(self.evidence(texts) @ self.calibration[:-1] + self.calibration[-1], -30, 30)))
 
 
 def _support_vectors(x: np.ndarray, y: np.ndarray, cost: np.ndarray) -> np.ndarray:
@@ -235,11 +243,12 @@ def fit_toxicity(texts: pa.Array, labels: np.ndarray, weights: np.ndarray) -> To
         for c, v in f.items():
             by_landmark[table[c], k] = v / norms[k]
         for j in range(k):
-            kernel[k, j] = kernel[j, k] = sum(v * features[j].get(c, 0) for c, v in f.items()) ** 2 / (norms[k] * norms[j])
+            shared = sum(v * features[j].get(c, 0) for c, v in f.items())
+            kernel[k, j] = kernel[j, k] = (shared / np.sqrt(norms[k] * norms[j])) ** SHARPNESS
     most[codes] = by_landmark[1:].max(1) if landmarks else 0
     values, vectors = np.linalg.eigh(kernel)
     whiten = vectors / np.sqrt(np.maximum(values, 0.05)) @ vectors.T
-    model = ToxicityModel(landmarks, table, most, by_landmark, whiten, np.zeros(len(landmarks) + 1), np.array([0, 0, -5.0]))
+    model = ToxicityModel(landmarks, table, most, by_landmark, whiten, np.zeros(len(landmarks) + 1), np.array([0, 0, 0, -5.0]))
     if not landmarks:
         return model
     alike, rows, at = [], [], 0

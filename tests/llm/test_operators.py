@@ -7,6 +7,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from marketlens.llm import (decontamination, html_text, jobs, line_dedup, ngram_join, packing, quality_rules, sequence_files,
@@ -161,6 +162,18 @@ def test_classifiers_rank_held_out_texts(spark, data_dir, job, label, fold, cut)
     assert ((good[:, None] > bad).mean() + 0.5 * (good[:, None] == bad).mean()) > cut
 
 
+def test_toxicity_by_language_and_spelling(spark, data_dir):
+    folder = str(data_dir / "sf0.1")
+    docs, labels = (spark.read.parquet(f"{folder}/{name}.parquet") for name in ("documents", "labels"))
+    rows = jobs.toxicity_scores(spark, folder).where("held_out").join(labels, "doc_id").join(docs.select("doc_id", "lang"), "doc_id").toPandas()
+    found = rows[rows.toxic == 1].groupby("lang").predicted.mean()
+    assert found.min() >= 0.5 and rows[rows.toxic == 0].predicted.mean() <= 0.01
+    # Made-up insults, spelt to get past a word list, and a clean sentence with words that begin like them.
+    model = jobs._toxicity_model(docs, labels)
+    scores = model.scores(pa.array(["You w.o.r.t.h.l.e.s.s i d i o t, you are patheetic and disgustxing.", "The idiom lost its worth on a path to the stupa.", None, ""]))
+    assert scores[0] >= 0.7 and scores[1:].max() < 0.1
+
+
 def test_empty_tables(spark, empty, scratch_dir):
     items = spark.createDataFrame([], "item_id long, text string")
     labels = spark.createDataFrame([], "doc_id long, quality int")
