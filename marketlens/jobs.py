@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.config import DEFAULT
+from marketlens.operators.lineage import materialize
 from marketlens.plans import (
     approx,
     customers,
@@ -44,6 +45,11 @@ def output_dir(spark: SparkSession, location: str, *parts: str) -> str:
     return work_dir(spark, location_key(location), *parts)
 
 
+def _written_model(spark: SparkSession, location: str) -> MaterializedModel:
+    """A model whose order and seller relations are written once, for jobs that read them several times."""
+    return MaterializedModel(sources.load_tables(spark, location), output_dir(spark, location, "model"))
+
+
 # Sources and sinks ----------------------------------------------------------------
 
 def load_marketplace_tables(spark: SparkSession, location: str) -> DataFrame:
@@ -65,12 +71,12 @@ def curated_raw_tables(spark: SparkSession, location: str) -> DataFrame:
 
 def register_model_views(spark: SparkSession, location: str) -> DataFrame:
     """Register the eight model relations as temp views; row count per view."""
-    return register_views(_model(spark, location).views())
+    return register_views(_written_model(spark, location).views())
 
 
 def export_reports_job(spark: SparkSession, location: str) -> DataFrame:
     """Write the five CSV reports; row count per report."""
-    return export_reports(_model(spark, location).reports(), output_dir(spark, location, "exports"))
+    return export_reports(_written_model(spark, location).reports(), output_dir(spark, location, "exports"))
 
 
 def revenue_model_refresh(spark: SparkSession, location: str) -> DataFrame:
@@ -84,8 +90,7 @@ def revenue_model_refresh(spark: SparkSession, location: str) -> DataFrame:
 
 def master_orders(spark: SparkSession, location: str) -> DataFrame:
     """Build and write the master order table; return it as written."""
-    m = MaterializedModel(sources.load_tables(spark, location), output_dir(spark, location, "model"))
-    return m.master_orders
+    return _written_model(spark, location).master_orders
 
 
 def master_validation(spark: SparkSession, location: str) -> DataFrame:
@@ -94,8 +99,7 @@ def master_validation(spark: SparkSession, location: str) -> DataFrame:
 
 def financial_metrics(spark: SparkSession, location: str) -> DataFrame:
     """Build and write the financial metrics table; return it as written."""
-    m = MaterializedModel(sources.load_tables(spark, location), output_dir(spark, location, "model"))
-    return m.financial_metrics
+    return _written_model(spark, location).financial_metrics
 
 
 def monthly_financial_summary(spark: SparkSession, location: str) -> DataFrame:
@@ -183,7 +187,7 @@ def above_average_delay_regions(spark: SparkSession, location: str) -> DataFrame
 
 def region_operations_export(spark: SparkSession, location: str) -> DataFrame:
     """Regional delay in export shape; also written as the ``region_operations`` CSV."""
-    df = delivery.region_operations_export(_model(spark, location).regional_delay)
+    df = materialize(delivery.region_operations_export(_model(spark, location).regional_delay))
     export_reports({"region_operations": df}, output_dir(spark, location, "exports")).collect()
     return df
 
@@ -198,7 +202,7 @@ def revenue_volatility(spark: SparkSession, location: str) -> DataFrame:
 
 def monthly_revenue_export(spark: SparkSession, location: str) -> DataFrame:
     """Monthly revenue in export shape; also written as the ``monthly_revenue`` CSV."""
-    df = revenue.monthly_revenue_export(_model(spark, location).monthly_revenue_trend)
+    df = materialize(revenue.monthly_revenue_export(_model(spark, location).monthly_revenue_trend))
     export_reports({"monthly_revenue": df}, output_dir(spark, location, "exports")).collect()
     return df
 
@@ -226,8 +230,7 @@ def risk_weight_sensitivity(spark: SparkSession, location: str) -> DataFrame:
 def risk_score_history(spark: SparkSession, location: str) -> DataFrame:
     """Monthly risk snapshots, written as a history table; returned as written."""
     path = output_dir(spark, location, "model", "tables", "risk_score_history")
-    write_table(risk.risk_score_history(_fm(spark, location)), path)
-    return spark.read.parquet(path)
+    return spark.read.parquet(write_table(risk.risk_score_history(_fm(spark, location)), path))
 
 
 def risk_category_changes(spark: SparkSession, location: str) -> DataFrame:

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from marketlens import schemas
 from marketlens.config import DEFAULT, ModelConfig
 from marketlens.plans import finance, master
-from marketlens.sources.outputs import exists, write_table
+from marketlens.sources.outputs import read_partitions, write_table
 from marketlens.sources.store import PART, merge_by_key, read_store
 from marketlens.sources.tables import from_frames
 
@@ -72,9 +72,8 @@ class IncrementalModel:
 
     def raw(self, name: str) -> DataFrame:
         """Every logged row of ``name``; repeats are left for the model build to count once."""
-        if not exists(self.spark, self.raw_path(name)):
-            return _empty(self.spark, name)
-        return self.spark.read.parquet(self.raw_path(name)).drop(BATCH)
+        logged = read_partitions(self.spark, self.raw_path(name))
+        return _empty(self.spark, name) if logged is None else logged.drop(BATCH)
 
     def financial_metrics(self) -> DataFrame:
         df = read_store(self.spark, self.fm_path)
@@ -96,8 +95,7 @@ class IncrementalModel:
             keys = list(schemas.IDENTITY[name])
             cols = [f.name for f in schemas.TABLES[name].fields]
             rows = df.select(*cols).dropDuplicates(keys).withColumn(BATCH, F.lit(batch_id))
-            write_table(rows, self.raw_path(name), partition_by=[BATCH],
-                        options={"partitionOverwriteMode": "dynamic"}, mode="overwrite")
+            write_table(rows, self.raw_path(name), partition_by=[BATCH])
 
     def _affected_orders(self, batch: dict[str, DataFrame]) -> DataFrame:
         """``order_id`` and purchase-month partition of every order the batch may change."""

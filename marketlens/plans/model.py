@@ -99,9 +99,7 @@ class MaterializedModel(RevenueModel):
         self.target = target.rstrip("/")
 
     def _materialize(self, name: str, df: DataFrame) -> DataFrame:
-        path = f"{self.target}/tables/{name}"
-        write_table(df, path)
-        return df.sparkSession.read.parquet(path)
+        return df.sparkSession.read.parquet(write_table(df, f"{self.target}/tables/{name}"))
 
     @cached_property
     def master_orders(self) -> DataFrame:

@@ -2,34 +2,21 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.sources.outputs import write_csv_report, write_table
+from marketlens.sources.outputs import write_csv_report
 
 
-def export_reports(reports: dict[str, DataFrame], target: str, *, parquet: bool = False) -> DataFrame:
-    """Write each report to ``target/<name>`` as CSV (and optionally ``target/parquet/<name>``).
+def export_reports(reports: dict[str, DataFrame], target: str) -> DataFrame:
+    """Write each report as the newest version of ``target/<name>`` (``outputs.latest`` finds it).
 
-    A rerun replaces earlier exports. Returns (report_name, row_count) per report,
-    counted by reading the written folders back.
+    Returns (report_name, row_count) per report, counted by reading the written folders back.
     """
-    spark = None
-    parts = []
+    counts = []
     for name, df in reports.items():
-        spark = df.sparkSession
-        path = f"{target}/{name}"
-        write_csv_report(df, path)
-        if parquet:
-            write_table(df, f"{target}/parquet/{name}")
-        back = spark.read.option("header", True).csv(path)
-        parts.append(back.agg(F.lit(name).alias("report_name"), F.count(F.lit(1)).cast("bigint").alias("row_count")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def read_csv_report(spark, path: str, schema) -> DataFrame:
-    """Read an exported report back with its schema (NULL from empty fields)."""
-    return spark.read.option("header", True).option("nullValue", "").schema(schema).csv(path)
+        back = df.sparkSession.read.csv(write_csv_report(df, f"{target}/{name}"), header=True)
+        counts.append(back.agg(F.lit(name).alias("report_name"), F.count(F.lit(1)).cast("bigint").alias("row_count")))
+    return reduce(DataFrame.unionByName, counts)

@@ -1,61 +1,68 @@
-"""Writing outputs safely: only folders this library created are ever replaced.
+"""Writing outputs that survive failures: each write is a new version beside the earlier ones.
 
-Every folder written here has a marker file beside it, made before the first write. A rerun replaces a
-folder only when that marker is present, so a mistyped output path can never wipe foreign
-data, and a write that fails halfway doesn't keep later runs from replacing what it left.
+A table written to ``path`` lies in ``path/version=<number>-<suffix>``. Spark adds the file ``_SUCCESS`` once a
+version is complete, and readers take the newest complete one. So a write that fails leaves the last result in
+place and can be repeated, and what was read from an earlier version stays readable. Nothing is replaced or
+deleted here: whoever owns the folder removes old versions when no job reads them any more.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
-MARKER = "_MARKETLENS_OUTPUT"
+VERSION = "version"
+
+
+def _folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in ``path``, sorted; none if it doesn't exist."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()) if fs.exists(p) else []
+
 
+def _is_complete(spark: SparkSession, folder: str) -> bool:
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder, "_SUCCESS")
+    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
 
+def _versions(spark: SparkSession, path: str) -> list[str]:
+    return [name for name in _folders(spark, path) if name.startswith(f"{VERSION}=")]
 
-def exists(spark: SparkSession, path: str) -> bool:
-    fs, p, _ = _fs(spark, path)
-    return bool(fs.exists(p))
 
+def new_version(spark: SparkSession, path: str) -> str:
+    """A folder for the next version of ``path``; two writers at once never get the same."""
+    earlier = _versions(spark, path)
+    number = int(earlier[-1].split("=")[1].split("-")[0]) + 1 if earlier else 1
+    return f"{path}/{VERSION}={number:09d}-{uuid.uuid4().hex[:8]}"
 
-def _marker(jvm, p):
-    return jvm.org.apache.hadoop.fs.Path(p.getParent(), f"{MARKER}.{p.getName()}")
 
+def latest(spark: SparkSession, path: str) -> str | None:
+    """The newest complete version of ``path``, or ``None`` before the first."""
+    return next((f"{path}/{name}" for name in reversed(_versions(spark, path)) if _is_complete(spark, f"{path}/{name}")), None)
 
-def _check_owned(spark: SparkSession, path: str) -> None:
-    fs, p, jvm = _fs(spark, path)
-    if fs.exists(p) and not fs.exists(_marker(jvm, p)):
-        raise FileExistsError(f"{path} exists and was not written by marketlens; refusing to replace it")
 
+def write_table(df: DataFrame, path: str, fmt: str = "parquet", *, partition_by=(), options=None) -> str:
+    """Write ``df`` as the next version of ``path`` and return that version's folder."""
+    folder = new_version(df.sparkSession, path)
+    df.write.format(fmt).options(**(options or {})).partitionBy(*partition_by).save(folder)
+    return folder
 
-def _mark(spark: SparkSession, path: str) -> None:
-    fs, p, jvm = _fs(spark, path)
-    fs.mkdirs(p.getParent())
-    fs.create(_marker(jvm, p), True).close()
 
+def read_partitions(spark: SparkSession, path: str) -> DataFrame | None:
+    """Each partition of a Parquet table from the newest complete version that holds it; ``None`` if there is none.
 
-def write_table(df: DataFrame, path: str, fmt: str = "parquet", *, partition_by=(), options=None,
-                mode: str = "overwrite") -> None:
-    """Write ``df`` to ``path``, replacing an earlier marketlens output there."""
-    spark = df.sparkSession
-    if mode == "overwrite":
-        _check_owned(spark, path)
-    if mode == "overwrite" or not exists(spark, path):
-        _mark(spark, path)
-    w = df.write.mode(mode).format(fmt)
-    for k, v in (options or {}).items():
-        w = w.option(k, v)
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.save(path)
+    A version needs to hold only the partitions that it changes.
+    """
+    newest = {}
+    for name in _versions(spark, path):
+        if _is_complete(spark, f"{path}/{name}"):
+            newest |= {part: f"{path}/{name}/{part}" for part in _folders(spark, f"{path}/{name}") if "=" in part}
+    return spark.read.option("basePath", path).parquet(*newest.values()).drop(VERSION) if newest else None
 
 
-def write_csv_report(df: DataFrame, path: str) -> None:
-    """Comma-separated with one header row; NULL as an empty field; values unrounded."""
-    write_table(df, path, "csv", options={"header": "true", "nullValue": "", "emptyValue": '""',
-                                     "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"})
+def write_csv_report(df: DataFrame, path: str) -> str:
+    """Comma-separated with one header row; NULL as an empty field; values unrounded. Returns the version's folder."""
+    return write_table(df, path, "csv", options={"header": "true", "nullValue": "", "emptyValue": '""',
+                                                 "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"})

@@ -57,14 +57,12 @@ def input_quality_report(tables: MarketTables, quarantine: str) -> DataFrame:
     for check, rows in failing_rows(tables).items():
         if check == "repeated_rows":
             for name, dup in rows:
-                path = f"{quarantine}/{check}/{name}"
-                write_table(dup, path)
+                path = write_table(dup, f"{quarantine}/{check}/{name}")
                 parts.append(spark.read.parquet(path).agg(
                     F.lit(check).alias("check_name"),
                     F.coalesce(F.sum(F.col("copies") - 1), F.lit(0)).cast("bigint").alias("failing_rows")))
         else:
-            path = f"{quarantine}/{check}"
-            write_table(rows, path)
+            path = write_table(rows, f"{quarantine}/{check}")
             parts.append(spark.read.parquet(path).agg(
                 F.lit(check).alias("check_name"), F.count(F.lit(1)).cast("bigint").alias("failing_rows")))
     out = parts[0]
@@ -74,7 +72,7 @@ def input_quality_report(tables: MarketTables, quarantine: str) -> DataFrame:
 
 
 def curated_raw_tables(tables: MarketTables, target: str) -> DataFrame:
-    """Write the distinct rows of each extract to ``target/<table>`` (replacing earlier copies).
+    """Write the distinct rows of each extract to ``target/<table>``, each as its newest version.
 
     Returns rows read (repeats included) and rows written per table.
     """
@@ -82,9 +80,8 @@ def curated_raw_tables(tables: MarketTables, target: str) -> DataFrame:
     parts = []
     for name in schemas.TABLES:
         df = tables.table(name)
-        path = f"{target}/{name}"
         keys = list(schemas.IDENTITY[name])
-        write_table(df.repartition(*keys).distinct(), path)
+        path = write_table(df.repartition(*keys).distinct(), f"{target}/{name}")
         read = df.agg(F.count(F.lit(1)).alias("rows_read"))
         written = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows_written"))
         parts.append(read.select(F.lit(name).alias("table_name"), "rows_read").join(

@@ -5,14 +5,12 @@ order-grain tables, a hash bucket of the key for dimensions. A merge
 
 1. reads only the partitions its changes touch,
 2. keeps the stored rows whose key is not changed, adds the new rows, and writes a
-   tombstone row (``_live = false``) for each key that is removed,
-3. writes the result to the shared checkpoint folder (cutting lineage from the files it
-   is about to replace), then
-4. overwrites exactly those partitions (dynamic partition overwrite).
+   tombstone row (``_live = false``) for each key that is removed, and
+3. writes those partitions as a new version, which counts once it is complete.
 
 Every touched partition receives at least one row (a new row or a tombstone), so a
-partition whose rows all disappear is still replaced; no file is ever deleted outside
-Spark's own overwrite. Merging the same changes again gives the same table, so a batch
+partition whose rows all disappear is replaced as well. A merge that stops midway changes
+nothing, and merging the same changes again gives the same table, so a batch
 replayed after a failure is harmless. Readers see live rows only (``read_store``).
 """
 
@@ -21,8 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.operators.lineage import materialize
-from marketlens.sources.outputs import exists, write_table
+from marketlens.sources.outputs import read_partitions, write_table
 
 PART = "_part"
 LIVE = "_live"
@@ -30,10 +27,10 @@ LIVE = "_live"
 
 def read_store(spark: SparkSession, path: str, *, with_part: bool = False) -> DataFrame | None:
     """Live rows of a stored table, or ``None`` when nothing was stored yet."""
-    if not exists(spark, path):
+    df = read_partitions(spark, path)
+    if df is None:
         return None
-    df = spark.read.parquet(path).where(F.col(LIVE))
-    return df.drop(LIVE) if with_part else df.drop(LIVE, PART)
+    return df.where(F.col(LIVE)).drop(LIVE, *([] if with_part else [PART]))
 
 
 def merge_by_key(path: str, updates: DataFrame, keys: list[str], affected: DataFrame | None = None) -> None:
@@ -44,27 +41,18 @@ def merge_by_key(path: str, updates: DataFrame, keys: list[str], affected: DataF
     (default: the keys of ``updates``). A key in ``affected`` without a row in
     ``updates`` is removed.
     """
-    spark = updates.sparkSession
     data_cols = [c for c in updates.columns if c != PART]
-    new = updates.withColumn(LIVE, F.lit(True))
+    out = updates.select(*data_cols, PART, F.lit(True).alias(LIVE))
     affected = (affected if affected is not None else updates).select(*keys, PART).distinct()
-    if exists(spark, path):
-        stored = spark.read.parquet(path)
+    stored = read_store(updates.sparkSession, path, with_part=True)
+    if stored is not None:
         touched = affected.select(PART).union(updates.select(PART)).distinct()
-        old = stored.join(F.broadcast(touched), PART, "left_semi").where(F.col(LIVE))
+        old = stored.join(F.broadcast(touched), PART, "left_semi")
         kept = old.join(affected.select(*keys), keys, "left_anti")
         removed = (old.select(*keys, PART).join(affected.select(*keys), keys, "left_semi")
                    .join(updates.select(*keys), keys, "left_anti"))
         types = dict(updates.dtypes)
         tomb = removed.select(*[F.col(c) if c in keys else F.lit(None).cast(types[c]).alias(c) for c in data_cols],
                               F.col(PART), F.lit(False).alias(LIVE))
-        out = kept.select(*data_cols, PART, LIVE).unionByName(new.select(*data_cols, PART, LIVE)) \
-            .unionByName(tomb)
-    else:
-        out = new.select(*data_cols, PART, LIVE)
-    out = materialize(out)
-    if out.isEmpty():
-        # Nothing to add, replace or remove: leave the table (or its absence) as it is.
-        return
-    write_table(out, path, partition_by=[PART], options={"partitionOverwriteMode": "dynamic"},
-                mode="overwrite")
+        out = kept.select(*data_cols, PART, F.lit(True).alias(LIVE)).unionByName(out).unionByName(tomb)
+    write_table(out, path, partition_by=[PART])

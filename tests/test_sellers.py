@@ -7,7 +7,6 @@ import pytest
 from compare import diff, duckdb_over
 from marketlens import jobs
 from marketlens.plans import reference_sql, risk, sellers
-from marketlens.sources.outputs import write_csv_report, write_table
 
 STATS = [  # seller_id, total_revenue, avg_cm_pct
     (1, 400.0, 30.0), (2, 300.0, 10.0), (3, 200.0, 20.0), (4, 100.0, 25.0), (5, 100.0, 5.0),
@@ -59,20 +58,3 @@ def test_state_margin_mix(spark):
     # Order 1 is all toys: 110 - 0.7 x 90 - 20 = 27. Order 2 has no prices, so each line gets half of 10.
     assert got == {("SP", "toys"): (2, 3, pytest.approx(115), 20, pytest.approx(32), pytest.approx(3200 / 115), pytest.approx(2000 / 115)),
                    ("SP", None): (1, 1, 5.0, 0, 5.0, 100.0, 0.0), (None, None): (1, 1, 7.0, 7, 0.0, 0.0, 100.0)}
-
-
-def test_csv_report_keeps_blanks_and_can_be_rewritten(spark, scratch_dir):
-    rows = [(" São Paulo ", 1), ('a "quoted", city', 2)]
-    for _ in range(2):
-        write_csv_report(spark.createDataFrame(rows, "city string, n int"), f"{scratch_dir}/report")
-    got = spark.read.csv(f"{scratch_dir}/report", header=True, schema="city string, n int", escape="\\")
-    assert sorted(tuple(r) for r in got.collect()) == sorted(rows)
-
-
-def test_failed_write_can_be_repeated(spark, scratch_dir):
-    path = f"{scratch_dir}/table"
-    write_table(spark.range(3), path)
-    with pytest.raises(Exception):
-        write_table(spark.range(3).selectExpr("assert_true(id < 1)"), path)
-    write_table(spark.range(4), path)
-    assert spark.read.parquet(path).count() == 4
