@@ -7,13 +7,15 @@ threshold shares no band with a chance of about 1 in 50, and at a similarity of
 one class from the start, and lines of different classes that share a band are compared by the exact Jaccard
 similarity of their shingle sets. Distributed union-find joins what is similar, and of each component only its first line stays.
 
-In a band of many lines, each is compared with a few pivots instead of with all others, so work grows with the band and
-not with its square. Every band has pivots of its own, and those whose lines aren't all connected yet are taken up again with
-others, up to TURNS times; later turns would find about one link in 1,000 more.
+In a band of many lines, each is first compared with a few pivots: the line with most links so far, which is often the one that the others
+were copied from, and some at random. This joins large groups with work that grows with the band and not with its square. Once a turn finds
+no link, all pairs of a band that still lie in different components are compared, so that no similar pair is left apart.
 """
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,8 +25,10 @@ from marketlens.llm.shared import small_side, stored
 MINIMA, BAND = 12, 3
 #: Bands of so many lines have all their pairs compared.
 SMALL_BAND = 8
-#: Turns in which the lines of a larger band are compared with other pivots.
-TURNS = 4
+#: Lines of a larger band that all its others are compared with in a turn.
+PIVOTS = 6
+#: Words of 64 bits in a line's parity map.
+PARITY_WORDS = 4
 
 
 def _bound(value: Column, use) -> Column:
@@ -85,27 +89,58 @@ def _similar_classes(docs: DataFrame, lines: DataFrame, classes: DataFrame, perc
     links = _verified(pairs.select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct(), sets, percent)
     many = stored(spread.join(sizes.where(F.col("n") > SMALL_BAND).select("band"), "band"), "large-bands")
     known = stored(connected_components(links), "components")
-    for turn in range(TURNS):
-        # Bands whose lines lie in several components: each line, and a pivot of another component.
-        rest = many.join(known, "node", "left").select("band", "node", "size", F.coalesce("component", "node").alias("component"))
-        rest = rest.withColumn("order", F.xxhash64("component", "band", F.lit(turn)))
-        pivot = F.struct("order", "component", "node", "size")
-        pivots = rest.groupBy("band").agg(F.min(pivot).alias("low"), F.max(pivot).alias("high")).where("low.component != high.component")
-        pairs = rest.join(pivots, "band").select("node", "size", F.when(
-            F.col("component") == F.col("low.component"), F.col("high")).otherwise(F.col("low")).alias("pivot"))
-        pairs = pairs.where(may_link("size", "pivot.size")).select("node", F.col("pivot.node").alias("other"))
+    for turn in itertools.count():
+        rest = _open_bands(many, known)
+        n_links = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("n_links"))
+        line = F.struct("node", "size", "component")
+        pivots = rest.join(n_links, "node", "left").groupBy("band").agg(F.array_distinct(F.array(
+            F.max_by(line, F.struct(F.coalesce("n_links", F.lit(0)), F.xxhash64("node"))),
+            *(F.max_by(line, F.xxhash64("node", "band", F.lit(turn), F.lit(k))) for k in range(1, PIVOTS)))).alias("pivots"))
+        pairs = rest.join(pivots.select("band", F.explode("pivots").alias("pivot")), "band").where(
+            (F.col("component") != F.col("pivot.component")) & may_link("size", "pivot.size")).select("node", F.col("pivot.node").alias("other"))
         new = _verified(pairs.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct(), sets, percent)
         if new.isEmpty():
             break
-        # From here on components are joined, not lines: few are left to join.
-        for end in "ab":
-            new = new.join(known.select(F.col("node").alias(end), "component"), end, "left").withColumn(
-                end, F.coalesce("component", end)).drop("component")
-        joined = stored(connected_components(new.select("a", "b")), "joined")
-        moved = known.join(joined.select(F.col("node").alias("component"), F.col("component").alias("into")), "component", "left")
-        known = stored(moved.select("node", F.coalesce("into", "component").alias("component")).union(
-            joined.join(known, "node", "left_anti").select("node", "component")), "components")
-    return known
+        links, known = links.union(new), _merged(known, new)
+
+    rest = stored(_open_bands(many, known), "open-bands")
+    maps = stored(sets.join(rest.select("node").distinct(), "node").select("node", _parity("set").alias("parity")), "parities")
+    rest = rest.join(maps, "node")
+    one, two = (rest.select("band", F.struct("node", "size", "component", "parity").alias(end)) for end in "ab")
+    # Bits that differ are shingles of one line alone, so with too many of them a pair can't be similar.
+    apart = sum((F.bit_count(F.col("a.parity")[k].bitwiseXOR(F.col("b.parity")[k])) for k in range(PARITY_WORDS)), F.lit(0))
+    pairs = one.join(two, "band").where(
+        (F.col("a.node") < F.col("b.node")) & (F.col("a.component") != F.col("b.component")) & may_link("a.size", "b.size")
+        & ((100 + percent) * apart <= (100 - percent) * (F.col("a.size") + F.col("b.size"))))
+    new = _verified(pairs.select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct(), sets, percent)
+    return known if new.isEmpty() else _merged(known, new)
+
+
+def _open_bands(bands: DataFrame, known: DataFrame) -> DataFrame:
+    """The lines of those bands that still lie in several components: band, node, size, component."""
+    lines = bands.join(known, "node", "left").select("band", "node", "size", F.coalesce("component", "node").alias("component"))
+    several = lines.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
+    return lines.join(several.select("band"), "band")
+
+
+def _parity(shingles: str) -> Column:
+    """For each of 64 * PARITY_WORDS classes of hashes, a bit that tells whether the set has an odd number of them."""
+    def word(k: int) -> Column:
+        own = F.filter(shingles, lambda h: F.shiftrightunsigned(h, 6).bitwiseAND(PARITY_WORDS - 1) == k)
+        return F.aggregate(own, F.lit(0).cast("long"), lambda bits, h: bits.bitwiseXOR(
+            F.call_function("shiftleft", F.lit(1).cast("long"), h.bitwiseAND(63).cast("int"))))
+    return F.array(*(word(k) for k in range(PARITY_WORDS)))
+
+
+def _merged(known: DataFrame, new: DataFrame) -> DataFrame:
+    """The components after the links ``new``. Components are joined, not lines: few are left to join."""
+    for end in "ab":
+        new = new.join(known.select(F.col("node").alias(end), "component"), end, "left").withColumn(
+            end, F.coalesce("component", end)).drop("component")
+    joined = stored(connected_components(new.select("a", "b")), "joined")
+    moved = known.join(joined.select(F.col("node").alias("component"), F.col("component").alias("into")), "component", "left")
+    return stored(moved.select("node", F.coalesce("into", "component").alias("component")).union(
+        joined.join(known, "node", "left_anti").select("node", "component")), "components")
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:

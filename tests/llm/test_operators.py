@@ -141,6 +141,20 @@ def test_a_large_group_of_near_copies_keeps_one_line(spark):
     assert sorted(r.doc_id for r in kept.collect()) == [0, 60]
 
 
+def test_copies_that_resemble_only_their_original_go(spark):
+    # Made-up lines: copies of one line, each with other words replaced, so that two copies are less alike than the threshold.
+    rng = random.Random(5)
+    line = ["".join(rng.choices("abcdefghijklmnop", k=5)) for _ in range(41)]
+    texts = [" ".join(line)]
+    for _ in range(200):
+        copy = list(line)
+        for k in rng.sample(range(1, 40), 2):
+            copy[k] = "".join(rng.choices("qrstuvwxyz", k=5))
+        texts.append(" ".join(copy))
+    kept = line_dedup.without_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).where("n_removed = 0")
+    assert [r.doc_id for r in kept.collect()] == [0]
+
+
 def test_rule_counts_and_bounds(docs, texts, spark):
     labels = spark.createDataFrame([(0, 1)], "doc_id long, quality int")
     got = {r.doc_id: (r.n_words, r.n_repeat_words) for r in quality_rules.apply_rules(docs, labels).collect()}
