@@ -1,7 +1,6 @@
 """Removing lines that repeat, exactly or nearly, anywhere in a corpus.
 
-Everything runs as DataFrame operations. A line's shingles are runs of characters that start at
-its words (up to six characters of a word and four of the next), hashed. The smallest hashes are its
+Everything runs as DataFrame operations. A line's shingles are all its runs of five characters, hashed. The smallest hashes are its
 MinHash signature, and each three neighbouring minima form a band: a pair of lines at the
 threshold shares no band with a chance of about 1 in 50, and at a similarity of 0.92 of 1 in 1,000. Equal lines are
 one class from the start, and lines of different classes that share a band are compared by the exact Jaccard
@@ -22,6 +21,8 @@ from pyspark.sql import functions as F
 from marketlens.llm.components import connected_components
 from marketlens.llm.shared import small_side, stored
 
+#: Characters in a shingle.
+RUN = 5
 MINIMA, BAND = 12, 3
 #: Bands of so many lines have all their pairs compared.
 SMALL_BAND = 8
@@ -37,10 +38,11 @@ def _bound(value: Column, use) -> Column:
 
 
 def _shingles(line: Column) -> Column:
-    """Sorted hashes of the line's distinct shingles."""
-    def hashed(words: Column) -> Column:
-        return F.transform(words, lambda w, i: F.xxhash64(F.left(w, F.lit(6)), F.left(F.get(words, i + 1), F.lit(4))))
-    return F.sort_array(F.array_distinct(_bound(F.split(F.lower(F.trim(line)), " "), hashed)))
+    """Sorted hashes of the line's distinct runs of RUN characters; a shorter line is one run."""
+    def hashed(chars: Column) -> Column:  # four bytes each, so that any run is found at once
+        starts = F.sequence(F.lit(1), F.greatest(F.length(chars) - 4 * RUN, F.lit(0)) + 1, F.lit(4))
+        return F.transform(starts, lambda k: F.xxhash64(F.substring(chars, k, F.lit(4 * RUN))))
+    return F.sort_array(F.array_distinct(_bound(F.encode(F.lower(F.trim(line)), "UTF-32"), hashed)))
 
 
 def _bands(shingles: str) -> Column:

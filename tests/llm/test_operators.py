@@ -155,6 +155,17 @@ def test_copies_that_resemble_only_their_original_go(spark):
     assert [r.doc_id for r in kept.collect()] == [0]
 
 
+def test_lines_that_only_start_alike_stay(spark):
+    # Made-up addresses, rows, numbers and unspaced sentences; the last line is a near copy of the one before.
+    lines = ["https://example.org/garden/tomatoes-in-pots", "https://example.com/news/2021/bridge-reopened",
+             "2021-03-04,north,blue,17,open,unpaid", "2021-03-09,harbour,green,4421,closed", "reference 1000004711081516234299871", "reference 1000009983120077465510384",
+             "今天天气很好我们一起去公园散步然后在湖边喝茶聊天直到傍晚",
+             "今天天气很好但是火车晚点了两个小时所以他错过了重要的会议",
+             "https://example.net/archive/letters/1904/from-the-lighthouse-keeper-to-his-sister", "https://example.net/archive/letters/1904/from-the-lighthouse-keeper-to-his-sisters"]
+    got = line_dedup.without_repeated_lines(spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")).where("n_removed > 0")
+    assert [r.doc_id for r in got.collect()] == [len(lines) - 1]
+
+
 def test_rule_counts_and_bounds(docs, texts, spark):
     labels = spark.createDataFrame([(0, 1)], "doc_id long, quality int")
     got = {r.doc_id: (r.n_words, r.n_repeat_words) for r in quality_rules.apply_rules(docs, labels).collect()}
