@@ -1,6 +1,6 @@
 """Removing lines that repeat, exactly or nearly, anywhere in a corpus.
 
-Everything runs as DataFrame operations. A line's shingles are all its runs of five characters, hashed. The smallest hashes are its
+Everything runs as DataFrame operations. A line's shingles are all its runs of eight characters, hashed. The smallest hashes are its
 MinHash signature, and each three neighbouring minima form a band: a pair of lines at the
 threshold shares no band with a chance of about 1 in 50, and at a similarity of 0.92 of 1 in 1,000. Equal lines are
 one class from the start, and lines of different classes that share a band are compared by the exact Jaccard
@@ -19,15 +19,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.llm.components import connected_components
-from marketlens.llm.shared import small_side, stored
+from marketlens.llm.shared import stored
 
 #: Characters in a shingle.
-RUN = 5
+RUN = 8
 MINIMA, BAND = 12, 3
 #: Bands of so many lines have all their pairs compared.
 SMALL_BAND = 8
 #: Lines of a larger band that all its others are compared with in a turn.
-PIVOTS = 6
+PIVOTS = 3
 #: Words of 64 bits in a line's parity map.
 PARITY_WORDS = 4
 
@@ -68,64 +68,62 @@ def _similar_classes(docs: DataFrame, lines: DataFrame, classes: DataFrame, perc
     """Classes in components of similar ones: (node, component), both as places of lines."""
     spread = lines.select(F.explode("bands").alias("band"), "p", "q").where("band is not null")
     several = stored(_shared_bands(spread), "bands")
-    spread = spread.join(small_side(several), "band").distinct().join(classes.select("p", "q", "node", "size"), ["p", "q"])
+    spread = spread.join(several, "band").distinct().join(classes.select("p", "q", "node", "size"), ["p", "q"])
     spread = stored(spread.select("band", "node", "size"), "bands")
 
     wanted = spread.select("node").distinct().groupBy("node.key").agg(F.collect_list("node.pos").alias("places"))
-    wanted = small_side(stored(wanted, "wanted"))
+    wanted = stored(wanted, "wanted")
     texts = docs.select("key", "text").join(wanted, "key").select(
         "key", F.explode(_bound(F.split("text", "\n"), lambda all_lines: F.transform(
             "places", lambda p: F.struct(p.alias("pos"), F.get(all_lines, p).alias("line"))))).alias("l"))
-    sets = stored(texts.select(F.struct("key", "l.pos").alias("node"), _shingles(F.col("l.line")).alias("set"))
-                  .dropDuplicates(["node"]), "shingles")
+    texts = stored(texts.select(F.struct("key", "l.pos").alias("node"), "l.line").dropDuplicates(["node"]), "texts")
+    parities = stored(texts.select("node", _bound(_shingles(F.col("line")), _parity).alias("parity")), "parities")
+    spread = stored(spread.join(parities, "node").select("band", "node", F.struct("size", "parity").alias("about")), "bands")
 
     def may_link(a: str, b: str) -> Column:
-        """Whether sets of such sizes can be similar enough at all."""
-        return 100 * F.least(a, b) >= percent * F.greatest(a, b)
+        """Whether sets of such sizes and parities can be similar enough at all: each bit that differs is a shingle of one set alone."""
+        one, two = F.col(f"{a}.size"), F.col(f"{b}.size")
+        apart = sum((F.bit_count(F.col(f"{a}.parity")[k].bitwiseXOR(F.col(f"{b}.parity")[k])) for k in range(PARITY_WORDS)), F.lit(0))
+        return (100 * F.least(one, two) >= percent * F.greatest(one, two)) & ((100 + percent) * apart <= (100 - percent) * (one + two))
 
     sizes = spread.groupBy("band").agg(F.count("*").alias("n"))
     few = (spread.join(sizes.where(F.col("n") <= SMALL_BAND), "band").groupBy("band")
-           .agg(F.sort_array(F.collect_list(F.struct("node", "size"))).alias("all")))
+           .agg(F.sort_array(F.collect_list(F.struct("node", "about"))).alias("all")))
     pairs = few.select(F.posexplode("all").alias("k", "a"), "all").select(
-        "a", F.explode(F.slice("all", F.col("k") + 2, F.lit(SMALL_BAND))).alias("b")).where(may_link("a.size", "b.size"))
-    links = _verified(pairs.select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct(), sets, percent)
+        "a", F.explode(F.slice("all", F.col("k") + 2, F.lit(SMALL_BAND))).alias("b")).where(may_link("a.about", "b.about"))
+    links = _verified(pairs.select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct(), texts, percent)
     many = stored(spread.join(sizes.where(F.col("n") > SMALL_BAND).select("band"), "band"), "large-bands")
     known = stored(connected_components(links), "components")
     for turn in itertools.count():
         rest = _open_bands(many, known)
         n_links = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("n_links"))
-        line = F.struct("node", "size", "component")
+        line = F.struct("node", "about", "component")
         pivots = rest.join(n_links, "node", "left").groupBy("band").agg(F.array_distinct(F.array(
             F.max_by(line, F.struct(F.coalesce("n_links", F.lit(0)), F.xxhash64("node"))),
             *(F.max_by(line, F.xxhash64("node", "band", F.lit(turn), F.lit(k))) for k in range(1, PIVOTS)))).alias("pivots"))
         pairs = rest.join(pivots.select("band", F.explode("pivots").alias("pivot")), "band").where(
-            (F.col("component") != F.col("pivot.component")) & may_link("size", "pivot.size")).select("node", F.col("pivot.node").alias("other"))
-        new = _verified(pairs.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct(), sets, percent)
+            (F.col("component") != F.col("pivot.component")) & may_link("about", "pivot.about")).select("node", F.col("pivot.node").alias("other"))
+        new = _verified(pairs.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct(), texts, percent)
         if new.isEmpty():
             break
         links, known = links.union(new), _merged(known, new)
 
     rest = stored(_open_bands(many, known), "open-bands")
-    maps = stored(sets.join(rest.select("node").distinct(), "node").select("node", _parity("set").alias("parity")), "parities")
-    rest = rest.join(maps, "node")
-    one, two = (rest.select("band", F.struct("node", "size", "component", "parity").alias(end)) for end in "ab")
-    # Bits that differ are shingles of one line alone, so with too many of them a pair can't be similar.
-    apart = sum((F.bit_count(F.col("a.parity")[k].bitwiseXOR(F.col("b.parity")[k])) for k in range(PARITY_WORDS)), F.lit(0))
-    pairs = one.join(two, "band").where(
-        (F.col("a.node") < F.col("b.node")) & (F.col("a.component") != F.col("b.component")) & may_link("a.size", "b.size")
-        & ((100 + percent) * apart <= (100 - percent) * (F.col("a.size") + F.col("b.size"))))
-    new = _verified(pairs.select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct(), sets, percent)
+    one, two = (rest.select("band", F.struct("node", "about", "component").alias(end)) for end in "ab")
+    pairs = one.join(two, "band").where((F.col("a.node") < F.col("b.node")) & (F.col("a.component") != F.col("b.component"))
+                                        & may_link("a.about", "b.about"))
+    new = _verified(pairs.select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct(), texts, percent)
     return known if new.isEmpty() else _merged(known, new)
 
 
 def _open_bands(bands: DataFrame, known: DataFrame) -> DataFrame:
-    """The lines of those bands that still lie in several components: band, node, size, component."""
-    lines = bands.join(known, "node", "left").select("band", "node", "size", F.coalesce("component", "node").alias("component"))
+    """The lines of those bands that still lie in several components: band, node, about, component."""
+    lines = bands.join(known, "node", "left").select("band", "node", "about", F.coalesce("component", "node").alias("component"))
     several = lines.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
     return lines.join(several.select("band"), "band")
 
 
-def _parity(shingles: str) -> Column:
+def _parity(shingles: Column) -> Column:
     """For each of 64 * PARITY_WORDS classes of hashes, a bit that tells whether the set has an odd number of them."""
     def word(k: int) -> Column:
         own = F.filter(shingles, lambda h: F.shiftrightunsigned(h, 6).bitwiseAND(PARITY_WORDS - 1) == k)
@@ -145,14 +143,15 @@ def _merged(known: DataFrame, new: DataFrame) -> DataFrame:
         joined.join(known, "node", "left_anti").select("node", "component")), "components")
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose sets are similar enough."""
-    pairs = small_side(stored(pairs, "pairs"))
-    one = sets.join(pairs, sets.node == pairs.a).select("a", "b", F.col("set").alias("one"))
-    two = sets.join(pairs, sets.node == pairs.b).select("a", "b", F.col("set").alias("two"))
-    # shared / (one + two - shared) >= percent / 100, with the costly intersection named once.
-    similar = (100 + percent) * F.size(F.array_intersect("one", "two")) >= percent * (F.size("one") + F.size("two"))
-    return stored(one.join(two, ["a", "b"]).where(similar).select("a", "b"), "links")
+def _verified(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose lines have similar enough shingle sets."""
+    pairs = stored(pairs, "pairs")
+    one = texts.join(pairs, texts.node == pairs.a).select("a", "b", F.col("line").alias("one"))
+    two = texts.withColumnRenamed("line", "two").join(one, texts.node == one.b)
+    # shared / (one + two - shared) >= percent / 100, with each set computed once.
+    similar = _bound(F.struct(_shingles(F.col("one")).alias("one"), _shingles(F.col("two")).alias("two")), lambda s: (
+        (100 + percent) * F.size(F.array_intersect(s["one"], s["two"])) >= percent * (F.size(s["one"]) + F.size(s["two"]))))
+    return stored(two.where(similar).select("a", "b"), "links")
 
 
 def without_repeated_lines(docs: DataFrame, *, key: str = "doc_id", text: str = "text", percent: int = 80,
@@ -175,11 +174,11 @@ def without_repeated_lines(docs: DataFrame, *, key: str = "doc_id", text: str =
     similar = _similar_classes(own, lines, classes, percent)
     kept = (classes.join(similar, "node", "left").select("p", "q", "n", "node", F.coalesce("component", "node").alias("kept"))
             .where("n > 1 or kept != node").select("p", "q", "kept"))
-    removed = stored(lines.select("key", "pos", "p", "q").join(small_side(stored(kept, "kept")), ["p", "q"])
+    removed = stored(lines.select("key", "pos", "p", "q").join(stored(kept, "kept"), ["p", "q"])
                      .where("struct(key, pos) != kept").groupBy("key").agg(F.collect_set("pos").alias("_removed")), "removed")
     held = F.array_except(F.sequence(F.lit(0), F.size(F.split(text, "\n")) - 1), F.col("_removed"))
     rest = _bound(F.split(text, "\n"), lambda all_lines: F.array_join(F.transform(held, lambda i: F.get(all_lines, i)), "\n"))
-    joined = docs.join(small_side(removed).withColumnRenamed("key", "_key"), docs[key] == F.col("_key"), "left")
+    joined = docs.join(removed.withColumnRenamed("key", "_key"), docs[key] == F.col("_key"), "left")
     return joined.select(*[F.when(F.col("_removed").isNull(), F.col(c)).otherwise(rest).alias(c) if c == text else docs[c]
                            for c in docs.columns],
                          F.coalesce(F.size("_removed"), F.lit(0)).alias("n_removed"))

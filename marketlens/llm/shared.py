@@ -5,7 +5,6 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from marketlens.session import work_dir
 
@@ -24,12 +23,3 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = new_folder(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
-#: Rows of a few numbers each that may go to every executor.
-BROADCAST_ROWS = 1_000_000
-
-
-def small_side(df: DataFrame) -> DataFrame:
-    """A stored table for one side of a join: sent to all executors if it has few rows, else left to a shuffled join."""
-    return F.broadcast(df) if df.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS else df
