@@ -36,6 +36,16 @@ NOT_CONTENT = re.compile(
 SMOOTHING, REGION_SHARE = 1.0, 0.5
 
 
+#: Elements whose end tag may be missing: the start tags that end them, and the elements inside which those don't count.
+_CELL = (frozenset("td th tr tbody tfoot thead".split()), frozenset(("table",)))
+_TERM = (frozenset(("dt", "dd")), frozenset(("dl",)))
+OPEN_ENDED = {
+    "p": (BLOCKS - frozenset("body center dd dt html legend li summary tbody tfoot thead tr".split()), frozenset(("button", "object"))),
+    "li": (frozenset(("li",)), frozenset(("ul", "ol", "menu"))), "td": _CELL, "th": _CELL,
+    "tr": (frozenset("tr tbody tfoot thead".split()), frozenset(("table",))), "dt": _TERM, "dd": _TERM,
+    "option": (frozenset(("option", "optgroup")), frozenset(("select",)))}
+
+
 class _Lines(HTMLParser):
     """Collects blocks of text with their number of tags and the regions they lie in."""
 
@@ -46,8 +56,7 @@ class _Lines(HTMLParser):
         self.tags = 0
         self.regions: list[tuple[str, int]] = []
         self.n_regions = 0
-        self.skipped = ""  # element being left out, and how many of its name are open
-        self.depth = 0
+        self.skipped: list[str] = []  # element being left out, and those open inside it
 
     def end_line(self) -> None:
         text = " ".join("".join(self.text).split())
@@ -58,15 +67,19 @@ class _Lines(HTMLParser):
 
     def handle_starttag(self, tag, attrs):
         if self.skipped:
-            self.depth += tag == self.skipped
-            return
+            closing, shields = OPEN_ENDED.get(self.skipped[0], ((), ()))
+            if tag not in closing or any(t in shields for t in self.skipped[1:]):
+                if tag not in VOID:
+                    self.skipped.append(tag)
+                return
+            self.skipped = []
         marks = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
         hidden = any(k == "hidden" or k == "aria-hidden" and v == "true" for k, v in attrs)
         page_header = tag == "header" and not any(r in ("article", "main") for r, _ in self.regions)
         if tag not in VOID and tag not in ("html", "body", "article", "main") or marks and tag == "article":
             if tag in NEVER_CONTENT or page_header or hidden or marks and NOT_CONTENT.search(marks):
                 self.end_line()
-                self.skipped, self.depth = tag, 1
+                self.skipped = [tag]
                 return
         self.tags += 1
         if tag in BLOCKS:
@@ -84,11 +97,12 @@ class _Lines(HTMLParser):
 
     def handle_endtag(self, tag):
         if self.skipped:
-            if tag == self.skipped:
-                self.depth -= 1
-                if not self.depth:
-                    self.skipped = ""
-            return
+            if tag in self.skipped:
+                del self.skipped[len(self.skipped) - 1 - self.skipped[::-1].index(tag):]
+                return
+            if self.skipped[0] not in OPEN_ENDED or tag not in BLOCKS | {"td", "th"} or tag == "p":
+                return
+            self.skipped = []  # its parent ends here
         self.tags += 1
         if tag in BLOCKS:
             self.end_line()

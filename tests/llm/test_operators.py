@@ -122,6 +122,13 @@ def test_main_text():
     assert [html_text.main_text(x) for x in (None, "", "<p>", "plain")] == ["", "", "", "plain"]
 
 
+def test_left_out_elements_without_end_tag_end_where_html_ends_them():
+    for page in ("<article><p class=notice>out<p>kept</p><p>too</p></article>", "<ul><li class=ad>out<ul><li>out</ul><li>kept</ul><p>too</p>",
+                 "<div><p class=notice>out <b>out</b></div><p>kept<p>too", "<table><tr><td class=ad>out<td>kept</table><p>too</p>",
+                 "<dl><dt class=ad>out<dd>kept</dl><p>too", "<ul><li class=ad><p>out</ul><p>kept</p><p>too"):
+        assert html_text.main_text(page) == "kept\ntoo"
+
+
 def test_repeated_lines(spark):
     rng = random.Random(4)
     line = " ".join("".join(rng.choices("abcdef", k=5)) for _ in range(40))
