@@ -3,14 +3,13 @@
 Parser events are read into lines, one for each block of text. Lines inside elements that never hold an
 article (menus, footers, forms, scripts, adverts, comments and the like) are left out. For the rest,
 the ratio of text to tags in each line is smoothed with a Gaussian over the neighbouring
-lines; lines above the page's threshold mark the content. The regions that hold most of it are
-taken whole, so that a short paragraph inside the article isn't lost.
+lines; lines above the page's threshold mark the content. Each region with such a line of its own is
+taken whole, and so is the article around it, so that no title or short paragraph is lost.
 """
 
 from __future__ import annotations
 
 import re
-from collections import defaultdict
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -32,8 +31,8 @@ NOT_CONTENT = re.compile(
     r"(?<![a-z])(ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|disqus|footer|masthead|"
     r"menu|modal|nav|navbar|navigation|newsletter|notice|outbrain|pager|pagination|popup|promo|promoted|related|replies|share|sharing|"
     r"sidebar|signup|social|sponsor|sponsored|subscribe|taboola|toolbar|widget)(?![a-z])", re.I)
-#: Width of the Gaussian in lines, and the share of the best region's content from which others belong to it.
-SMOOTHING, REGION_SHARE = 1.0, 0.5
+#: Width of the Gaussian in lines.
+SMOOTHING = 1.0
 
 
 #: Elements whose end tag may be missing: the start tags that end them, and the elements inside which those don't count.
@@ -51,7 +50,7 @@ class _Lines(HTMLParser):
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, tuple[int, ...]]] = []
+        self.lines: list[tuple[str, int, tuple[tuple[str, int], ...]]] = []
         self.text: list[str] = []
         self.tags = 0
         self.regions: list[tuple[str, int]] = []
@@ -61,7 +60,7 @@ class _Lines(HTMLParser):
     def end_line(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
-            self.lines.append((text, self.tags, tuple(n for _, n in self.regions)))
+            self.lines.append((text, self.tags, tuple(self.regions)))
             self.tags = 0
         self.text = []
 
@@ -133,21 +132,21 @@ def main_text(html: str | None) -> str:
     parser.close()
     parser.end_line()
     lines = parser.lines
-    if len({r for *_, r in lines}) < 2:
-        return "\n".join(t for t, *_ in lines)
-    size = np.array([len(t) for t, *_ in lines], float)
-    ratios = _smoothed(size / np.array([max(1, n) for _, n, _ in lines]))
-    content = ratios >= min(ratios.std(), ratios.max())
-    held: dict[int, float] = defaultdict(float)
-    for chars, good, (_, _, regions) in zip(size, content, lines, strict=True):
-        for r in regions:
-            held[r] += chars * good
-    best, chosen = sum(size * content), set()
-    # Go down to the smallest region that still holds most of the content.
-    for r in sorted(held):
-        if held[r] >= (1 - REGION_SHARE / 2) * best:
-            chosen = {r}
-    return "\n".join(t for t, _, regions in lines if not chosen or chosen & set(regions))
+    if not lines:
+        return ""
+    ratios = np.array([len(t) / max(1, n) for t, n, _ in lines])
+    smoothed = _smoothed(ratios)
+    threshold = min(smoothed.std(), smoothed.max())
+    articles = [next((r for r in regions if r[0] in ("article", "main")), None) for *_, regions in lines]
+    content = smoothed >= threshold
+    if any(a and good for a, good in zip(articles, content, strict=True)):
+        # Outside the article a line must reach the threshold by itself: it may just stand next to the text.
+        content &= np.array([a is not None for a in articles]) | (ratios >= threshold)
+    # The outermost article around a line of content, or else the region it stands in. The body isn't taken whole: only its own lines are.
+    chosen = {article or (regions[-1] if regions else None)
+              for article, (*_, regions), good in zip(articles, lines, content, strict=True) if good}
+    return "\n".join(t for t, _, regions in lines if (regions[-1] if regions else None) in chosen
+                     or any(r in chosen for r in regions if r[0] != "body"))
 
 
 def extract_text(pages: DataFrame, *, html: str = "html", keep: tuple[str, ...] = ("page_id", "url")) -> DataFrame:

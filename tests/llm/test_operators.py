@@ -122,6 +122,16 @@ def test_main_text():
     assert [html_text.main_text(x) for x in (None, "", "<p>", "plain")] == ["", "", "", "plain"]
 
 
+def test_main_text_keeps_titles_and_all_sections():
+    long, short = "many words of the body " * 30, "fewer words of the end " * 5
+    for page in (f"<body><article><h1>Title</h1><div><p>{long}</div><p>{short}</article>",
+                 f"<body><article><h1>Title</h1><section><p>{long}</section><section><p>{short}</section></article>",
+                 f"<body><div><h1>Title</h1><div><p>{long}</div><div><p>{short}</div></div>"):
+        assert html_text.main_text(page).split("\n") == ["Title", long.strip(), short.strip()]
+    links = "".join(f"<a>l{k}</a> " for k in range(9))
+    assert html_text.main_text(f"<body><div>{links}</div><div>{links}</div><div>{links}</div><article><p>{long}</article>") == long.strip()
+
+
 def test_left_out_elements_without_end_tag_end_where_html_ends_them():
     for page in ("<article><p class=notice>out<p>kept</p><p>too</p></article>", "<ul><li class=ad>out<ul><li>out</ul><li>kept</ul><p>too</p>",
                  "<div><p class=notice>out <b>out</b></div><p>kept<p>too", "<table><tr><td class=ad>out<td>kept</table><p>too</p>",
