@@ -5,6 +5,7 @@ a short item and a long document is tiny, so plain MinHash would miss it. Items
 partitioned by size, and documents are read in windows that fit each partition: two neighbouring
 blocks of the partition's largest size hold any passage of it. Items and windows that share a
 minimum are candidates, and each is verified by the item's exact containment in the whole document.
+Items of a few n-grams would often share no minimum with their window, so these n-grams are looked up directly.
 
 The items are the fixed side. They are taken in blocks of bounded size, each small enough for every task; documents
 are streamed past them and never shuffled.
@@ -28,6 +29,8 @@ BLOCK_BYTES = 8 << 20
 MINIMA = 40
 _SMALLEST = 3  # windows are made of blocks of 2**3 n-grams at least
 _FILTER_BITS = 22
+#: Items of so many n-grams at most are looked up by each of them.
+FEW = 4
 
 
 class ItemIndex:
@@ -47,9 +50,13 @@ class ItemIndex:
         self.sets = [s for _, s in sets.values()]
         self.by = mix(np.arange(11, 11 + MINIMA, dtype=np.uint64)) | np.uint64(1)
         level = np.array([max(_SMALLEST, int(len(s) - 1).bit_length()) for s in self.sets], np.int64)
+        few = np.array([len(s) <= FEW for s in self.sets], bool)
+        values = np.concatenate([np.empty(0, np.uint64), *(self.sets[i] for i in np.flatnonzero(few))])
+        order = np.argsort(values, kind="stable")
+        self.direct = values[order], np.repeat(np.flatnonzero(few), [len(self.sets[i]) for i in np.flatnonzero(few)])[order]
         self.parts = {}
-        for k in np.unique(level):
-            items = np.flatnonzero(level == k)
+        for k in np.unique(level[~few]):
+            items = np.flatnonzero((level == k) & ~few)
             values = np.array([(self.sets[i][:, None] * self.by).min(0) for i in items])
             order = np.argsort(values, axis=None, kind="stable")
             present = np.zeros(1 << _FILTER_BITS, bool)
@@ -57,8 +64,13 @@ class ItemIndex:
             self.parts[int(k)] = values.ravel()[order], np.repeat(items, MINIMA)[order], present
 
     def _candidates(self, found: np.ndarray, rows: np.ndarray) -> set[tuple[int, int]]:
-        """Rows and items whose windows and signatures share a minimum."""
+        """Rows and items whose windows and signatures share a minimum, or an n-gram if the item has few."""
         pairs: set[tuple[int, int]] = set()
+        values, items = self.direct
+        if len(values):
+            low, high = np.searchsorted(values, found), np.searchsorted(values, found, "right")
+            for k in np.flatnonzero(high > low).tolist():
+                pairs.update((int(rows[k]), i) for i in items[low[k]:high[k]].tolist())
         if not self.parts or not len(found):
             return pairs
         top = max(self.parts)

@@ -82,6 +82,14 @@ def test_test_items_equal_brute_force(spark, docs, texts):
     assert {r.doc_id for r in decontamination.without_test_items(docs, benchmark).collect()} == set(range(len(texts))) - want
 
 
+def test_items_of_few_words_are_found_in_long_documents():
+    rng = random.Random(6)
+    items = [" ".join(f"w{rng.randrange(10**6)}" for _ in range(5 + k % 4)) for k in range(300)]
+    texts = [" ".join([*(f"v{rng.randrange(10**6)}" for _ in range(200)), item, *(f"v{rng.randrange(10**6)}" for _ in range(200))]) for item in items]
+    found = decontamination.ItemIndex(list(range(300)), items, 5, 0.8).find(pa.array(texts))
+    assert found == {k: [(k, 1.0)] for k in range(300)}
+
+
 def test_token_files_round_trip(spark, docs, texts, scratch_dir):
     from tokenizers import Tokenizer
 
