@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm import (decontamination, html_text, labelled, line_dedup, ngram_join, packing, quality, quality_rules,
-                            scoring, sequence_files, token_counts, toxicity)
+from marketlens.llm import (alignment, decontamination, html_text, labelled, line_dedup, ngram_join, packing, quality, quality_rules,
+                            scoring, sequence_files, simhash, token_counts, toxicity)
 from marketlens.llm.encoding import tokenizer_file
-from marketlens.llm.shared import new_folder
+from marketlens.llm.shared import new_folder, stored
 
 #: Labelled texts of either class that a classifier is fitted on at most.
 FITTING_TEXTS = 3000
@@ -87,3 +87,15 @@ def similar_document_groups(spark: SparkSession, location: str) -> DataFrame:
 def without_toxic_documents(docs: DataFrame, labelled_docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` without those that score 0.7 or more, by a model fitted on ``labelled_docs``; all columns stay as they are."""
     return scoring.rows_below(docs, _toxicity_model(labelled_docs, labels), 0.7)
+
+
+def token_alignment(spark: SparkSession, location: str) -> DataFrame:
+    """How the tokens of a byte-level and a SentencePiece tokenizer line up in every document, to carry token labels or distillation targets over."""
+    found = stored(alignment.align_tokens(_table(spark, location, "documents"), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")),
+                   "alignments")
+    return alignment.describe_alignments(found, alignment.count_links(found)).withColumnRenamed("key", "doc_id")
+
+
+def near_duplicate_documents(spark: SparkSession, location: str) -> DataFrame:
+    """Documents whose SimHash fingerprints differ in at most two bits, directly or over others, in one group."""
+    return simhash.near_duplicates(_table(spark, location, "documents"))
