@@ -79,11 +79,6 @@ def _entries(marks: DataFrame, kept: list[int]) -> DataFrame:
     return marks.select("bits", F.explode(masks).alias("kept")).select("kept", F.col("kept").bitwiseAND(F.col("bits")).alias("rest"), "bits")
 
 
-def _ends(entries: DataFrame) -> DataFrame:
-    """The number, the smallest and the largest of the fingerprints under each shared entry."""
-    return entries.groupBy("kept", "rest").agg(F.count("*").alias("n"), F.min("bits").alias("a"), F.max("bits").alias("b")).where("n > 1")
-
-
 def close_fingerprints(marks: DataFrame, distance: int = 2) -> DataFrame:
     """Links (a, b) between distinct fingerprints, the column ``bits``, that connect all that differ in at most ``distance`` bits.
 
@@ -92,9 +87,10 @@ def close_fingerprints(marks: DataFrame, distance: int = 2) -> DataFrame:
     segments = distance // 2 + 1
     edges = [BITS * k // segments for k in range(segments + 1)]
     variants = [((1 << high) - (1 << low)) & ~(1 << bit) for low, high in zip(edges, edges[1:], strict=False) for bit in range(low, high)]
-    entries = _entries(marks, variants)
-    shared = stored(_ends(entries), "entries")
-    members = stored(entries.join(shared.where("n > 2").select("kept", "rest", "n"), ["kept", "rest"]), "members")
+    # Counted and joined again where one shuffle has put them.
+    entries = _entries(marks, variants).repartition("kept", "rest")
+    shared = entries.groupBy("kept", "rest").agg(F.count("*").alias("n"), F.min("bits").alias("a"), F.max("bits").alias("b")).where("a < b")
+    members = stored(entries.join(shared.select("kept", "rest", "n").hint("merge"), ["kept", "rest"]), "members")
     few = members.where(F.col("n") <= CROWD)
     pairs = few.select("kept", "rest", F.col("bits").alias("a")).join(few.select("kept", "rest", F.col("bits").alias("b")), ["kept", "rest"]).where("a < b")
 
@@ -103,8 +99,8 @@ def close_fingerprints(marks: DataFrame, distance: int = 2) -> DataFrame:
     crowded = members.where(F.col("n") > CROWD).select("bits").distinct()
     choices = [(1 << BITS) - 1 - sum(1 << b for b in bits) for k in range(1, distance + 1) for bits in combinations(range(BITS), k)]
     close = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= distance
-    found = [x.select("a", "b").where(close) for x in (shared, pairs, _ends(_entries(crowded, choices)))]
-    return found[0].union(found[1]).union(found[2]).distinct()
+    ends = _entries(crowded, choices).groupBy("kept", "rest").agg(F.min("bits").alias("a"), F.max("bits").alias("b")).where("a < b")
+    return pairs.select("a", "b").union(ends.select("a", "b")).where(close).distinct()
 
 
 def near_duplicates(docs: DataFrame, *, key: str = "doc_id", text: str = "text", size: int = 3, distance: int = 2) -> DataFrame:
