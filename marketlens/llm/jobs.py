@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from marketlens.llm import (alignment, decontamination, html_text, labelled, line_dedup, ngram_join, packing, quality, quality_rules,
                             scoring, sequence_files, simhash, token_counts, toxicity)
 from marketlens.llm.encoding import tokenizer_file
-from marketlens.llm.shared import new_folder, stored
+from marketlens.llm.shared import new_folder
 
 #: Labelled texts of either class that a classifier is fitted on at most.
 FITTING_TEXTS = 3000
@@ -91,9 +91,8 @@ def without_toxic_documents(docs: DataFrame, labelled_docs: DataFrame, labels: D
 
 def token_alignment(spark: SparkSession, location: str) -> DataFrame:
     """How the tokens of a byte-level and a SentencePiece tokenizer line up in every document, to carry token labels or distillation targets over."""
-    found = stored(alignment.align_tokens(_table(spark, location, "documents"), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")),
-                   "alignments")
-    return alignment.describe_alignments(found, alignment.count_links(found)).withColumnRenamed("key", "doc_id")
+    found = alignment.link_tokens(_table(spark, location, "documents"), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
+    return found.withColumnRenamed("key", "doc_id")
 
 
 def near_duplicate_documents(spark: SparkSession, location: str) -> DataFrame:

@@ -9,10 +9,10 @@ from itertools import accumulate
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from marketlens.llm import alignment
 from marketlens.llm.encoding import tokenizer_file
-from marketlens.llm.shared import stored
 
 BYTES, PIECES = "byte_bpe_50k.json", "piece_bpe_32k.model"
 
@@ -69,13 +69,14 @@ def _expected(texts):
 
 def test_alignments_equal_whole_encodings(spark, texts):
     docs = spark.createDataFrame([(k, t, "x") for k, t in enumerate(texts)], "doc_id long, text string, row string").repartition(3)
-    found = stored(alignment.align_tokens(docs, tokenizer_file(BYTES), tokenizer_file(PIECES)), "alignments")
-    assert found.where("parts > 1").count() > 1
-    got = alignment.describe_alignments(found, alignment.count_links(found)).collect()
-    assert [tuple(r)[1:] for r in sorted(got)] == _expected(texts)
+    files = tokenizer_file(BYTES), tokenizer_file(PIECES)
+    parts = alignment.align_tokens(docs, *files).groupBy("key").agg(F.count("*"), F.sum(F.size("a_ids")), F.sum(F.size("b_sizes"))).collect()
+    want = _expected(texts)
+    assert {r[0]: tuple(r)[2:] for r in parts} == {k: (w[0], w[2]) for k, w in enumerate(want)}
+    assert max(r[1] for r in parts) > 1
+    assert [tuple(r)[1:] for r in sorted(alignment.link_tokens(docs, *files).collect())] == want
 
 
 def test_an_empty_table_gives_no_alignments(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
-    found = stored(alignment.align_tokens(docs, tokenizer_file(BYTES), tokenizer_file(PIECES)), "alignments")
-    assert alignment.describe_alignments(found, alignment.count_links(found)).count() == 0
+    assert alignment.link_tokens(docs, tokenizer_file(BYTES), tokenizer_file(PIECES)).count() == 0
