@@ -17,7 +17,7 @@ from marketlens.config import DEFAULT, ModelConfig
 from marketlens.operators.lineage import materialize
 from marketlens.plans import delivery, master, revenue, risk, sellers
 from marketlens.sources.exports import export_reports
-from marketlens.sources.outputs import write_table
+from marketlens.sources.outputs import publish, write_table
 from marketlens.sources.tables import MarketTables
 from marketlens.sources.views import register_views
 
@@ -97,9 +97,20 @@ class MaterializedModel(RevenueModel):
     def __init__(self, tables: MarketTables, target: str, config: ModelConfig = DEFAULT):
         super().__init__(tables, config)
         self.target = target.rstrip("/")
+        self._written: dict[str, str] = {}
 
     def _materialize(self, name: str, df: DataFrame) -> DataFrame:
-        return df.sparkSession.read.parquet(write_table(df, f"{self.target}/tables/{name}"))
+        self._written[name] = write_table(df, f"{self.target}/tables/{name}")
+        return df.sparkSession.read.parquet(self._written[name])
+
+    def publish(self) -> None:
+        """Write all tables of the model, then publish each at ``<target>/tables/<name>``; the model reads them from there."""
+        _ = self.margin_risk_scores, self.seller_operations  # built from all the others
+        spark = self.tables.market_orders.sparkSession
+        published = {name: publish(spark, version, f"{self.target}/tables/{name}") for name, version in self._written.items()}
+        for name in [n for n, value in vars(self).items() if isinstance(value, DataFrame)]:
+            del self.__dict__[name]
+        vars(self).update({name: spark.read.parquet(path) for name, path in published.items()})
 
     @cached_property
     def master_orders(self) -> DataFrame:
@@ -134,9 +145,10 @@ def refresh(tables: MarketTables, target: str, config: ModelConfig = DEFAULT) ->
     """Rebuild the model under ``target``: tables, eight views, five exports.
 
     Returns (leadership report, view row counts, export row counts). A rerun replaces
-    every earlier output.
+    every earlier output, and one that fails while it computes leaves them as they were.
     """
     model = MaterializedModel(tables, target, config)
+    model.publish()
     views = register_views(model.views())
     exports = export_reports(model.reports(), f"{target}/exports")
-    return model.leadership_risk_report, views, exports
+    return materialize(model.leadership_risk_report), views, exports

@@ -1,22 +1,30 @@
-"""The five published report exports, written as CSV folders with a header row."""
+"""Reports published as folders that any tool can open: CSV with a header row, or Parquet."""
 
 from __future__ import annotations
 
-from functools import reduce
+from pyspark.sql import DataFrame, SparkSession
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from marketlens.sources.outputs import CSV_OPTIONS, publish, write_table
 
-from marketlens.sources.outputs import write_csv_report
+#: Spark's writer and its options for each format of a report.
+FORMATS = {"csv": CSV_OPTIONS, "parquet": {}}
 
 
-def export_reports(reports: dict[str, DataFrame], target: str) -> DataFrame:
-    """Write each report as the newest version of ``target/<name>`` (``outputs.latest`` finds it).
+def export_reports(reports: dict[str, DataFrame], target: str, formats: tuple[str, ...] = ("csv",)) -> DataFrame:
+    """Publish each report at ``target/<name>``, and in further formats at ``target/<name>_<format>``.
 
-    Returns (report_name, row_count) per report, counted by reading the written folders back.
+    All reports are written before the first is published, so a run that fails leaves every earlier report as it was. Returns
+    (report_name, row_count) per report, counted in what was written.
     """
-    counts = []
+    spark = SparkSession.active()
+    written, counts = [], []
     for name, df in reports.items():
-        back = df.sparkSession.read.csv(write_csv_report(df, f"{target}/{name}"), header=True)
-        counts.append(back.agg(F.lit(name).alias("report_name"), F.count(F.lit(1)).cast("bigint").alias("row_count")))
-    return reduce(DataFrame.unionByName, counts)
+        for k, fmt in enumerate(formats):
+            path = f"{target}/{name}" if not k else f"{target}/{name}_{fmt}"
+            version = write_table(df, path, fmt, options=FORMATS[fmt])
+            written.append((version, path))
+            if not k:
+                counts.append((name, spark.read.format(fmt).options(**FORMATS[fmt]).load(version).count()))
+    for version, path in written:
+        publish(spark, version, path)
+    return spark.createDataFrame(counts, "report_name string, row_count bigint")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens import schemas
-from marketlens.sources.outputs import write_table
+from marketlens.sources.outputs import publish, write_table
 from marketlens.sources.tables import MarketTables
 
 CHECKS = [
@@ -72,21 +72,17 @@ def input_quality_report(tables: MarketTables, quarantine: str) -> DataFrame:
 
 
 def curated_raw_tables(tables: MarketTables, target: str) -> DataFrame:
-    """Write the distinct rows of each extract to ``target/<table>``, each as its newest version.
+    """Publish the distinct rows of each extract at ``target/<table>``, in place of those of an earlier run.
 
-    Returns rows read (repeats included) and rows written per table.
+    All tables are written before the first is published. Returns rows read (repeats included) and rows written per table.
     """
     spark = tables.market_orders.sparkSession
-    parts = []
+    written, counts = [], []
     for name in schemas.TABLES:
         df = tables.table(name)
-        keys = list(schemas.IDENTITY[name])
-        path = write_table(df.repartition(*keys).distinct(), f"{target}/{name}")
-        read = df.agg(F.count(F.lit(1)).alias("rows_read"))
-        written = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows_written"))
-        parts.append(read.select(F.lit(name).alias("table_name"), "rows_read").join(
-            written.select(F.lit(name).alias("table_name"), "rows_written"), "table_name"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        version = write_table(df.repartition(*schemas.IDENTITY[name]).distinct(), f"{target}/{name}")
+        written.append((version, f"{target}/{name}"))
+        counts.append((name, df.count(), spark.read.parquet(version).count()))
+    for version, path in written:
+        publish(spark, version, path)
+    return spark.createDataFrame(counts, "table_name string, rows_read bigint, rows_written bigint")

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+from pathlib import Path
+
 import pytest
 from pyspark.errors import PySparkException
 
 from marketlens import jobs
 from marketlens.plans import master
-from marketlens.sources import tables as sources
+from marketlens.sources import store, tables as sources
+from marketlens.sources.exports import export_reports
 from marketlens.sources.outputs import latest, write_csv_report, write_table
 from marketlens.sources.store import merge_by_key, read_store
 
@@ -79,3 +83,79 @@ def test_large_seller_is_split_in_the_order_join(spark, small_dir):
     finally:
         for key in conf:
             spark.conf.unset(key)
+
+
+def test_published_reports_hold_the_last_run_only(spark, scratch_dir):
+    path = f"{scratch_dir}/exports"
+    schema = "city string, total decimal(10,2), rate double"
+    first = spark.createDataFrame([("Berlin", None, 0.5), (None, Decimal(1), None), (" São Paulo", Decimal("2.50"), 1.5)], schema)
+    second = spark.createDataFrame([("Graz", Decimal(3), 0.25)], schema)
+    for report in (first, second):
+        counts = export_reports({"cities": report}, path, ("csv", "parquet"))
+        assert [tuple(r) for r in counts.collect()] == [("cities", report.count())]
+        for back in (spark.read.csv(f"{path}/cities", header=True, schema=schema), spark.read.parquet(f"{path}/cities_parquet")):
+            assert back.columns == report.columns
+            assert sorted(map(str, back.collect())) == sorted(map(str, report.collect()))
+    with pytest.raises(PySparkException):
+        export_reports({"cities": first, "other": first.selectExpr("raise_error('stopped') as city")}, path)
+    assert spark.read.csv(f"{path}/cities", header=True).count() == 1
+
+
+def test_reruns_replace_curated_tables_and_model_outputs(spark, small_dir):
+    for _ in range(2):
+        counts = jobs.curated_raw_tables(spark, small_dir).collect()
+        report = jobs.revenue_model_refresh(spark, small_dir)
+    for name, read, written in counts:
+        back = spark.read.parquet(jobs.output_dir(spark, small_dir, "curated", name))
+        source = spark.read.parquet(f"{small_dir}/{name}.parquet")
+        assert (read, written) == (source.count(), source.distinct().count())
+        assert back.columns == source.columns and back.count() == written
+    orders = spark.read.parquet(jobs.output_dir(spark, small_dir, "model", "tables", "financial_metrics"))
+    assert orders.count() == orders.select("order_id").distinct().count() == jobs.master_orders(spark, small_dir).count()
+    scores = spark.read.csv(jobs.output_dir(spark, small_dir, "model", "exports", "seller_risk_scores"), header=True)
+    assert scores.count() >= report.count() > 0
+    assert spark.sql("select count(*) from financial_metrics").first()[0] == orders.count()
+
+
+def _written(path, before=()):
+    """Parquet files under a local folder that weren't there before, with their sizes."""
+    return {f: f.stat().st_size for f in Path(path).rglob("*.parquet") if f not in before}
+
+
+def test_a_late_row_writes_no_month_and_merges_dont_slow_reading(spark, scratch_dir):
+    path, columns = f"{scratch_dir}/store", ["id", "concat('v', id * 7919 % 100003) v", "concat('2020-0', id % 4 + 1) _part"]
+    merge_by_key(path, spark.range(40_000).selectExpr(*columns), ["id"])
+    first = _written(path)
+    want = {r.id: r.v for r in read_store(spark, path).collect()}
+    for k in range(2 * store.MOST_CHANGES + 3):
+        before = _written(path)
+        merge_by_key(path, spark.createDataFrame([(k, f"new{k}", f"2020-0{k % 4 + 1}")], "id long, v string, _part string"), ["id"])
+        want[k] = f"new{k}"
+        new = _written(path, before)
+        assert sum(new.values()) < min(first.values()) / 4
+        read = read_store(spark, path)
+        assert len(read.inputFiles()) <= len(first) + 8 * store.MOST_CHANGES
+    assert {r.id: r.v for r in read.collect()} == want
+
+
+def test_large_changes_move_into_their_partitions(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(store, "MOST_CHANGES", 1)
+    path, schema = f"{scratch_dir}/store", "id int, v string, _part string"
+    merge_by_key(path, spark.createDataFrame([(1, "a", "x"), (2, "b", "y"), (None, "c", "y"), (3, "d", "z")], schema), ["id"])
+    merge_by_key(path, spark.createDataFrame([(None, "new", "y")], schema), ["id"])
+    gone = spark.createDataFrame([(1, "x"), (9, "z")], "id int, _part string")  # 9 was never stored
+    merge_by_key(path, spark.createDataFrame([], schema), ["id"], gone)
+    assert store._state(spark, path)[1]["changes"] == []
+    assert sorted(map(str, read_store(spark, path, with_part=True).collect())) == sorted(
+        map(str, spark.createDataFrame([(2, "b", "y"), (None, "new", "y"), (3, "d", "z")], schema).collect()))
+
+
+def test_of_two_merges_at_once_one_fails(spark, scratch_dir, monkeypatch):
+    path, rows = f"{scratch_dir}/store", spark.createDataFrame([(1, "a", "x")], "id int, v string, _part string")
+    merge_by_key(path, rows, ["id"])
+    started = store._state(spark, path)
+    merge_by_key(path, rows.selectExpr("id", "'b' v", "_part"), ["id"])
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="exists"):
+        patch.setattr(store, "_state", lambda *_: started)
+        merge_by_key(path, rows.selectExpr("id", "'c' v", "_part"), ["id"])
+    assert [r.v for r in read_store(spark, path).collect()] == ["b"]
