@@ -27,6 +27,13 @@ def share_of_total(df: DataFrame, value: str, name: str, scale: float = 1.0) ->
     return df.withColumn(name, ratio(F.col(value), total) * F.lit(scale))
 
 
+def quadrant(x: Column, y: Column, x_median: Column, y_median: Column, labels: tuple[str, str, str, str]) -> Column:
+    """One of four labels (high x & high y, high x & low y, low x & high y, otherwise); a value equal to its median is high."""
+    both, only_x, only_y, other = labels
+    return (F.when((x >= x_median) & (y >= y_median), F.lit(both)).when((x >= x_median) & (y < y_median), F.lit(only_x))
+            .when((x < x_median) & (y >= y_median), F.lit(only_y)).otherwise(F.lit(other)))
+
+
 def median_split(
     df: DataFrame,
     x: str,
@@ -53,14 +60,7 @@ def median_split(
     else:
         out = df
         mxc, myc = mx.scalar(), my.scalar()
-    hx_hy, hx_ly, lx_hy, other = labels
-    seg = (
-        F.when((F.col(x) >= mxc) & (F.col(y) >= myc), F.lit(hx_hy))
-        .when((F.col(x) >= mxc) & (F.col(y) < myc), F.lit(hx_ly))
-        .when((F.col(x) < mxc) & (F.col(y) >= myc), F.lit(lx_hy))
-        .otherwise(F.lit(other))
-    )
-    out = out.withColumn(name, seg)
+    out = out.withColumn(name, quadrant(F.col(x), F.col(y), mxc, myc, labels))
     return out.drop("_mx", "_my") if parts else out
 
 

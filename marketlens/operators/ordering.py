@@ -48,7 +48,7 @@ def global_order(
     *,
     descending: bool = True,
     partition_by=(),
-    running: str | None = None,
+    running: str | list[str] | None = None,
     position_col: str | None = None,
     rank_col: str | None = None,
     running_col: str | None = None,
@@ -60,13 +60,17 @@ def global_order(
     - ``position_col``: 1-based position in the total order ``(value, tiebreak)``.
     - ``rank_col``: rank with gaps on ``value`` alone (SQL ``RANK``), NULLs last.
     - ``running_col``: running sum of ``running`` in that total order, NULL until the
-      first non-NULL term (SQL ``SUM ... ROWS UNBOUNDED PRECEDING``).
+      first non-NULL term (SQL ``SUM ... ROWS UNBOUNDED PRECEDING``). For a list of columns each
+      sum is named ``<column>_running``.
+
+    ``percentile_at`` reads any percentile from the positions, so one ordering serves all of them.
 
     ``tiebreak`` must be numeric, non-NULL and unique within a group.
     ``partition_by`` restarts the order per group; groups should be few (each gets its
     own cut points). The input is read several times, so it is first checkpointed
     unless ``checkpoint=False`` (the caller already materialized it).
     """
+    summed = {c: f"{c}_running" for c in running} if isinstance(running, list) else {running: running_col or f"{running}_running"} if running else {}
     k = max(2, int(buckets))
     probs = [i / k for i in range(1, k)]
     parts = list(partition_by)
@@ -112,16 +116,15 @@ def global_order(
 
     # 3. Small per-sub-bucket table with prefix counts and sums.
     aggs = [F.count(F.lit(1)).alias("_cnt")]
-    if running:
-        aggs.append(F.sum(running).alias("_sum"))
+    aggs += [F.sum(c).alias(f"_sum_{c}") for c in summed]
     stats = b2.groupBy(*parts, "_b", "_s").agg(*aggs)
     before = Window.partitionBy(*parts).orderBy("_b", "_s").rowsBetween(Window.unboundedPreceding, -1)
     stats = stats.withColumn("_pre_n", F.coalesce(F.sum("_cnt").over(before), F.lit(0)))
-    if running:
-        stats = stats.withColumn("_pre_s", F.sum("_sum").over(before))
+    for c in summed:
+        stats = stats.withColumn(f"_pre_{c}", F.sum(f"_sum_{c}").over(before))
     stats = stats.withColumn(
         "_tie0", F.min(F.when(F.col("_s") >= 1, F.col("_pre_n"))).over(Window.partitionBy(*parts, "_b"))
-    ).drop("_cnt", "_sum")
+    ).drop("_cnt", *(f"_sum_{c}" for c in summed))
 
     # 4. Order within each sub-bucket, then add the offsets.
     inner = Window.partitionBy(*parts, "_b", "_s").orderBy(F.col("_ok").asc_nulls_last(), F.col(tiebreak).asc())
@@ -131,8 +134,8 @@ def global_order(
     if rank_col:
         out = out.withColumn(
             "_rk", F.rank().over(Window.partitionBy(*parts, "_b", "_s").orderBy(F.col("_ok").asc_nulls_last())))
-    if running:
-        out = out.withColumn("_cs", F.sum(running).over(inner.rowsBetween(Window.unboundedPreceding, 0)))
+    for c in summed:
+        out = out.withColumn(f"_cs_{c}", F.sum(c).over(inner.rowsBetween(Window.unboundedPreceding, 0)))
     out = join_small(out, stats, parts + ["_b", "_s"])
     if position_col:
         out = out.withColumn(position_col, (F.col("_pre_n") + F.col("_rn")).cast("int"))
@@ -141,18 +144,33 @@ def global_order(
             rank_col,
             F.when(F.col("_s") >= 1, F.col("_tie0") + 1).otherwise(F.col("_pre_n") + F.col("_rk")).cast("int"),
         )
-    if running:
-        out = out.withColumn(
-            running_col or f"{running}_running",
-            F.when(F.col("_pre_s").isNull() & F.col("_cs").isNull(), F.lit(None)).otherwise(
-                F.coalesce(F.col("_pre_s"), F.lit(0)) + F.coalesce(F.col("_cs"), F.lit(0))),
-        )
-    drop = ["_ok", "_b", "_s", "_pre_n", "_pre_s", "_tie0", "_rn", "_rk", "_cs"]
+    for c, name in summed.items():
+        before_c, own = F.col(f"_pre_{c}"), F.col(f"_cs_{c}")
+        out = out.withColumn(name, F.when(before_c.isNull() & own.isNull(), F.lit(None)).otherwise(
+            F.coalesce(before_c, F.lit(0)) + F.coalesce(own, F.lit(0))))
+    drop = ["_ok", "_b", "_s", "_pre_n", "_tie0", "_rn", "_rk", *(f"{x}_{c}" for c in summed for x in ("_pre", "_cs"))]
     if not partition_by:
         drop.append(_GROUP)
     return out.drop(*[c for c in drop if c in out.columns])
 
 
+def _between(low: Column, high: Column, share: Column, *, decimal: bool) -> Column:
+    """The value ``share`` of the way from ``low`` to ``high``; decimals stay exact."""
+    return low + (high - low) * (share.cast("decimal(10,9)") if decimal else share)
+
+
+def percentile_at(ordered: DataFrame, value: str, position: str, fraction: float = 0.5, *, descending: bool = True) -> Column:
+    """Exact continuous percentile of ``value`` as a scalar, read from the positions that ``global_order`` gave.
+
+    ``ordered`` should be written already, as it is read twice. NULLs are ignored; without values the result is NULL.
+    """
+    n = ordered.agg(F.count(value)).scalar()
+    h = (n - 1).cast("double") * F.lit(float(fraction))
+    places = [(n - x if descending else x + 1) for x in (F.floor(h), F.ceil(h))]
+    low, high = (F.max(F.when(F.col(position) == place, F.col(value))) for place in places)
+    return ordered.agg(_between(low, high, h - F.floor(h), decimal=dict(ordered.dtypes)[value].startswith("decimal"))).scalar()
+
+
 def exact_percentiles(
     df: DataFrame,
     value: str,
@@ -177,11 +195,6 @@ def exact_percentiles(
                            buckets=buckets, checkpoint=False)
     decimal = dict(df.dtypes)[value].startswith("decimal")
 
-    def interpolate(lo: Column, hi: Column, frac: Column) -> Column:
-        if decimal:
-            frac = frac.cast("decimal(10,9)")
-        return lo + (hi - lo) * frac
-
     names = list(fractions)
     if parts:
         n = F.col("_n")
@@ -219,10 +232,10 @@ def exact_percentiles(
             aggs.append(F.max(fr_c[x]).alias(f"_fr_{i}"))
     if not parts:
         agg = picked.agg(*aggs)
-        return agg.select(*[interpolate(F.col(f"_vlo_{i}"), F.col(f"_vhi_{i}"), fr_c[x]).alias(x)
+        return agg.select(*[_between(F.col(f"_vlo_{i}"), F.col(f"_vhi_{i}"), fr_c[x], decimal=decimal).alias(x)
                             for i, x in enumerate(names)])
     agg = picked.groupBy(*parts).agg(*aggs)
-    result = agg.select(*parts, *[interpolate(F.col(f"_vlo_{i}"), F.col(f"_vhi_{i}"), F.col(f"_fr_{i}")).alias(x)
+    result = agg.select(*parts, *[_between(F.col(f"_vlo_{i}"), F.col(f"_vhi_{i}"), F.col(f"_fr_{i}"), decimal=decimal).alias(x)
                                   for i, x in enumerate(names)])
     return join_small(df.select(*parts).distinct(), result, parts)
 

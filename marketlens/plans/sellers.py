@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from marketlens.config import DEFAULT, EXIT, GROWTH, RISK, SEGMENT_ACTIONS, STAR, ModelConfig
 from marketlens.functions import ratio
-from marketlens.operators.analytic import mean_of, median_split, share_of_total
+from marketlens.operators.analytic import mean_of, median_split, quadrant, share_of_total
 from marketlens.operators.lineage import materialize
-from marketlens.operators.ordering import global_order
+from marketlens.operators.ordering import global_order, percentile_at
 from marketlens.plans.master import master_orders
 from marketlens.sources.tables import MarketTables
 
@@ -63,17 +63,17 @@ def seller_profitability(fm: DataFrame, config: ModelConfig = DEFAULT) -> DataFr
 def profitability_from_stats(stats: DataFrame, config: ModelConfig = DEFAULT) -> DataFrame:
     """``seller_profitability`` from ``seller_stats``.
 
-    Shares, ranks and medians describe all sellers. The seller relation is written
-    before it is ranked on the bucketed global order.
+    Shares, ranks and medians describe all sellers. The sellers are ordered once by revenue and once by
+    margin; both ranks and both medians come from these two orders.
     """
     k = config.order_buckets
     sellers = materialize(share_of_total(stats.select(*TOTALS_COLUMNS), "total_revenue", "revenue_share"))
-    sellers = global_order(sellers, "total_revenue", "seller_id", rank_col="revenue_rank", buckets=k,
+    sellers = global_order(sellers, "total_revenue", "seller_id", rank_col="revenue_rank", position_col="_by_revenue", buckets=k,
                            checkpoint=False)
-    sellers = global_order(sellers, "avg_cm_pct", "seller_id", rank_col="margin_rank", buckets=k)
-    sellers = median_split(sellers, "total_revenue", "avg_cm_pct", "seller_id", SEGMENTS, "seller_segment",
-                           buckets=k)
-    return sellers.select(*PROFITABILITY_COLUMNS)
+    sellers = materialize(global_order(sellers, "avg_cm_pct", "seller_id", rank_col="margin_rank", position_col="_by_margin", buckets=k))
+    medians = percentile_at(sellers, "total_revenue", "_by_revenue"), percentile_at(sellers, "avg_cm_pct", "_by_margin")
+    segment = quadrant(F.col("total_revenue"), F.col("avg_cm_pct"), *medians, SEGMENTS)
+    return sellers.withColumn("seller_segment", segment).select(*PROFITABILITY_COLUMNS)
 
 
 def renegotiation_candidates(profitability: DataFrame) -> DataFrame:
