@@ -27,7 +27,7 @@ from marketlens.plans import (
 from marketlens.plans.model import MaterializedModel, RevenueModel, refresh
 from marketlens.session import location_key, work_dir
 from marketlens.sources import quality, tables as sources
-from marketlens.sources.exports import export_reports
+from marketlens.sources.exports import export_packs, export_reports
 from marketlens.sources.outputs import write_table
 from marketlens.sources.views import register_views
 
@@ -131,14 +131,45 @@ def margin_uplift(spark: SparkSession, location: str) -> DataFrame:
 
 
 def priority_renegotiation_list(spark: SparkSession, location: str) -> DataFrame:
-    return sellers.priority_renegotiation_list(
-        sellers.margin_uplift(_model(spark, location).seller_profitability), DEFAULT.priority_size)
+    return _priority_list(_model(spark, location))
 
 
 def seller_cohort_retention(spark: SparkSession, location: str) -> DataFrame:
     return sellers.seller_cohort_retention(_fm(spark, location))
 
 
+def _priority_list(model: RevenueModel) -> DataFrame:
+    return sellers.priority_renegotiation_list(sellers.margin_uplift(model.seller_profitability), DEFAULT.priority_size)
+
+
+def renegotiation_packs(spark: SparkSession, location: str) -> DataFrame:
+    """Publish one CSV pack for each seller of the priority list, in place of all earlier packs; return all of them.
+
+    Also reads the products table of ``location``.
+    """
+    model = _written_model(spark, location)
+    items = model.tables.once("order_items", ["product_id", "price", "freight_value"], by=["order_id"])
+    products = spark.read.parquet(f"{location.rstrip('/')}/products.parquet").dropDuplicates(["product_id"])
+    lines = sellers.product_line_profits(model.financial_metrics, items, products)
+    packs = materialize(sellers.renegotiation_packs(_priority_list(model), model.seller_profitability, lines))
+    export_packs(packs, output_dir(spark, location, "exports", "renegotiation_packs"), "seller_id")
+    return packs
+
+
+def cost_rate_sensitivity(spark: SparkSession, location: str) -> DataFrame:
+    return sellers.cost_rate_sensitivity(_fm(spark, location))
+
+
+def seller_exit_impact(spark: SparkSession, location: str) -> DataFrame:
+    model = _written_model(spark, location)
+    return risk.seller_exit_impact(model.margin_risk_scores, model.financial_metrics)
+
+
+def late_delivery_churn(spark: SparkSession, location: str) -> DataFrame:
+    model = _model(spark, location)
+    return customers.late_delivery_churn(model.financial_metrics, model.tables)
+
+
 def seller_state_margin_mix(spark: SparkSession, location: str) -> DataFrame:
     """Also reads the products table of ``location``."""
     tables = sources.load_tables(spark, location)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.config import DEFAULT, ModelConfig
@@ -102,6 +102,17 @@ def master_validation(master: DataFrame) -> DataFrame:
     )
 
 
+def margin_pct(profit: Column) -> Column:
+    """Profit in percent of revenue, 0 where there is no revenue."""
+    return F.when(F.col("revenue") > 0, ratio(profit, F.col("revenue")) * 100.0).otherwise(F.lit(0.0))
+
+
+def order_profit(cogs_rate: Decimal) -> Column:
+    """Profit of a financial-metrics row if products cost ``cogs_rate`` of their price."""
+    cogs = (F.col("total_price") * F.lit(cogs_rate)).cast("decimal(38,4)")
+    return (F.col("revenue") - (cogs + F.col("total_freight")).cast("decimal(38,4)")).cast("decimal(38,4)")
+
+
 def financial_metrics(master: DataFrame, config: ModelConfig = DEFAULT) -> DataFrame:
     """Revenue, assumed cost, profit, margin, calendar and delay columns per master order.
 
@@ -117,9 +128,7 @@ def financial_metrics(master: DataFrame, config: ModelConfig = DEFAULT) -> DataF
     delivered, estimated = F.col("order_delivered_customer_date"), F.col("order_estimated_delivery_date")
     purchase = F.col("order_purchase_timestamp")
     m = m.withColumns({
-        "contribution_margin_pct": F.when(
-            F.col("revenue") > 0, ratio(F.col("profit"), F.col("revenue")) * 100.0
-        ).otherwise(F.lit(0.0)),
+        "contribution_margin_pct": margin_pct(F.col("profit")),
         "order_month": month_start(purchase),
         "order_year": F.year(purchase),
         "order_quarter": F.quarter(purchase),

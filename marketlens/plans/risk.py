@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from marketlens.config import DEFAULT, DEFAULT_RISK_ACTION, RISK_ACTIONS, ModelConfig
 from marketlens.functions import bands, ratio, round_half_away
 from marketlens.operators.analytic import minmax_normalize, weighted_score
+from marketlens.operators.lineage import materialize
 from marketlens.operators.ordering import global_order, join_small
 
 COMPONENTS = ["risk_margin_norm", "risk_delay_norm", "risk_conc_norm"]
@@ -224,3 +225,22 @@ def risk_score_drivers(scores: DataFrame, n: int = 100) -> DataFrame:
     driver = F.coalesce(*[F.when(F.col(name) > most, F.lit(driver)) for driver, (name, *_) in points.items()])
     return top.select("risk_rank", "seller_id", "margin_risk_score", *[name for name, *_ in points.values()],
                       F.when(F.col("margin_risk_score").isNotNull(), driver).alias("main_driver"))
+
+
+def seller_exit_impact(scores: DataFrame, fm: DataFrame, config: ModelConfig = DEFAULT) -> DataFrame:
+    """What the platform keeps as its riskiest sellers leave one after another, by rank and then by seller id.
+
+    One row per seller: its place in that order and the orders, revenue, profit, mean margin and late rate of the sellers that remain once it has left. These are
+    running sums from the end of the order, over range buckets.
+    """
+    sums = {"orders": F.count(F.lit(1)), "revenue": F.sum(F.coalesce("revenue", F.lit(0))), "profit": F.sum(F.coalesce("profit", F.lit(0))),
+            "cm": F.coalesce(F.sum("contribution_margin_pct"), F.lit(0.0)), "rated": F.count("contribution_margin_pct"), "late": F.sum("is_delayed")}
+    own = fm.groupBy("seller_id").agg(*(value.alias(name) for name, value in sums.items()))
+    sellers = materialize(scores.select("seller_id", "risk_rank", "risk_category", (-F.col("seller_id")).alias("_last_first")).join(own, "seller_id"))
+    ordered = global_order(sellers, "risk_rank", "_last_first", running=list(sums), position_col="_from_end", buckets=config.order_buckets, checkpoint=False)
+    left = {name: F.col(f"{name}_running") - F.col(name) for name in sums}
+    return ordered.select(
+        (sellers.agg(F.count(F.lit(1))).scalar() + 1 - F.col("_from_end")).alias("exits"), "seller_id", "risk_category",
+        left["orders"].alias("remaining_orders"), left["revenue"].cast("decimal(38,2)").alias("remaining_revenue"),
+        left["profit"].cast("decimal(38,4)").alias("remaining_profit"), ratio(left["cm"], left["rated"]).alias("remaining_cm_pct"),
+        (ratio(left["late"], left["orders"]) * 100.0).alias("remaining_delay_rate_pct"))

@@ -4,15 +4,15 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.config import DEFAULT, EXIT, GROWTH, RISK, SEGMENT_ACTIONS, STAR, ModelConfig
 from marketlens.functions import ratio
 from marketlens.operators.analytic import mean_of, median_split, quadrant, share_of_total
 from marketlens.operators.lineage import materialize
-from marketlens.operators.ordering import global_order, percentile_at
-from marketlens.plans.master import master_orders
+from marketlens.operators.ordering import global_order, join_small, percentile_at
+from marketlens.plans.master import margin_pct, master_orders, order_profit
 from marketlens.sources.tables import MarketTables
 
 SEGMENTS = (STAR, RISK, GROWTH, EXIT)
@@ -194,17 +194,22 @@ def seller_cohort_retention(fm: DataFrame) -> DataFrame:
                         "sellers", "active_sellers", (F.col("active_sellers") / F.col("sellers")).alias("retention_rate"))
 
 
-def seller_state_margin_mix(fm: DataFrame, items: DataFrame, products: DataFrame, config: ModelConfig = DEFAULT) -> DataFrame:
-    """Margin and freight share per seller state and product line, to see where freight is worth renegotiating.
+def _earned(profit: str = "profit", revenue: str = "revenue") -> Column:
+    """Profit in percent of revenue; 0 where nothing was earned, null without lines."""
+    return F.when(F.col(revenue) > 0, F.col(profit) / F.col(revenue) * 100).when(F.col(revenue).isNotNull(), 0.0)
+
+
+def product_line_profits(fm: DataFrame, items: DataFrame, products: DataFrame, config: ModelConfig = DEFAULT) -> DataFrame:
+    """Each item line (order_id, seller_id, seller_state, product_line, price, freight, revenue, profit) of the orders with a known profit.
 
     Each order's revenue is split over its lines by price plus freight, or evenly where these are 0, so that profits add up to the
-    model's. ``items`` and ``products`` hold each line and product once. States and product lines are trimmed and folded to one case;
-    unknown ones are a group of their own.
+    model's. ``seller_id`` is the seller credited with the order. ``items`` and ``products`` hold each line and product once. States and product lines
+    are trimmed and folded to one case; unknown ones are null.
     """
-    def folded(name: str, fold) -> F.Column:
+    def folded(name: str, fold) -> Column:
         return F.nullif(fold(F.trim(name)), F.lit(""))
 
-    orders = fm.where("profit is not null").select("order_id", folded("seller_state", F.upper).alias("seller_state"),
+    orders = fm.where("profit is not null").select("order_id", "seller_id", folded("seller_state", F.upper).alias("seller_state"),
                                                    F.col("revenue").cast("double").alias("order_revenue"))
     nothing = F.lit(0).cast("decimal(18,2)")
     lines = items.select("order_id", "product_id", F.coalesce("price", nothing).alias("price"), F.coalesce("freight_value", nothing).alias("freight"))
@@ -214,13 +219,68 @@ def seller_state_margin_mix(fm: DataFrame, items: DataFrame, products: DataFrame
     # Written first, so that the join can be split where a product sells very often.
     known = materialize(products.select("product_id", folded("product_category", F.lower).alias("product_line")))
     lines = lines.join(orders, "order_id").join(known, "product_id", "left").withColumn("revenue", F.col("order_revenue") * F.col("share"))
-    profit = F.col("revenue") - float(config.cogs_rate) * F.col("price").cast("double") - F.col("freight").cast("double")
+    return lines.withColumn("profit", F.col("revenue") - float(config.cogs_rate) * F.col("price").cast("double") - F.col("freight").cast("double"))
+
+
+def seller_state_margin_mix(fm: DataFrame, items: DataFrame, products: DataFrame, config: ModelConfig = DEFAULT) -> DataFrame:
+    """Margin and freight share per seller state and product line, to see where freight is worth renegotiating.
+
+    Lines, states and product lines are those of ``product_line_profits``; unknown states and lines are groups of their own.
+    """
+    lines = product_line_profits(fm, items, products, config)
     by_order = lines.groupBy("seller_state", "product_line", "order_id").agg(
-        F.count("*").alias("item_lines"), F.sum("revenue").alias("revenue"), F.sum("freight").alias("freight"), F.sum(profit).alias("profit"))
+        F.count("*").alias("item_lines"), F.sum("revenue").alias("revenue"), F.sum("freight").alias("freight"), F.sum("profit").alias("profit"))
     mix = by_order.groupBy("seller_state", "product_line").agg(
         F.count("*").alias("orders"), F.sum("item_lines").alias("item_lines"), F.sum("revenue").alias("revenue"),
         F.sum("freight").cast("decimal(28,2)").alias("freight"), F.sum("profit").alias("profit"))
     earned = F.col("revenue") > 0
     return mix.withColumns({
-        "contribution_margin_pct": F.when(earned, F.col("profit") / F.col("revenue") * 100).otherwise(0.0),
+        "contribution_margin_pct": _earned(),
         "freight_share_pct": F.when(earned, F.col("freight").cast("double") / F.col("revenue") * 100)})
+
+
+def renegotiation_packs(listed: DataFrame, profitability: DataFrame, lines: DataFrame) -> DataFrame:
+    """For each seller to renegotiate with, its margin in every product line against that of all Star sellers there.
+
+    ``listed`` names the sellers (a short list), ``lines`` are those of ``product_line_profits``. One row per seller and product line, the unknown line included;
+    uplift is what the seller would earn more at the Stars' margin.
+    """
+    groups = profitability.select("seller_id", (F.col("seller_segment") == STAR).alias("star")).join(
+        F.broadcast(listed.select("seller_id", F.lit(True).alias("listed"))), "seller_id", "left")
+    wanted = materialize(groups.where("star or listed"))
+    # All Star sellers are one group; the listed ones are groups of their own.
+    sums = materialize(lines.join(wanted, "seller_id").groupBy(F.when(F.col("listed"), F.col("seller_id")).alias("seller_id"), "product_line", "star").agg(
+        F.sum("revenue").alias("revenue"), F.sum("profit").alias("profit")))
+    stars = sums.where("star").groupBy("product_line").agg(F.sum("revenue").alias("revenue"), F.sum("profit").alias("profit")).select(
+        "product_line", _earned().alias("star_margin_pct"))
+    packs = join_small(sums.where("seller_id is not null").withColumn("contribution_margin_pct", _earned()), stars, ["product_line"])
+    packs = packs.withColumn("margin_gap_pct", F.col("star_margin_pct") - F.col("contribution_margin_pct"))
+    return packs.select("seller_id", "product_line", "revenue", "contribution_margin_pct", "star_margin_pct", "margin_gap_pct",
+                        (F.col("revenue") * F.col("margin_gap_pct") / 100).alias("uplift"))
+
+
+def cost_rate_sensitivity(fm: DataFrame, config: ModelConfig = DEFAULT, rates: tuple[Decimal, ...] = tuple(Decimal(n) / 100 for n in range(50, 95, 5))) -> DataFrame:
+    """Profit, loss-making orders, Risk sellers and their margin uplift if products cost another share of their price than assumed.
+
+    One row per rate. All rates come from one pass over the orders, which leaves a few sums for each seller; segments and uplift are then worked
+    out for each rate as in the model. risk_sellers_kept counts the Risk sellers that are so at the model's own rate too.
+    """
+    models = {f"r{k}": order_profit(rate) for k, rate in enumerate(rates)}
+    base = f"r{rates.index(config.cogs_rate)}"
+    orders = fm.select("seller_id", "revenue", *(F.struct(profit.alias("profit"), margin_pct(profit).alias("cm")).alias(name) for name, profit in models.items()))
+    sums = orders.groupBy("seller_id").agg(F.sum("revenue").cast("decimal(28,2)").alias("total_revenue"), *(F.struct(
+        F.sum(f"{name}.profit").alias("profit"), F.avg(f"{name}.cm").alias("avg_cm_pct"), F.sum(f"{name}.cm").alias("cm"), F.count(f"{name}.cm").alias("n"),
+        F.count(F.when(F.col(f"{name}.profit") < 0, 1)).alias("losses")).alias(name) for name in models))
+    each = sums.select("seller_id", "total_revenue", F.explode(F.array(*(F.struct(F.lit(name).alias("rate"), f"{name}.*") for name in models))).alias("at")).select(
+        "seller_id", "total_revenue", "at.*")
+    each = median_split(each, "total_revenue", "avg_cm_pct", "seller_id", SEGMENTS, "segment", partition_by=["rate"], buckets=config.order_buckets)
+    risk = F.col("segment") == RISK
+    at_base = F.max(F.when(F.col("rate") == base, risk)).over(Window.partitionBy("seller_id"))  # one row per rate
+    revenue = F.col("total_revenue").cast("double")
+    found = each.withColumn("kept", risk & at_base).groupBy("rate").agg(
+        F.sum("profit").cast("decimal(38,4)").alias("total_profit"), ratio(F.sum("cm"), F.sum("n")).alias("avg_cm_pct"), F.sum("losses").alias("loss_orders"),
+        F.count(F.when(risk, 1)).alias("risk_sellers"), F.count(F.when(F.col("kept"), 1)).alias("risk_sellers_kept"),
+        ((F.avg(F.when(F.col("segment") == STAR, F.col("avg_cm_pct"))) * F.sum(F.when(risk, revenue)) - F.sum(F.when(risk, revenue * F.col("avg_cm_pct")))) / 100).alias("total_uplift"))
+    names = fm.sparkSession.createDataFrame([(name, rate) for name, rate in zip(models, rates, strict=True)], "rate string, cogs_rate decimal(3,2)")
+    counts = [F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("loss_orders", "risk_sellers", "risk_sellers_kept")]
+    return names.join(found, "rate", "left").select("cogs_rate", "total_profit", "avg_cm_pct", *counts, "total_uplift")

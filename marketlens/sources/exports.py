@@ -28,3 +28,12 @@ def export_reports(reports: dict[str, DataFrame], target: str, formats: tuple[st
     for version, path in written:
         publish(spark, version, path)
     return spark.createDataFrame(counts, "report_name string, row_count bigint")
+
+
+def export_packs(df: DataFrame, target: str, key: str) -> str:
+    """Publish the rows of each value of ``key`` as a CSV report of their own, ``target/<key>=<value>``.
+
+    All packs are replaced at once, so those of values that ``df`` no longer has disappear.
+    """
+    version = write_table(df.repartition(key), target, "csv", partition_by=[key], options=CSV_OPTIONS)
+    return publish(df.sparkSession, version, target)

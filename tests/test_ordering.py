@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from marketlens.operators.ordering import exact_percentiles, global_order
+from marketlens.operators.ordering import exact_percentiles, global_order, percentile_at
 
 
 @pytest.fixture(scope="module")
@@ -77,3 +77,18 @@ def test_bucketed_percentiles_equal_numpy(frame, rows):
         values = np.array([float(x[2]) for x in rows if x[1] == r["g"] and x[2] is not None])
         for name, f in fractions.items():
             assert float(r[name]) == pytest.approx(np.percentile(values, f * 100), abs=1e-6)
+
+
+@pytest.mark.parametrize("descending", [True, False])
+@pytest.mark.parametrize("fraction", [0.0, 0.3, 0.5, 1.0])
+def test_percentiles_from_positions(frame, rows, descending, fraction):
+    ordered = global_order(frame, "v", "id", descending=descending, position_col="pos", buckets=8).cache()
+    got = ordered.limit(1).select(percentile_at(ordered, "v", "pos", fraction, descending=descending)).first()[0]
+    assert float(got) == pytest.approx(np.quantile([float(r[2]) for r in rows if r[2] is not None], fraction))
+
+
+def test_several_running_sums(frame):
+    total = Window.partitionBy(F.lit(0)).orderBy(F.col("v").desc_nulls_last(), "id").rowsBetween(Window.unboundedPreceding, 0)
+    want = frame.select("id", F.sum("amount").over(total).alias("amount_running"), F.sum("g").over(total).alias("g_running"))
+    cols = ["id", "amount_running", "g_running"]
+    assert _collect(global_order(frame, "v", "id", running=["amount", "g"], buckets=8), cols) == _collect(want, cols)
