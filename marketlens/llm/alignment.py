@@ -24,12 +24,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, IntegerType, LongType, StringType, StructField, StructType
 
-from marketlens.llm.shared import stored
+from marketlens.llm.shared import rows_per_batch, stored
 
 #: Bytes of text that are aligned at once; longer texts are cut.
-PART_BYTES = 1 << 20
+PART_BYTES = 1 << 19
 #: Distinct words whose ids a task keeps; beyond it the memory starts afresh.
 MEMORY_WORDS = 250_000
+#: Rows that a worker gets at once.
+BATCH_ROWS = 1000
 #: New words that are encoded in one call.
 CALL_WORDS = 2000
 #: A space after a visible ASCII character or a Latin, Greek or Cyrillic letter.
@@ -254,6 +256,7 @@ def _alignments(pair: TokenizerPair, batches: Iterator[pa.RecordBatch]) -> Itera
         if places:
             yield together(batch, places, texts)
     pair.forget()  # the worker lives on
+    pa.default_memory_pool().release_unused()
 
 
 def _numbered(docs: DataFrame, key: str, text: str) -> DataFrame:
@@ -265,7 +268,7 @@ def align_tokens(docs: DataFrame, byte_level: str, pieces: str, *, key: str = "d
 
     ``byte_level`` is a file of the tokenizers library, ``pieces`` one of sentencepiece. Each text is encoded with one space before it,
     and strings of special tokens inside it are plain text. One row per part of a text: key, row (a number for each row of ``docs``),
-    part and parts (texts of over 1 MB have several), a_ids and b_ids, and for each group its number of tokens,
+    part and parts (texts of over 512 KB have several), a_ids and b_ids, and for each group its number of tokens,
     a_sizes and b_sizes. Null and empty texts, and texts whose bytes either tokenizer doesn't give back, have one part
     without tokens. Rows with equal or null keys each count; other columns are ignored.
     """
@@ -354,8 +357,9 @@ def link_tokens(docs: DataFrame, byte_level: str, pieces: str, *, key: str = "do
         pair = _pair(byte_level, pieces)
         return _digests(pair, _alignments(pair, batches))
 
-    linked = stored(docs.mapInArrow(link, _schema(kind, totals, ("a", "b")).add(digest)), "links")
-    known = count_links(linked).toArrow().sort_by("link")
+    with rows_per_batch(docs.sparkSession, BATCH_ROWS):
+        linked = stored(docs.mapInArrow(link, _schema(kind, totals, ("a", "b")).add(digest)), "links")
+        known = count_links(linked).toArrow().sort_by("link")
     links, n = (known.column(c).to_numpy() for c in ("link", "n"))
     second = links & 0xFFFFFFFF
     most = np.zeros(int(second.max(initial=0)) + 1, np.int64)
@@ -372,7 +376,8 @@ def link_tokens(docs: DataFrame, byte_level: str, pieces: str, *, key: str = "do
             yield pa.RecordBatch.from_arrays([*batch.columns[:7], *map(pa.array, found), batch.column("groups_sha256")],
                                              names=[*batch.schema.names[:7], *sums, digest.name])
 
-    rated = linked.mapInArrow(rate, _schema(kind, totals + sums, ()).add(digest))
+    with rows_per_batch(docs.sparkSession, BATCH_ROWS):
+        rated = stored(linked.mapInArrow(rate, _schema(kind, totals + sums, ()).add(digest)), "rated")
     long = rated.where("parts > 1").groupBy("row").agg(F.first("key").alias("key"), *(F.sum(c).alias(c) for c in totals + sums), F.max(digest.name).alias(digest.name))
     return rated.where("parts = 1").unionByName(long, allowMissingColumns=True).select(
         "key", *totals, F.col("n_groups").alias("n_links"), *sums, digest.name)
