@@ -19,6 +19,7 @@ from marketlens.plans import (
     learning,
     master,
     payments,
+    reach,
     revenue,
     reviews,
     risk,
@@ -26,7 +27,7 @@ from marketlens.plans import (
 )
 from marketlens.plans.model import MaterializedModel, RevenueModel, refresh
 from marketlens.session import location_key, work_dir
-from marketlens.sources import quality, tables as sources
+from marketlens.sources import buckets, quality, tables as sources
 from marketlens.sources.exports import export_packs, export_reports
 from marketlens.sources.outputs import write_table
 from marketlens.sources.views import register_views
@@ -93,6 +94,16 @@ def master_orders(spark: SparkSession, location: str) -> DataFrame:
     return _written_model(spark, location).master_orders
 
 
+def bucketed_master_orders(spark: SparkSession, location: str) -> DataFrame:
+    """Store the extracts for joins by order, and build the master table from what is stored.
+
+    Later runs can start from ``buckets.read_stored`` and then move no order, item, payment or review between machines.
+    """
+    size = buckets.buckets_for(spark, [f"{location.rstrip('/')}/{name}.parquet" for name in buckets.ORDER_TABLES])
+    stored = buckets.store_tables(sources.load_tables(spark, location), output_dir(spark, location, "stored"), size)
+    return master.master_orders(stored)
+
+
 def master_validation(spark: SparkSession, location: str) -> DataFrame:
     return master.master_validation(_model(spark, location).master_orders)
 
@@ -362,6 +373,13 @@ def approx_buyers_by_month(spark: SparkSession, location: str) -> DataFrame:
     return approx.approx_buyers_by_month(sources.load_tables(spark, location))
 
 
+def reach_by_month_range(spark: SparkSession, location: str) -> DataFrame:
+    """Write one summary per month, and answer every range of months from the summaries."""
+    model = _model(spark, location)
+    summaries = write_table(reach.monthly_reach(model.financial_metrics, model.tables), output_dir(spark, location, "model", "tables", "monthly_reach"))
+    return reach.reach_by_month_range(spark.read.parquet(summaries))
+
+
 def approx_delivery_percentiles(spark: SparkSession, location: str) -> DataFrame:
     return delivery.approx_delivery_percentiles(_fm(spark, location))
 

@@ -32,13 +32,10 @@ FM_COLUMNS = MASTER_COLUMNS + [
 
 def delivered_orders(tables: MarketTables) -> DataFrame:
     """Orders with status exactly ``delivered`` and both delivery dates, counted once."""
-    o = tables.market_orders.where(
-        (F.col("order_status") == "delivered")
-        & F.col("order_delivered_customer_date").isNotNull()
+    delivered = (F.col("order_status") == "delivered") & F.col("order_delivered_customer_date").isNotNull() \
         & F.col("order_estimated_delivery_date").isNotNull()
-    ).select("order_id", "customer_id", "order_purchase_timestamp", "order_delivered_customer_date",
-             "order_estimated_delivery_date")
-    return o.repartition("order_id").dropDuplicates(["order_id"])
+    columns = ["order_id", "customer_id", "order_purchase_timestamp", "order_delivered_customer_date", "order_estimated_delivery_date"]
+    return tables.once("market_orders", columns, by=["order_id"], where=delivered)
 
 
 def item_rollup(tables: MarketTables) -> DataFrame:

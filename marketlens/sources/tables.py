@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -33,8 +33,8 @@ class MarketTables:
     def table(self, name: str) -> DataFrame:
         return getattr(self, name)
 
-    def once(self, name: str, columns=None, by=None) -> DataFrame:
-        """Rows of ``name`` counted once, optionally projected to ``columns``.
+    def once(self, name: str, columns=None, by=None, where: Column | None = None) -> DataFrame:
+        """Rows of ``name`` that meet ``where``, counted once and optionally projected to ``columns``.
 
         Rows with equal row identity are identical copies, so de-duplicating on the
         identity after projecting (the identity is always kept) equals a full-row
@@ -44,6 +44,8 @@ class MarketTables:
         """
         keys = list(schemas.IDENTITY[name])
         df = self.table(name)
+        if where is not None:
+            df = df.where(where)
         if columns is not None:
             cols = keys + [c for c in columns if c not in keys]
             df = df.select(*cols)
