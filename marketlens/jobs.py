@@ -41,6 +41,10 @@ def _fm(spark: SparkSession, location: str) -> DataFrame:
     return _model(spark, location).financial_metrics
 
 
+def _products(spark: SparkSession, location: str) -> DataFrame:
+    return spark.read.parquet(f"{location.rstrip('/')}/products.parquet").dropDuplicates(["product_id"])
+
+
 def output_dir(spark: SparkSession, location: str, *parts: str) -> str:
     """Where jobs over ``location`` write: ``<shared folder>/marketlens/<location key>/...``."""
     return work_dir(spark, location_key(location), *parts)
@@ -121,6 +125,10 @@ def quarterly_financial_summary(spark: SparkSession, location: str) -> DataFrame
     return finance.quarterly_financial_summary(_fm(spark, location))
 
 
+def month_completeness(spark: SparkSession, location: str) -> DataFrame:
+    return finance.month_completeness(_fm(spark, location))
+
+
 def headline_kpis(spark: SparkSession, location: str) -> DataFrame:
     return finance.headline_kpis(_fm(spark, location))
 
@@ -145,6 +153,10 @@ def priority_renegotiation_list(spark: SparkSession, location: str) -> DataFrame
     return _priority_list(_model(spark, location))
 
 
+def profit_growth_bridge(spark: SparkSession, location: str) -> DataFrame:
+    return sellers.profit_growth_bridge(_fm(spark, location))
+
+
 def seller_cohort_retention(spark: SparkSession, location: str) -> DataFrame:
     return sellers.seller_cohort_retention(_fm(spark, location))
 
@@ -160,7 +172,7 @@ def renegotiation_packs(spark: SparkSession, location: str) -> DataFrame:
     """
     model = _written_model(spark, location)
     items = model.tables.once("order_items", ["product_id", "price", "freight_value"], by=["order_id"])
-    products = spark.read.parquet(f"{location.rstrip('/')}/products.parquet").dropDuplicates(["product_id"])
+    products = _products(spark, location)
     lines = sellers.product_line_profits(model.financial_metrics, items, products)
     packs = materialize(sellers.renegotiation_packs(_priority_list(model), model.seller_profitability, lines))
     export_packs(packs, output_dir(spark, location, "exports", "renegotiation_packs"), "seller_id")
@@ -184,7 +196,7 @@ def late_delivery_churn(spark: SparkSession, location: str) -> DataFrame:
 def seller_state_margin_mix(spark: SparkSession, location: str) -> DataFrame:
     """Also reads the products table of ``location``."""
     tables = sources.load_tables(spark, location)
-    products = spark.read.parquet(f"{location.rstrip('/')}/products.parquet").dropDuplicates(["product_id"])
+    products = _products(spark, location)
     return sellers.seller_state_margin_mix(RevenueModel(tables, DEFAULT).financial_metrics,
                                            tables.once("order_items", ["product_id", "price", "freight_value"], by=["order_id"]), products)
 
@@ -223,6 +235,15 @@ def overdue_open_orders(spark: SparkSession, location: str) -> DataFrame:
     return delivery.overdue_open_orders(sources.load_tables(spark, location))
 
 
+def seller_deadline_compliance(spark: SparkSession, location: str) -> DataFrame:
+    return delivery.seller_deadline_compliance(sources.load_tables(spark, location))
+
+
+def seller_freight_benchmark(spark: SparkSession, location: str) -> DataFrame:
+    """Also reads the products table of ``location``."""
+    return delivery.seller_freight_benchmark(sources.load_tables(spark, location), _products(spark, location))
+
+
 def above_average_delay_regions(spark: SparkSession, location: str) -> DataFrame:
     return delivery.above_average_delay_regions(_model(spark, location).regional_delay, DEFAULT.min_orders)
 

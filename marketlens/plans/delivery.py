@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.config import DEFAULT, ModelConfig
@@ -12,6 +12,7 @@ from marketlens.functions import bands, clean_code, days_between, ratio
 from marketlens.operators.analytic import mean_of
 from marketlens.operators.lineage import materialize
 from marketlens.operators.ordering import join_small, exact_percentiles
+from marketlens.plans.master import delivered_orders
 from marketlens.sources.tables import MarketTables
 
 REGIONAL_COLUMNS = [
@@ -267,3 +268,47 @@ def overdue_open_orders(tables: MarketTables) -> DataFrame:
         F.when(F.col("order_delivered_carrier_date").isNotNull(), "carrier").otherwise("seller").alias("held_by"),
         days_between(F.col("order_estimated_delivery_date"), now).alias("days_overdue"),
         F.coalesce("paid", "goods").cast("decimal(28,2)").alias("order_value"))
+
+
+def seller_deadline_compliance(tables: MarketTables) -> DataFrame:
+    """How often each seller hands its parcels over after its own deadline, and how many of its late deliveries happened although it didn't.
+
+    Delivered orders count, once for each of their sellers. A seller misses its deadline if the carrier gets the order after the shipping limit of at least one
+    of the seller's lines in it. Lines without a limit and orders without a date of hand-over are left out.
+    """
+    orders = delivered_orders(tables, "order_delivered_carrier_date").where("order_delivered_carrier_date is not null")
+    lines = tables.once("order_items", ["seller_id", "shipping_limit_date"], by=["order_id"], where=F.col("shipping_limit_date").isNotNull())
+    due = lines.groupBy("order_id", "seller_id").agg(F.min("shipping_limit_date").alias("due"))
+    missed = F.col("order_delivered_carrier_date") > F.col("due")
+    late = F.col("order_delivered_customer_date") > F.col("order_estimated_delivery_date")
+    return due.join(orders, "order_id").groupBy("seller_id").agg(
+        F.count(F.lit(1)).alias("orders"), F.count_if(missed).alias("missed_orders"), (F.count_if(missed) / F.count(F.lit(1))).alias("missed_rate"),
+        F.count_if(late).alias("late_orders"), F.count_if(late & ~missed).alias("late_without_fault"))
+
+
+def seller_freight_benchmark(tables: MarketTables, products: DataFrame) -> DataFrame:
+    """What each seller's freight costs against the mean freight of other sellers for the same product line on the same route.
+
+    A route leads from the seller's state to the buyer's. Blanks around states and product lines and their case don't matter, and all that are
+    missing count as one. Item lines of delivered orders are compared; those without freight, or that no other seller has any like of, are left out.
+
+    Sums are enough for a mean without the seller's own lines, so no line meets another: lines shrink to one row per seller, product and buyer's
+    state before sellers and products are looked up.
+    """
+    def code(name: str) -> Column:
+        return F.coalesce(clean_code(name), F.lit("")).alias(name)
+
+    items = tables.once("order_items", ["seller_id", "product_id", "freight_value"], by=["order_id"], where=F.col("freight_value").isNotNull())
+    buyers = tables.once("customers", ["customer_state"]).hint("rebalance")
+    shipped = items.join(delivered_orders(tables).select("order_id", "customer_id"), "order_id").join(buyers, "customer_id", "left")
+    sums = [F.sum("lines").alias("lines"), F.sum("freight").alias("freight")]
+    shipped = shipped.groupBy("seller_id", "product_id", code("customer_state")).agg(F.count(F.lit(1)).alias("lines"), F.sum("freight_value").alias("freight"))
+    shipped = shipped.join(tables.once("sellers", ["seller_state"]).hint("rebalance"), "seller_id", "left").join(
+        products.select("product_id", "product_category").hint("rebalance"), "product_id", "left")
+    route = ["seller_state", "customer_state", "product_category"]
+    own = materialize(shipped.groupBy("seller_id", *map(code, route)).agg(*sums))
+    everyone = own.groupBy(*route).agg(F.sum("lines").alias("all_lines"), F.sum("freight").alias("all_freight"))
+    usual = F.col("lines") * (F.col("all_freight") - F.col("freight")).cast("double") / (F.col("all_lines") - F.col("lines"))
+    return own.join(everyone, route).where("all_lines > lines").groupBy("seller_id").agg(
+        F.sum("lines").alias("compared_lines"), F.sum("freight").cast("decimal(28,2)").alias("freight"), F.sum(usual).alias("usual_freight"),
+    ).withColumn("excess_freight", F.col("freight").cast("double") - F.col("usual_freight"))

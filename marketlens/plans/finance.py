@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions import month_start, ratio
@@ -64,3 +64,23 @@ def order_status_by_month(tables) -> DataFrame:
         F.count(F.lit(1)).alias("orders"),
         F.count("order_delivered_customer_date").alias("with_delivery_date"),
     ).orderBy("purchase_month", "order_status")
+
+
+def month_completeness(fm: DataFrame) -> DataFrame:
+    """How many orders of each purchase month, and what revenue and late rate, were known at the end of each later month.
+
+    The model sees an order once it is delivered, and slow deliveries come last: a recent month has too little revenue and too few late
+    orders. Completed months tell how much is usually missing. An order is known from the month of its delivery on, or from its own month if
+    its delivery is dated before that. Months in which no further order became known have no row.
+    """
+    known = F.greatest(month_start("order_delivered_customer_date"), F.col("order_month"))
+    added = fm.groupBy("order_month", known.alias("as_of_month")).agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("revenue").alias("revenue"), F.sum("is_delayed").alias("late"))
+    # One row for each pair of months is left to the windows.
+    month = Window.partitionBy("order_month")
+    so_far = month.orderBy("as_of_month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    orders = F.sum("orders").over(so_far)
+    return added.select(
+        "order_month", "as_of_month", orders.alias("known_orders"),
+        F.coalesce(F.sum("revenue").over(so_far), F.lit(0)).cast("decimal(28,2)").alias("known_revenue"),
+        (F.sum("late").over(so_far) / orders).alias("known_delay_rate"), (orders / F.sum("orders").over(month)).alias("completeness"))

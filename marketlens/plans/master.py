@@ -30,11 +30,11 @@ FM_COLUMNS = MASTER_COLUMNS + [
 ]
 
 
-def delivered_orders(tables: MarketTables) -> DataFrame:
-    """Orders with status exactly ``delivered`` and both delivery dates, counted once."""
+def delivered_orders(tables: MarketTables, *more: str) -> DataFrame:
+    """Orders with status exactly ``delivered`` and both delivery dates, counted once; ``more`` names further columns to keep."""
     delivered = (F.col("order_status") == "delivered") & F.col("order_delivered_customer_date").isNotNull() \
         & F.col("order_estimated_delivery_date").isNotNull()
-    columns = ["order_id", "customer_id", "order_purchase_timestamp", "order_delivered_customer_date", "order_estimated_delivery_date"]
+    columns = ["order_id", "customer_id", "order_purchase_timestamp", "order_delivered_customer_date", "order_estimated_delivery_date", *more]
     return tables.once("market_orders", columns, by=["order_id"], where=delivered)
 
 

@@ -194,6 +194,32 @@ def seller_cohort_retention(fm: DataFrame) -> DataFrame:
                         "sellers", "active_sellers", (F.col("active_sellers") / F.col("sellers")).alias("retention_rate"))
 
 
+def profit_growth_bridge(fm: DataFrame, first_year: int = 2019, second_year: int = 2020) -> DataFrame:
+    """Each seller's change of profit from one year to the next, split into what more orders, larger orders and a better margin did.
+
+    ``volume_effect`` is the profit of the added orders if each earned as much as before, ``order_value_effect`` that of the change in revenue per
+    order at the old margin, and ``margin_effect`` the rest. They add up to the change. Sellers with orders in one of the years only are ``new``
+    or ``lost`` and have no effects. Orders without a known profit don't count.
+    """
+    years = fm.where(F.col("order_year").isin(first_year, second_year) & F.col("profit").isNotNull())
+
+    def of(year: int, column: str) -> Column:
+        return F.coalesce(F.sum(F.when(F.col("order_year") == year, F.col(column))), F.lit(0))
+
+    found = years.groupBy("seller_id").agg(*(
+        column.alias(f"{name}{k}") for k, year in enumerate((first_year, second_year))
+        for name, column in (("n", F.count_if(F.col("order_year") == year)), ("r", of(year, "revenue").cast("double")), ("p", of(year, "profit").cast("decimal(38,4)")))))
+    n0, n1, r0, r1 = (F.col(c) for c in ("n0", "n1", "r0", "r1"))
+    before, change = F.col("p0").cast("double"), (F.col("p1") - F.col("p0")).cast("decimal(38,4)")
+    kept = (n0 > 0) & (n1 > 0)
+    found = found.select(
+        "seller_id", F.when(n0 == 0, "new").when(n1 == 0, "lost").otherwise("kept").alias("status"),
+        F.col("p0").alias("profit_before"), F.col("p1").alias("profit_after"), change.alias("profit_change"),
+        F.when(kept, (n1 - n0) * before / n0).alias("volume_effect"),
+        F.when(kept & (r0 == 0), 0.0).when(kept, (r1 - r0 * n1 / n0) * before / r0).alias("order_value_effect"))
+    return found.withColumn("margin_effect", F.col("profit_change").cast("double") - F.col("volume_effect") - F.col("order_value_effect"))
+
+
 def _earned(profit: str = "profit", revenue: str = "revenue") -> Column:
     """Profit in percent of revenue; 0 where nothing was earned, null without lines."""
     return F.when(F.col(revenue) > 0, F.col(profit) / F.col(revenue) * 100).when(F.col(revenue).isNotNull(), 0.0)

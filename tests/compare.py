@@ -8,11 +8,11 @@ from decimal import Decimal
 
 import duckdb
 
-TABLE_NAMES = ["market_orders", "order_items", "order_payments", "order_reviews", "customers", "sellers"]
+TABLE_NAMES = ["market_orders", "order_items", "order_payments", "order_reviews", "customers", "sellers", "products"]
 
 
 def duckdb_over(location: str) -> duckdb.DuckDBPyConnection:
-    """A DuckDB connection with each raw extract under ``location`` registered as a view."""
+    """A DuckDB connection with each extract under ``location`` registered as a view."""
     con = duckdb.connect()
     for name in TABLE_NAMES:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{location}/{name}.parquet')")
