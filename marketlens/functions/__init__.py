@@ -8,7 +8,7 @@ from marketlens.functions.columns import (
     month_start,
     ratio,
     round_half_away,
-    to_double,
+    strip_blanks,
 )
 
 __all__ = [
@@ -19,5 +19,5 @@ __all__ = [
     "month_start",
     "ratio",
     "round_half_away",
-    "to_double",
+    "strip_blanks",
 ]

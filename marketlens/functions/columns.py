@@ -29,10 +29,6 @@ def month_start(ts: Column | str) -> Column:
     return F.trunc(F.to_date(ts), "month")
 
 
-def to_double(c: Column | str) -> Column:
-    return (F.col(c) if isinstance(c, str) else c).cast("double")
-
-
 def ratio(num: Column, den: Column) -> Column:
     """``num / den`` as DOUBLE; NULL when ``den`` is 0 or either side is NULL."""
     n, d = num.cast("double"), den.cast("double")
@@ -65,13 +61,14 @@ def round_half_away(c: Column, digits: int) -> Column:
 _BLANK = r"[\s\p{Z}]"
 
 
-def _strip_blanks(c: Column) -> Column:
+def strip_blanks(c: Column) -> Column:
+    """Text without white space of any kind at its ends."""
     return F.regexp_replace(c, rf"^{_BLANK}+|{_BLANK}+$", "")
 
 
 def clean_code(c: Column | str) -> Column:
     """Trim surrounding blanks and upper-case a short code; empty text becomes NULL."""
-    s = F.upper(_strip_blanks(F.col(c) if isinstance(c, str) else c))
+    s = F.upper(strip_blanks(F.col(c) if isinstance(c, str) else c))
     return F.when(F.length(s) > 0, s)
 
 
@@ -104,7 +101,7 @@ def fold_text(c: Column | str) -> Column:
     """
     col = F.col(c) if isinstance(c, str) else c
     src, dst = _accent_map()
-    s = _strip_blanks(col)
+    s = strip_blanks(col)
     s = F.regexp_replace(s, rf"{_BLANK}+", " ")
     s = F.lower(s)
     s = F.translate(s, src, dst)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.config import DEFAULT, ModelConfig
-from marketlens.functions import bands, clean_code, days_between, ratio
+from marketlens.functions import bands, clean_code, days_between, ratio, strip_blanks
 from marketlens.operators.analytic import mean_of
 from marketlens.operators.lineage import materialize
 from marketlens.operators.ordering import join_small, exact_percentiles
@@ -40,7 +40,7 @@ OPERATIONS_COLUMNS = ["seller_id", "seller_state", "avg_delay_days", "delay_freq
 
 
 def operations_from_stats(stats: DataFrame, config: ModelConfig = DEFAULT) -> DataFrame:
-    """``seller_operations`` from the one-pass seller statistics (see ``sellers.seller_stats``)."""
+    """Per (seller, state): delay statistics and revenue at risk from late orders, from ``sellers.seller_stats``."""
     return stats.select(
         "seller_id", "seller_state", "avg_delay_days",
         ratio(F.col("delayed_orders"), F.col("order_count")).alias("delay_frequency"),
@@ -52,26 +52,6 @@ def operations_from_stats(stats: DataFrame, config: ModelConfig = DEFAULT) -> Da
     )
 
 
-def seller_operations(fm: DataFrame, config: ModelConfig = DEFAULT) -> DataFrame:
-    """Per (seller, state): delay statistics and revenue at risk from late orders."""
-    out = fm.groupBy("seller_id", "seller_state").agg(
-        F.avg("delivery_delay_days").alias("avg_delay_days"),
-        F.count(F.lit(1)).alias("total_orders"),
-        _late_count().alias("delayed_orders"),
-        mean_of("revenue").alias("avg_revenue"),
-        F.sum("revenue").cast("decimal(28,2)").alias("total_revenue"),
-        F.sum(F.when(F.col("is_delayed") == 1, F.col("revenue")).otherwise(F.lit(Decimal("0.00"))))
-        .alias("_late_revenue"),
-    )
-    out = out.withColumns({
-        "delay_frequency": ratio(F.col("delayed_orders"), F.col("total_orders")),
-        "estimated_revenue_at_risk": (F.coalesce("_late_revenue", F.lit(Decimal("0.00")))
-                                      * F.lit(Decimal(config.churn_factor))).cast("decimal(38,4)"),
-    })
-    return out.select("seller_id", "seller_state", "avg_delay_days", "delay_frequency", "total_orders",
-                      "delayed_orders", "avg_revenue", "total_revenue", "estimated_revenue_at_risk")
-
-
 def _regional(fm: DataFrame, state: F.Column, config: ModelConfig) -> DataFrame:
     out = fm.groupBy(state.alias("seller_state")).agg(
         F.avg("delivery_delay_days").alias("avg_delay_days"),
@@ -121,6 +101,7 @@ def delay_review_impact(fm: DataFrame) -> DataFrame:
 
 def above_average_delay_regions(regional: DataFrame, min_orders: int = 1) -> DataFrame:
     """States whose late rate exceeds the order-weighted platform rate (taken over all states)."""
+    regional = materialize(regional)  # one row a state, read twice
     platform = regional.agg(ratio(F.sum("delayed_orders"), F.sum("total_orders"))).scalar()
     out = regional.withColumn("platform_delay_rate", platform)
     return out.where((F.col("total_orders") >= min_orders) & (F.col("delay_rate") > F.col("platform_delay_rate")))
@@ -259,7 +240,7 @@ def overdue_open_orders(tables: MarketTables) -> DataFrame:
     now = tables.market_orders.agg(F.max("order_purchase_timestamp")).scalar()
     overdue = orders.where(
         F.col("order_delivered_customer_date").isNull() & (F.col("order_estimated_delivery_date") < now)
-        & ~F.lower(F.trim("order_status")).isin("delivered", "canceled", "unavailable"))
+        & ~F.lower(strip_blanks(F.col("order_status"))).isin("delivered", "canceled", "unavailable"))
     lines = tables.once("order_items", ["seller_id", "price", "freight_value"]).groupBy("order_id").agg(
         F.min("seller_id").alias("seller_id"), (F.sum("price") + F.sum("freight_value")).alias("goods"))
     paid = tables.once("order_payments", ["payment_value"]).groupBy("order_id").agg(F.sum("payment_value").alias("paid"))

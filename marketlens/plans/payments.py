@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions import ratio
+from marketlens.operators.lineage import materialize
 from marketlens.sources.tables import MarketTables
 
 
@@ -23,6 +24,7 @@ def payment_mix(tables: MarketTables, master: DataFrame) -> DataFrame:
         F.sum("payment_value").cast("decimal(28,2)").alias("total_value"),
         F.avg("payment_installments").alias("avg_installments"),
     )
+    out = materialize(out)  # one row a type, read twice
     total = out.agg(F.sum("total_value")).scalar()
     return out.withColumn("value_share_pct", ratio(F.col("total_value"), total) * 100.0).orderBy("payment_type")
 

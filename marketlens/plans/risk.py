@@ -134,14 +134,14 @@ def risk_score_history(fm: DataFrame, config: ModelConfig = DEFAULT) -> DataFram
     (snapshot, seller) - the output size. Shares, min-max scaling, medians and ranks are
     then computed per snapshot month.
     """
-    per = fm.groupBy("seller_id", "order_month").agg(
+    per = materialize(fm.groupBy("seller_id", "order_month").agg(
         F.sum("revenue").alias("_rev"),
         F.sum("contribution_margin_pct").alias("_cm_sum"),
         F.count("contribution_margin_pct").alias("_cm_n"),
         F.count(F.lit(1)).alias("_orders"),
         F.count(F.when(F.col("is_delayed") == 1, F.lit(1))).alias("_late"),
-    )
-    bounds = fm.agg(F.min("order_month").alias("_first"), F.max("order_month").alias("_last"))
+    ))
+    bounds = per.agg(F.min("order_month").alias("_first"), F.max("order_month").alias("_last"))
     months = bounds.select(F.explode(F.sequence("_first", "_last", F.expr("INTERVAL 1 MONTH"))).alias("as_of_month"))
     w = Window.partitionBy("seller_id").orderBy("order_month")
     run = Window.partitionBy("seller_id").orderBy("order_month").rowsBetween(Window.unboundedPreceding, 0)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.config import DEFAULT, EXIT, GROWTH, RISK, SEGMENT_ACTIONS, STAR, ModelConfig
-from marketlens.functions import ratio
+from marketlens.functions import ratio, strip_blanks
 from marketlens.operators.analytic import mean_of, median_split, quadrant, share_of_total
 from marketlens.operators.lineage import materialize
 from marketlens.operators.ordering import global_order, join_small, percentile_at
@@ -55,13 +55,8 @@ def seller_totals(fm: DataFrame) -> DataFrame:
     return seller_stats(fm).select(*TOTALS_COLUMNS)
 
 
-def seller_profitability(fm: DataFrame, config: ModelConfig = DEFAULT) -> DataFrame:
-    """Seller totals with revenue share, revenue and margin ranks and the median-split segment."""
-    return profitability_from_stats(seller_stats(fm), config)
-
-
 def profitability_from_stats(stats: DataFrame, config: ModelConfig = DEFAULT) -> DataFrame:
-    """``seller_profitability`` from ``seller_stats``.
+    """Seller totals with revenue share, revenue and margin ranks and the median-split segment, from ``seller_stats``.
 
     Shares, ranks and medians describe all sellers. The sellers are ordered once by revenue and once by
     margin; both ranks and both medians come from these two orders.
@@ -233,7 +228,7 @@ def product_line_profits(fm: DataFrame, items: DataFrame, products: DataFrame, c
     are trimmed and folded to one case; unknown ones are null.
     """
     def folded(name: str, fold) -> Column:
-        return F.nullif(fold(F.trim(name)), F.lit(""))
+        return F.nullif(fold(strip_blanks(F.col(name))), F.lit(""))
 
     orders = fm.where("profit is not null").select("order_id", "seller_id", folded("seller_state", F.upper).alias("seller_state"),
                                                    F.col("revenue").cast("double").alias("order_revenue"))

@@ -8,7 +8,7 @@ import pytest
 
 from compare import diff, duckdb_over
 from marketlens import jobs, schemas
-from marketlens.plans import customers, reference_sql, risk, sellers
+from marketlens.plans import customers, finance, reference_sql, risk, sellers
 from marketlens.sources.exports import export_packs
 from marketlens.sources.tables import from_frames
 
@@ -126,3 +126,23 @@ def test_returns_after_deliveries(spark):
                                "order_id long, customer_id long, order_purchase_timestamp timestamp_ntz, order_delivered_customer_date timestamp_ntz, is_delayed int")
     # Order 7 comes exactly 180 days after the delivery of order 6; order 2 was delivered too late to count.
     assert tuple(customers.late_delivery_churn(fm, from_frames(frames)).first()) == (2, 2, 0.5, 0.5, 0.0)
+
+
+def test_profit_change_by_cause(spark):
+    orders = [(1, 2019, 100, 10), (1, 2019, 100, 30), (1, 2020, 150, 30), (1, 2020, 150, 30), (1, 2020, 150, 30), (1, 2021, 999, 999), (2, 2019, 50, -5),
+              (3, 2020, 70, 7), (4, 2019, 0, -2), (4, 2020, 10, 1), (4, 2020, 10, None)]
+    fm = spark.createDataFrame(orders, "seller_id long, order_year int, revenue int, profit int").selectExpr(
+        "seller_id", "order_year", "cast(revenue as decimal(28,2)) revenue", "cast(profit as decimal(38,4)) profit")
+    got = {r.seller_id: tuple(r)[1:] for r in sellers.profit_growth_bridge(fm).collect()}
+    # Seller 1: one order more at 20 each, then 150 more revenue at 20%, then 450 at no better margin.
+    assert got == {1: ("kept", 40, 90, 50, 20.0, pytest.approx(30), pytest.approx(0, abs=1e-9)), 2: ("lost", -5, 0, 5, None, None, None),
+                   3: ("new", 0, 7, 7, None, None, None), 4: ("kept", -2, 1, 3, 0.0, 0.0, 3.0)}
+
+
+def test_months_fill_up_as_orders_arrive(spark):
+    fm = spark.sql("select order_month, order_delivered_customer_date, cast(revenue as decimal(28,2)) revenue, is_delayed from values "
+                   "(date'2020-01-01', timestamp_ntz'2020-01-31 23:59:59', 10, 0), (date'2020-01-01', timestamp_ntz'2019-12-01 00:00:00', null, 0), "
+                   "(date'2020-01-01', timestamp_ntz'2020-03-01 00:00:00', 5, 1), (date'2020-02-01', timestamp_ntz'2020-03-09 00:00:00', null, 1) "
+                   "t(order_month, order_delivered_customer_date, revenue, is_delayed)")
+    got = sorted((r.order_month.month, r.as_of_month.month, *tuple(r)[2:]) for r in finance.month_completeness(fm).collect())
+    assert got == [(1, 1, 2, 10, 0.0, pytest.approx(2 / 3)), (1, 3, 3, 15, pytest.approx(1 / 3), 1.0), (2, 3, 1, 0, 1.0, 1.0)]
