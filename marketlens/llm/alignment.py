@@ -152,7 +152,7 @@ class TokenizerPair:
         distinct = words.dictionary.to_pylist()
         new = [w for w in distinct if w not in self.known]
         # A word at the end of a text may end in white space, for instance, and would then grow together with the next one.
-        alone = [w for w in new if not (self.cuts and _CUT.search(w[-2:] + b" "))]
+        alone = [w for w in new if not (self.cuts and (0x20 < w[-1] < 0x7F or _CUT.search(w[-2:] + b" ")))]
         if alone:
             new = list(set(new).difference(alone))
         for part in (*(new[k:k + CALL_WORDS] for k in range(0, len(new), CALL_WORDS)), *([w] for w in alone)):
@@ -164,7 +164,7 @@ class TokenizerPair:
         """Encode new words as one text, which the tokenizers cut between them; if that doesn't give back their bytes, one by one."""
         joined = b"".join(words)
         text = joined.decode()
-        first = np.array(self.first.encode(text, add_special_tokens=False).ids, np.int32)
+        first = np.array(self.first.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.int32)  # without places in the text, which take time
         second = np.array(self.second.encode(text[1:]) or [self.second.piece_to_id(_SPACE_MARK)], np.int32)  # it puts a space before the text
         same = joined == b"".join([self.first_bytes[i] for i in first.tolist()]) == b"".join([self.second_bytes[i] for i in second.tolist()])
         if not same and len(words) > 1:
