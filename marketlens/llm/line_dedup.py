@@ -6,9 +6,9 @@ threshold shares no band with a chance of about 1 in 50, and at a similarity of
 one class from the start, and lines of different classes that share a band are compared by the exact Jaccard
 similarity of their shingle sets. Distributed union-find joins what is similar, and of each component only its first line stays.
 
-In a band of many lines, each is first compared with a few pivots: the line with most links so far, which is often the one that the others
-were copied from, and some at random. This joins large groups with work that grows with the band and not with its square. Once a turn finds
-no link, all pairs of a band that still lie in different components are compared, so that no similar pair is left apart.
+Each line of a band is first compared with one pivot: the line whose bands have most lines, which is often the one that the others were copied
+from. This joins large groups with work that grows with the band and not with its square. Further turns take pivots at random while many pairs
+are open and a turn still finds links. Then all pairs of a band that lie in different components are compared, so that no similar pair is left apart.
 """
 
 from __future__ import annotations
@@ -24,10 +24,8 @@ from marketlens.llm.shared import stored
 #: Characters in a shingle.
 RUN = 8
 MINIMA, BAND = 12, 3
-#: Bands of so many lines have all their pairs compared.
-SMALL_BAND = 8
-#: Lines of a larger band that all its others are compared with in a turn.
-PIVOTS = 3
+#: All lines that are still apart are compared once this takes so many comparisons a line and band, or fewer.
+FEW_PAIRS = 8
 #: Words of 64 bits in a line's parity map.
 PARITY_WORDS = 4
 
@@ -37,18 +35,18 @@ def _bound(value: Column, use) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def _shingles(line: Column) -> Column:
-    """Sorted hashes of the line's distinct runs of RUN characters; a shorter line is one run."""
+def _runs(line: Column) -> Column:
+    """Hashes of all the line's runs of RUN characters; a shorter line is one run."""
     def hashed(chars: Column) -> Column:  # four bytes each, so that any run is found at once
         starts = F.sequence(F.lit(1), F.greatest(F.length(chars) - 4 * RUN, F.lit(0)) + 1, F.lit(4))
         return F.transform(starts, lambda k: F.xxhash64(F.substring(chars, k, F.lit(4 * RUN))))
-    return F.sort_array(F.array_distinct(_bound(F.encode(F.lower(F.trim(line)), "UTF-32"), hashed)))
+    return _bound(F.encode(F.lower(F.trim(line)), "UTF-32"), hashed)
 
 
 def _bands(shingles: str) -> Column:
     """A hash of each run of BAND neighbours among the least shingles; null where a short line has no further run."""
-    runs = (F.xxhash64(*(F.get(shingles, F.lit(i + k)) for k in range(BAND))) for i in range(MINIMA - BAND + 1))
-    return F.array(*(F.when(F.size(shingles) >= i + BAND, run) if i else run for i, run in enumerate(runs)))
+    bands = (F.xxhash64(*(F.get(shingles, F.lit(i + k)) for k in range(BAND))) for i in range(MINIMA - BAND + 1))
+    return F.array(*(F.when(F.size(shingles) >= i + BAND, band) if i else band for i, band in enumerate(bands)))
 
 
 def _shared_bands(spread: DataFrame) -> DataFrame:
@@ -68,17 +66,20 @@ def _similar_classes(docs: DataFrame, lines: DataFrame, classes: DataFrame, perc
     """Classes in components of similar ones: (node, component), both as places of lines."""
     spread = lines.select(F.explode("bands").alias("band"), "p", "q").where("band is not null")
     several = stored(_shared_bands(spread), "bands")
-    spread = spread.join(several, "band").distinct().join(classes.select("p", "q", "node", "size"), ["p", "q"])
-    spread = stored(spread.select("band", "node", "size"), "bands")
+    spread = spread.join(several, "band").distinct().join(classes.select("p", "q", "node"), ["p", "q"])
+    spread = stored(spread.select("band", "node"), "bands")
 
-    wanted = spread.select("node").distinct().groupBy("node.key").agg(F.collect_list("node.pos").alias("places"))
-    wanted = stored(wanted, "wanted")
+    # A line that shares its bands with most others is likely to be the one that they were copied from.
+    sizes = spread.groupBy("band").agg(F.count("*").alias("n"))
+    wanted = spread.join(sizes, "band").groupBy("node").agg(F.sum("n").alias("weight"))
+    wanted = stored(wanted.groupBy("node.key").agg(F.collect_list(F.struct("node.pos", "weight")).alias("places")), "wanted")
     texts = docs.select("key", "text").join(wanted, "key").select(
         "key", F.explode(_bound(F.split("text", "\n"), lambda all_lines: F.transform(
-            "places", lambda p: F.struct(p.alias("pos"), F.get(all_lines, p).alias("line"))))).alias("l"))
-    texts = stored(texts.select(F.struct("key", "l.pos").alias("node"), "l.line").dropDuplicates(["node"]), "texts")
-    parities = stored(texts.select("node", _bound(_shingles(F.col("line")), _parity).alias("parity")), "parities")
-    spread = stored(spread.join(parities, "node").select("band", "node", F.struct("size", "parity").alias("about")), "bands")
+            "places", lambda p: F.struct(p["pos"].alias("pos"), p["weight"].alias("weight"), F.get(all_lines, p["pos"]).alias("line"))))).alias("l"))
+    texts = texts.select(F.struct("key", "l.pos").alias("node"), "l.weight", "l.line").dropDuplicates(["node"])
+    texts = stored(texts.select("node", "weight", "line", _bound(F.array_distinct(_runs(F.col("line"))), lambda s: F.struct(
+        F.size(s).alias("size"), _parity(s).alias("parity"))).alias("about")), "texts")
+    bands = stored(spread.join(texts.select("node", "weight", "about"), "node"), "bands")
 
     def may_link(a: str, b: str) -> Column:
         """Whether sets of such sizes and parities can be similar enough at all: each bit that differs is a shingle of one set alone."""
@@ -86,39 +87,42 @@ def _similar_classes(docs: DataFrame, lines: DataFrame, classes: DataFrame, perc
         apart = sum((F.bit_count(F.col(f"{a}.parity")[k].bitwiseXOR(F.col(f"{b}.parity")[k])) for k in range(PARITY_WORDS)), F.lit(0))
         return (100 * F.least(one, two) >= percent * F.greatest(one, two)) & ((100 + percent) * apart <= (100 - percent) * (one + two))
 
-    sizes = spread.groupBy("band").agg(F.count("*").alias("n"))
-    few = (spread.join(sizes.where(F.col("n") <= SMALL_BAND), "band").groupBy("band")
-           .agg(F.sort_array(F.collect_list(F.struct("node", "about"))).alias("all")))
-    pairs = few.select(F.posexplode("all").alias("k", "a"), "all").select(
-        "a", F.explode(F.slice("all", F.col("k") + 2, F.lit(SMALL_BAND))).alias("b")).where(may_link("a.about", "b.about"))
-    links = _verified(pairs.select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct(), texts, percent)
-    many = stored(spread.join(sizes.where(F.col("n") > SMALL_BAND).select("band"), "band"), "large-bands")
-    known = stored(connected_components(links), "components")
+    known = None
     for turn in itertools.count():
-        rest = _open_bands(many, known)
-        n_links = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("n_links"))
-        line = F.struct("node", "about", "component")
-        pivots = rest.join(n_links, "node", "left").groupBy("band").agg(F.array_distinct(F.array(
-            F.max_by(line, F.struct(F.coalesce("n_links", F.lit(0)), F.xxhash64("node"))),
-            *(F.max_by(line, F.xxhash64("node", "band", F.lit(turn), F.lit(k))) for k in range(1, PIVOTS)))).alias("pivots"))
-        pairs = rest.join(pivots.select("band", F.explode("pivots").alias("pivot")), "band").where(
-            (F.col("component") != F.col("pivot.component")) & may_link("about", "pivot.about")).select("node", F.col("pivot.node").alias("other"))
-        new = _verified(pairs.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct(), texts, percent)
-        if new.isEmpty():
+        rest = stored(_open_bands(bands, known), "open-bands")
+        # Each band's line of most weight, and in later turns one at random.
+        best = F.struct("weight", F.xxhash64("node")) if turn == 0 else F.xxhash64("node", "band", F.lit(turn))
+        pivots = rest.groupBy("band").agg(F.max_by(F.struct("node", "about", "component"), best).alias("pivot"))
+        pairs = rest.join(pivots, "band").where((F.col("component") != F.col("pivot.component")) & may_link("about", "pivot.about"))
+        new = _verified(pairs.select("node", F.col("pivot.node").alias("other")), texts, percent)
+        if known is not None and new.isEmpty():
+            break
+        known = _merged(known, new)
+        if _few_pairs(_open_bands(bands, known)):
             break
-        links, known = links.union(new), _merged(known, new)
 
-    rest = stored(_open_bands(many, known), "open-bands")
+    rest = stored(_open_bands(bands, known), "open-bands")
     one, two = (rest.select("band", F.struct("node", "about", "component").alias(end)) for end in "ab")
     pairs = one.join(two, "band").where((F.col("a.node") < F.col("b.node")) & (F.col("a.component") != F.col("b.component"))
                                         & may_link("a.about", "b.about"))
-    new = _verified(pairs.select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct(), texts, percent)
+    new = _verified(pairs.select("a.node", F.col("b.node").alias("other")), texts, percent)
     return known if new.isEmpty() else _merged(known, new)
 
 
-def _open_bands(bands: DataFrame, known: DataFrame) -> DataFrame:
-    """The lines of those bands that still lie in several components: band, node, about, component."""
-    lines = bands.join(known, "node", "left").select("band", "node", "about", F.coalesce("component", "node").alias("component"))
+def _few_pairs(rest: DataFrame) -> bool:
+    """Whether comparing all lines of a band that lie in different components takes few comparisons for each line."""
+    n = F.col("n")
+    bands = rest.groupBy("band", "component").agg(F.count("*").alias("n")).groupBy("band").agg(
+        F.sum(n).alias("n"), ((F.sum(n) * F.sum(n) - F.sum(n * n)) / 2).alias("pairs"))
+    found = bands.agg(F.sum("n").alias("n"), F.sum("pairs").alias("pairs")).first()
+    return (found.pairs or 0) <= FEW_PAIRS * (found.n or 0)
+
+
+def _open_bands(bands: DataFrame, known: DataFrame | None) -> DataFrame:
+    """The lines of those bands that still lie in several components: band, node, weight, about, component."""
+    if known is None:
+        return bands.withColumn("component", F.col("node"))
+    lines = bands.join(known, "node", "left").withColumn("component", F.coalesce("component", "node"))
     several = lines.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
     return lines.join(several.select("band"), "band")
 
@@ -132,8 +136,10 @@ def _parity(shingles: Column) -> Column:
     return F.array(*(word(k) for k in range(PARITY_WORDS)))
 
 
-def _merged(known: DataFrame, new: DataFrame) -> DataFrame:
+def _merged(known: DataFrame | None, new: DataFrame) -> DataFrame:
     """The components after the links ``new``. Components are joined, not lines: few are left to join."""
+    if known is None:
+        return stored(connected_components(new), "components")
     for end in "ab":
         new = new.join(known.select(F.col("node").alias(end), "component"), end, "left").withColumn(
             end, F.coalesce("component", end)).drop("component")
@@ -144,14 +150,14 @@ def _merged(known: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose lines have similar enough shingle sets."""
-    pairs = stored(pairs, "pairs")
-    one = texts.join(pairs, texts.node == pairs.a).select("a", "b", F.col("line").alias("one"))
-    two = texts.withColumnRenamed("line", "two").join(one, texts.node == one.b)
-    # shared / (one + two - shared) >= percent / 100, with each set computed once.
-    similar = _bound(F.struct(_shingles(F.col("one")).alias("one"), _shingles(F.col("two")).alias("two")), lambda s: (
-        (100 + percent) * F.size(F.array_intersect(s["one"], s["two"])) >= percent * (F.size(s["one"]) + F.size(s["two"]))))
-    return stored(two.where(similar).select("a", "b"), "links")
+    """Those ``pairs`` of nodes, as (a, b), whose lines have similar enough shingle sets."""
+    pairs = pairs.toDF("a", "b")
+    pairs = stored(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "pairs")
+    one, two = (texts.select(F.col("node").alias(end), F.struct("line", "about.size").alias(name)) for end, name in (("a", "one"), ("b", "two")))
+    # shared / (one + two - shared) >= percent / 100
+    shared = F.size(F.array_intersect(_runs(F.col("one.line")), _runs(F.col("two.line"))))
+    similar = (100 + percent) * shared >= percent * (F.col("one.size") + F.col("two.size"))
+    return stored(pairs.join(one, "a").join(two, "b").where(similar).select("a", "b"), "links")
 
 
 def without_repeated_lines(docs: DataFrame, *, key: str = "doc_id", text: str = "text", percent: int = 80,
@@ -167,10 +173,13 @@ def without_repeated_lines(docs: DataFrame, *, key: str = "doc_id", text: str =
     lines = own.select("key", F.posexplode(F.split("text", "\n")).alias("pos", "line")).where(F.length(F.trim("line")) >= min_chars)
     folded = F.lower(F.trim("line"))
     lines = lines.select("key", "pos", F.xxhash64(folded).alias("p"), F.xxhash64(F.lit(1), folded).alias("q"),
-                         _shingles(F.col("line")).alias("set"))
-    lines = stored(lines.select("key", "pos", "p", "q", F.size("set").alias("size"), _bands("set").alias("bands")), "lines")
-    classes = stored(lines.groupBy("p", "q").agg(
-        F.min(F.struct("key", "pos")).alias("node"), F.count("*").alias("n"), F.max("size").alias("size")), "classes")
+                         F.sort_array(_runs(F.col("line"))).alias("runs"))
+    # Telling equal hashes apart costs more than sorting, and few lines repeat so much that the first ones don't suffice.
+    lines = lines.withColumn("least", F.array_distinct(F.slice("runs", 1, 2 * MINIMA)))
+    enough = (F.size("least") >= MINIMA) | (F.size("runs") <= 2 * MINIMA)
+    lines = lines.withColumn("least", F.when(enough, F.col("least")).otherwise(F.array_distinct("runs")))
+    lines = stored(lines.select("key", "pos", "p", "q", _bands("least").alias("bands")), "lines")
+    classes = stored(lines.groupBy("p", "q").agg(F.min(F.struct("key", "pos")).alias("node"), F.count("*").alias("n")), "classes")
     similar = _similar_classes(own, lines, classes, percent)
     kept = (classes.join(similar, "node", "left").select("p", "q", "n", "node", F.coalesce("component", "node").alias("kept"))
             .where("n > 1 or kept != node").select("p", "q", "kept"))

@@ -180,6 +180,23 @@ def test_copies_that_resemble_only_their_original_go(spark):
     assert [r.doc_id for r in kept.collect()] == [0]
 
 
+def test_a_large_group_around_one_line_is_joined_at_once(spark, monkeypatch):
+    # Made-up lines: copies of one line, each with other words replaced, so that two copies are less alike than the threshold.
+    rng = random.Random(5)
+    line = ["".join(rng.choices("abcdefghijklmnop", k=5)) for _ in range(41)]
+    texts = [" ".join(line)]
+    for _ in range(200):
+        copy = list(line)
+        for k in rng.sample(range(1, 40), 2):
+            copy[k] = "".join(rng.choices("qrstuvwxyz", k=5))
+        texts.append(" ".join(copy))
+    joined, join = [], line_dedup.connected_components
+    monkeypatch.setattr(line_dedup, "connected_components", lambda links: joined.append(1) or join(links))
+    kept = line_dedup.without_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).where("n_removed = 0")
+    assert [r.doc_id for r in kept.collect()] == [0]
+    assert len(joined) == 1
+
+
 def test_lines_that_only_start_alike_stay(spark):
     # Made-up addresses, rows, numbers and unspaced sentences; the last line is a near copy of the one before.
     lines = ["https://example.org/garden/tomatoes-in-pots", "https://example.com/news/2021/bridge-reopened",
