@@ -42,6 +42,9 @@ _SYMBOL[48:58] = np.arange(27, 37)
 _SYMBOL[0x80:0xC0] = 37 + np.arange(64) % 27
 _ENDS = np.zeros(256, bool)
 _ENDS[[ord(c) for c in ".!?"]] = True
+#: Marks around a word that are no part of it.
+_MARKS = np.zeros(256, bool)
+_MARKS[[ord(c) for c in ".,;:!?\"'()|#*$%&"]] = True
 
 
 @dataclass
@@ -98,12 +101,45 @@ def _features(string: bytes) -> dict[int, float]:
     return out
 
 
+@dataclass
+class _Openings:
+    """How often each opening of a word was counted, by class; a few numbers for each, however many words have it."""
+    hashes: np.ndarray
+    letters: np.ndarray  # the bytes, filled up with zeros
+    size: np.ndarray
+    counts: np.ndarray   # for labels 0 and 1
+
+    @classmethod
+    def none(cls) -> _Openings:
+        return cls(np.empty(0, np.uint64), np.empty((0, max(OPENINGS)), np.uint8), np.empty(0, np.int64), np.empty((0, 2), np.int64))
+
+    def add(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, label: int) -> None:
+        """Count the openings of the words ``data[start:end]``."""
+        for n in OPENINGS:
+            at = starts[ends - starts >= n]
+            if not len(at):
+                continue
+            hashes, sample, times = np.unique(span_hashes(data, at, at + n), return_index=True, return_counts=True)
+            letters = np.zeros((len(hashes), max(OPENINGS)), np.uint8)
+            letters[:, :n] = FOLD[data[at[sample][:, None] + np.arange(n)]]
+            counts = np.zeros((len(hashes), 2), np.int64)
+            counts[:, label] = times
+            place = np.searchsorted(self.hashes, hashes)
+            old = np.append(self.hashes, np.uint64(0))[place] == hashes
+            old &= place < len(self.hashes)
+            self.counts[place[old]] += counts[old]
+            new, place = ~old, place[~old]
+            self.hashes, self.size = np.insert(self.hashes, place, hashes[new]), np.insert(self.size, place, n)
+            self.letters, self.counts = np.insert(self.letters, place, letters[new], 0), np.insert(self.counts, place, counts[new], 0)
+
+
 def _find_landmarks(texts: pa.Array, labels: np.ndarray, weights: np.ndarray) -> list[bytes]:
     """Openings of words that tell toxic texts from others best, none of which opens another.
 
     An opening counts once for each different word that follows it, so that copies of a text add nothing.
     """
-    pairs: tuple[dict[int, bytes], dict[int, bytes]] = ({}, {})
+    seen = [np.empty(0, np.uint64), np.empty(0, np.uint64)]
+    held = _Openings.none()
     at = 0
     for part in slices(pa.record_batch([texts], names=["text"])):
         s = _spell(part.column("text"))
@@ -111,32 +147,30 @@ def _find_landmarks(texts: pa.Array, labels: np.ndarray, weights: np.ndarray) ->
             hashes = span_hashes(s.data, *s.spans)
             both = mix(hashes * np.uint64(3) + np.append(hashes[1:], np.uint64(0)))
             side = labels[s.row + at]
-            data = FOLD[s.data].tobytes()
             for v in (0, 1):
                 own = np.flatnonzero(side == v)
                 values, sample = np.unique(both[own], return_index=True)
-                starts, ends = (x[own[sample]].tolist() for x in s.spans)
-                pairs[v].update(zip(values.tolist(), (data[a:b] for a, b in zip(starts, ends, strict=True)), strict=True))
+                new = ~np.isin(values, seen[v], assume_unique=True)
+                seen[v] = np.concatenate((seen[v], values[new]))
+                starts, ends = (x[own[sample[new]]] for x in s.spans)
+                while (edge := (starts < ends) & _MARKS[s.data[np.minimum(starts, len(s.data) - 1)]]).any():
+                    starts = starts + edge
+                while (edge := (starts < ends) & _MARKS[s.data[ends - 1]]).any():
+                    ends = ends - edge
+                held.add(s.data, starts, ends, v)
         at += part.num_rows
-    held: dict[bytes, list[float]] = defaultdict(lambda: [0.0, 0.0])
-    total = [1e-9, 1e-9]
-    for v in (0, 1):
-        weight = float(weights[labels == v].max(initial=0))
-        for word in pairs[v].values():
-            word = word.strip(b".,;:!?\"'()|#*$%&")
-            total[v] += weight
-            for n in OPENINGS:
-                if len(word) >= n:
-                    held[word[:n]][v] += weight
-    share = total[1] / sum(total)
-    ranked = []
-    for o, (clean, toxic) in held.items():
-        seen = clean + toxic
-        if toxic / seen > share:
-            # Likelihood ratio of the opening being in toxic texts as often as all words.
-            surprise = toxic * np.log(toxic / seen / share) + (clean and clean * np.log(clean / seen / (1 - share)))
-            if surprise >= SURPRISE:
-                ranked.append((surprise, len(o), o))
+    weight = np.array([float(weights[labels == v].max(initial=0)) for v in (0, 1)])
+    total = 1e-9 + weight * [len(s) for s in seen]
+    share = total[1] / total.sum()
+    clean, toxic = (held.counts * weight).T
+    some = toxic > share * (clean + toxic)
+    clean, toxic = clean[some], toxic[some]
+    # Likelihood ratio of the opening being in toxic texts as often as all words.
+    surprise = toxic * np.log(toxic / (clean + toxic) / share)
+    surprise += clean * np.log(np.where(clean > 0, clean / (clean + toxic), 1) / (1 - share))
+    strong = np.flatnonzero(surprise >= SURPRISE)
+    sizes, letters = held.size[some][strong].tolist(), held.letters[some][strong]
+    ranked = [(x, n, o[:n].tobytes()) for x, n, o in zip(surprise[strong].tolist(), sizes, letters, strict=True)]
     chosen: list[bytes] = []
     for *_, o in sorted(ranked, reverse=True):
         if len(_features(o)) >= 2 and not any(c.startswith(o) or o.startswith(c) for c in chosen):
