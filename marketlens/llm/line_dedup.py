@@ -1,6 +1,6 @@
 """Removing lines that repeat, exactly or nearly, anywhere in a corpus.
 
-Everything runs as DataFrame operations. A line's shingles are all its runs of eight characters, hashed. The smallest hashes are its
+A line's shingles are all its runs of eight characters, hashed for many lines at once. The smallest hashes are its
 MinHash signature, and each three neighbouring minima form a band: a pair of lines at the
 threshold shares no band with a chance of about 1 in 50, and at a similarity of 0.92 of 1 in 1,000. Equal lines are
 one class from the start, and lines of different classes that share a band are compared by the exact Jaccard
@@ -14,20 +14,26 @@ are open and a turn still finds links. Then all pairs of a band that lie in diff
 from __future__ import annotations
 
 import itertools
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.llm.components import connected_components
 from marketlens.llm.shared import stored
+from marketlens.llm.words import mix, slices
 
 #: Characters in a shingle.
 RUN = 8
 MINIMA, BAND = 12, 3
-#: All lines that are still apart are compared once this takes so many comparisons a line and band, or fewer.
-FEW_PAIRS = 8
+#: All lines that are still apart are compared once this takes so many comparisons a line and band, or fewer. Most of them
+#: only look at sizes and parity maps, so a further turn over all lines costs more.
+FEW_PAIRS = 64
 #: Words of 64 bits in a line's parity map.
-PARITY_WORDS = 4
+PARITY_WORDS = 8
 
 
 def _bound(value: Column, use) -> Column:
@@ -35,18 +41,100 @@ def _bound(value: Column, use) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def _runs(line: Column) -> Column:
-    """Hashes of all the line's runs of RUN characters; a shorter line is one run."""
-    def hashed(chars: Column) -> Column:  # four bytes each, so that any run is found at once
-        starts = F.sequence(F.lit(1), F.greatest(F.length(chars) - 4 * RUN, F.lit(0)) + 1, F.lit(4))
-        return F.transform(starts, lambda k: F.xxhash64(F.substring(chars, k, F.lit(4 * RUN))))
-    return _bound(F.encode(F.lower(F.trim(line)), "UTF-32"), hashed)
+def _folded(line: Column | str) -> Column:
+    """The line as it is compared."""
+    return F.lower(F.trim(line))
 
 
-def _bands(shingles: str) -> Column:
-    """A hash of each run of BAND neighbours among the least shingles; null where a short line has no further run."""
-    bands = (F.xxhash64(*(F.get(shingles, F.lit(i + k)) for k in range(BAND))) for i in range(MINIMA - BAND + 1))
-    return F.array(*(F.when(F.size(shingles) >= i + BAND, band) if i else band for i, band in enumerate(bands)))
+def _runs(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all runs of RUN characters of at most 1 << 16 lines, in order, and how many each line has; a shorter line is one run.
+
+    A hash has 48 bits; above them stands the line's number.
+    """
+    gap = "\n" * RUN  # no line holds a line break
+    found = np.frombuffer((gap.join(lines.to_pylist()) + gap).encode("utf-32-le"), np.uint32).astype(np.uint64)
+    length = pc.utf8_length(lines).to_numpy(zero_copy_only=False).astype(np.int64)
+    count = np.maximum(length - RUN + 1, 1)
+    for step, factor in ((1, 1 << 21), (2, 0x9E3779B97F4A7C15), (4, 0xD1342543DE82EF95)):  # runs of 2, 4 and 8 characters
+        after, found = found[step:], found[:-step] * np.uint64(factor)
+        found += after
+    whole = np.repeat(np.tile([True, False], len(lines)), np.stack([count, length + RUN - count], 1).ravel())
+    found = found[whole[:len(found)]]
+    found ^= found >> np.uint64(32)
+    found *= np.uint64(0xBF58476D1CE4E5B9)
+    found >>= np.uint64(16)
+    found |= np.repeat(_numbers(len(lines)), count)
+    return found, count
+
+
+def _numbers(n: int) -> np.ndarray:
+    return np.arange(n, dtype=np.uint64) << np.uint64(48)
+
+
+def _distinct(found: np.ndarray) -> np.ndarray:
+    """The different values, in ascending order; sorts ``found``."""
+    found.sort()
+    return found[np.append(True, found[1:] != found[:-1])[:len(found)]]
+
+
+def _shingles(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The different shingles of the lines as in ``_runs``, sorted, and how many each line has."""
+    found = _distinct(_runs(lines)[0])
+    return found, np.diff(np.searchsorted(found, _numbers(len(lines))), append=len(found))
+
+
+def _bands(lines: pa.Array) -> pa.Array:
+    """For each line a hash of each run of BAND neighbours among its MINIMA least shingles; a line with fewer than BAND has one band."""
+    runs, count = _runs(lines)
+    start, most = _numbers(len(lines)), np.uint64((1 << 48) - 1)
+    # The least ones lie below a bar that few runs pass; a line that repeats itself so much that too few do is sorted whole.
+    bar = np.minimum(4.0 * MINIMA / count, 1) * float(1 << 48)
+    bar = np.minimum(bar, float(most)).astype(np.uint64)
+    while True:
+        found = _distinct(runs[runs <= np.repeat(start | bar, count)])
+        first = np.searchsorted(found, start)
+        size = np.diff(first, append=len(found))
+        few = (size < MINIMA) & (bar < most)
+        if not few.any():
+            break
+        bar[few] = most
+    place, size = np.arange(MINIMA), size[:, None]
+    least = found[np.minimum(first[:, None] + place, len(found) - 1)] & most
+    least[place >= size] = 0
+    bands = np.zeros((len(lines), MINIMA - BAND + 1), np.uint64)
+    for k in range(BAND):
+        bands = mix(bands + least[:, k:k + bands.shape[1]] + np.uint64(1))
+    there = (place[:bands.shape[1]] + BAND <= size) | (place[:bands.shape[1]] == 0)
+    return pa.ListArray.from_arrays(pa.array(np.concatenate(([0], there.sum(1).cumsum())), pa.int32()), pa.array(bands[there].view(np.int64)))
+
+
+def _about(lines: pa.Array) -> pa.Array:
+    """For each line the size of its shingle set and, for each of 64 * PARITY_WORDS classes of shingles, a bit that tells whether it has an odd number of them."""
+    found, size = _shingles(lines)
+    first = np.cumsum(size) - size
+    bit, word = np.uint64(1) << (found & np.uint64(63)), found >> np.uint64(6) & np.uint64(PARITY_WORDS - 1)
+    parity = np.stack([np.bitwise_xor.reduceat(np.where(word == k, bit, np.uint64(0)), first) for k in range(PARITY_WORDS)], 1)
+    parity = pa.ListArray.from_arrays(pa.array(np.arange(len(lines) + 1) * PARITY_WORDS, pa.int32()), pa.array(parity.ravel().view(np.int64)))
+    return pa.StructArray.from_arrays([pa.array(size, pa.int32()), parity], ["size", "parity"])
+
+
+def _few_lines(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Runs of rows whose lines are few and short enough to be hashed together, with arrays that stay in a processor's cache."""
+    for part in slices(batch, "line", 1 << 14):
+        yield from (part.slice(at, 1 << 16) for at in range(0, part.num_rows, 1 << 16))
+
+
+def _with_lines(df: DataFrame, made: Callable[[pa.Array], pa.Array], name: str, kind: str, *, keep: bool = False) -> DataFrame:
+    """``df`` with a column ``name`` that ``made`` gives for the column ``line``, which goes unless ``keep``."""
+    columns = [c for c in df.columns if keep or c != "line"]
+
+    def added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                found = pa.concat_arrays([made(rows.column("line")) for rows in _few_lines(batch)])
+                yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in columns), found], [*columns, name])
+    schema = df.select(*columns).withColumn(name, F.lit(None).cast(kind)).schema
+    return df.mapInArrow(added, schema)
 
 
 def _shared_bands(spread: DataFrame) -> DataFrame:
@@ -64,7 +152,7 @@ def _shared_bands(spread: DataFrame) -> DataFrame:
 
 def _similar_classes(docs: DataFrame, lines: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     """Classes in components of similar ones: (node, component), both as places of lines."""
-    spread = lines.select(F.explode("bands").alias("band"), "p", "q").where("band is not null")
+    spread = lines.select(F.explode("bands").alias("band"), "p", "q")
     several = stored(_shared_bands(spread), "bands")
     spread = spread.join(several, "band").distinct().join(classes.select("p", "q", "node"), ["p", "q"])
     spread = stored(spread.select("band", "node"), "bands")
@@ -76,9 +164,8 @@ def _similar_classes(docs: DataFrame, lines: DataFrame, classes: DataFrame, perc
     texts = docs.select("key", "text").join(wanted, "key").select(
         "key", F.explode(_bound(F.split("text", "\n"), lambda all_lines: F.transform(
             "places", lambda p: F.struct(p["pos"].alias("pos"), p["weight"].alias("weight"), F.get(all_lines, p["pos"]).alias("line"))))).alias("l"))
-    texts = texts.select(F.struct("key", "l.pos").alias("node"), "l.weight", "l.line").dropDuplicates(["node"])
-    texts = stored(texts.select("node", "weight", "line", _bound(F.array_distinct(_runs(F.col("line"))), lambda s: F.struct(
-        F.size(s).alias("size"), _parity(s).alias("parity"))).alias("about")), "texts")
+    texts = texts.select(F.struct("key", "l.pos").alias("node"), "l.weight", _folded("l.line").alias("line")).dropDuplicates(["node"])
+    texts = stored(_with_lines(texts, _about, "about", "struct<size: int, parity: array<bigint>>", keep=True), "texts")
     bands = stored(spread.join(texts.select("node", "weight", "about"), "node"), "bands")
 
     def may_link(a: str, b: str) -> Column:
@@ -90,9 +177,9 @@ def _similar_classes(docs: DataFrame, lines: DataFrame, classes: DataFrame, perc
     known = None
     for turn in itertools.count():
         rest = stored(_open_bands(bands, known), "open-bands")
-        # Each band's line of most weight, and in later turns one at random.
-        best = F.struct("weight", F.xxhash64("node")) if turn == 0 else F.xxhash64("node", "band", F.lit(turn))
-        pivots = rest.groupBy("band").agg(F.max_by(F.struct("node", "about", "component"), best).alias("pivot"))
+        # Each band's line of most weight, of equals the first, which is likelier to be the original; in later turns one at random.
+        best = F.struct(-F.col("weight"), "node") if turn == 0 else F.xxhash64("node", "band", F.lit(turn))
+        pivots = rest.groupBy("band").agg(F.min_by(F.struct("node", "about", "component"), best).alias("pivot"))
         pairs = rest.join(pivots, "band").where((F.col("component") != F.col("pivot.component")) & may_link("about", "pivot.about"))
         new = _verified(pairs.select("node", F.col("pivot.node").alias("other")), texts, percent)
         if known is not None and new.isEmpty():
@@ -127,15 +214,6 @@ def _open_bands(bands: DataFrame, known: DataFrame | None) -> DataFrame:
     return lines.join(several.select("band"), "band")
 
 
-def _parity(shingles: Column) -> Column:
-    """For each of 64 * PARITY_WORDS classes of hashes, a bit that tells whether the set has an odd number of them."""
-    def word(k: int) -> Column:
-        own = F.filter(shingles, lambda h: F.shiftrightunsigned(h, 6).bitwiseAND(PARITY_WORDS - 1) == k)
-        return F.aggregate(own, F.lit(0).cast("long"), lambda bits, h: bits.bitwiseXOR(
-            F.call_function("shiftleft", F.lit(1).cast("long"), h.bitwiseAND(63).cast("int"))))
-    return F.array(*(word(k) for k in range(PARITY_WORDS)))
-
-
 def _merged(known: DataFrame | None, new: DataFrame) -> DataFrame:
     """The components after the links ``new``. Components are joined, not lines: few are left to join."""
     if known is None:
@@ -153,11 +231,20 @@ def _verified(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """Those ``pairs`` of nodes, as (a, b), whose lines have similar enough shingle sets."""
     pairs = pairs.toDF("a", "b")
     pairs = stored(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "pairs")
-    one, two = (texts.select(F.col("node").alias(end), F.struct("line", "about.size").alias(name)) for end, name in (("a", "one"), ("b", "two")))
-    # shared / (one + two - shared) >= percent / 100
-    shared = F.size(F.array_intersect(_runs(F.col("one.line")), _runs(F.col("two.line"))))
-    similar = (100 + percent) * shared >= percent * (F.col("one.size") + F.col("two.size"))
-    return stored(pairs.join(one, "a").join(two, "b").where(similar).select("a", "b"), "links")
+    one, two = (texts.select(F.col("node").alias(end), F.col("line").alias(name)) for end, name in (("a", "line"), ("b", "other")))
+
+    def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [np.zeros(0, bool)]
+            for rows in _few_lines(batch):
+                (left, one_size), (right, two_size) = _shingles(rows.column("line")), _shingles(rows.column("other"))
+                both = np.concatenate((left, right))
+                both.sort(kind="stable")  # merges the two sorted halves
+                shared = np.bincount((both[1:][both[1:] == both[:-1]] >> np.uint64(48)).astype(np.int64), minlength=rows.num_rows)
+                # shared / (one + two - shared) >= percent / 100
+                found.append((100 + percent) * shared >= percent * (one_size + two_size))
+            yield batch.select(["a", "b"]).filter(pa.array(np.concatenate(found)))
+    return stored(pairs.join(one, "a").join(two, "b").select("a", "b", "line", "other").mapInArrow(similar, pairs.schema), "links")
 
 
 def without_repeated_lines(docs: DataFrame, *, key: str = "doc_id", text: str = "text", percent: int = 80,
@@ -171,14 +258,9 @@ def without_repeated_lines(docs: DataFrame, *, key: str = "doc_id", text: str =
     """
     own = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).where("key is not null")
     lines = own.select("key", F.posexplode(F.split("text", "\n")).alias("pos", "line")).where(F.length(F.trim("line")) >= min_chars)
-    folded = F.lower(F.trim("line"))
-    lines = lines.select("key", "pos", F.xxhash64(folded).alias("p"), F.xxhash64(F.lit(1), folded).alias("q"),
-                         F.sort_array(_runs(F.col("line"))).alias("runs"))
-    # Telling equal hashes apart costs more than sorting, and few lines repeat so much that the first ones don't suffice.
-    lines = lines.withColumn("least", F.array_distinct(F.slice("runs", 1, 2 * MINIMA)))
-    enough = (F.size("least") >= MINIMA) | (F.size("runs") <= 2 * MINIMA)
-    lines = lines.withColumn("least", F.when(enough, F.col("least")).otherwise(F.array_distinct("runs")))
-    lines = stored(lines.select("key", "pos", "p", "q", _bands("least").alias("bands")), "lines")
+    lines = lines.withColumn("line", _folded("line"))
+    lines = lines.select("key", "pos", F.xxhash64("line").alias("p"), F.xxhash64(F.lit(1), "line").alias("q"), "line")
+    lines = stored(_with_lines(lines, _bands, "bands", "array<bigint>"), "lines")
     classes = stored(lines.groupBy("p", "q").agg(F.min(F.struct("key", "pos")).alias("node"), F.count("*").alias("n")), "classes")
     similar = _similar_classes(own, lines, classes, percent)
     kept = (classes.join(similar, "node", "left").select("p", "q", "n", "node", F.coalesce("component", "node").alias("kept"))

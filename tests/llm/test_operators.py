@@ -197,6 +197,21 @@ def test_a_large_group_around_one_line_is_joined_at_once(spark, monkeypatch):
     assert len(joined) == 1
 
 
+def test_bands_of_a_line_come_from_its_least_shingles_alone():
+    # Made-up lines: one that repeats itself, short ones, an empty one and long ones, whose least shingles are looked for first.
+    rng = random.Random(6)
+    lines = ["ab" * 500, "", "abc", "abcdefgh", "日本語の文" * 3, *("".join(rng.choices("abcdefgh ", k=k)) for k in (15, 60, 900))]
+    mask, together = (1 << 48) - 1, line_dedup._bands(pa.array(lines)).to_pylist()
+    for line, bands in zip(lines, together, strict=True):
+        assert line_dedup._bands(pa.array([line])).to_pylist() == [bands]
+        runs = {line[k:k + 8] for k in range(max(len(line) - 7, 1))}
+        found, size = line_dedup._shingles(pa.array([line]))
+        assert len(runs) == size[0] == len(found)
+        least = sorted(int(line_dedup._shingles(pa.array([run]))[0][0]) & mask for run in runs)[:line_dedup.MINIMA]
+        assert [int(h) & mask for h in found[:line_dedup.MINIMA]] == least
+        assert len(bands) == max(len(least) - line_dedup.BAND + 1, 1)
+
+
 def test_lines_that_only_start_alike_stay(spark):
     # Made-up addresses, rows, numbers and unspaced sentences; the last line is a near copy of the one before.
     lines = ["https://example.org/garden/tomatoes-in-pots", "https://example.com/news/2021/bridge-reopened",
