@@ -17,8 +17,9 @@ from marketlens.sources.tables import MarketTables
 
 KEY = "order_id"
 ORDER_TABLES = tuple(name for name, schema in schemas.TABLES.items() if KEY in schema.names)
-#: Largest part of a table that one bucket should hold, in bytes of its files.
-BUCKET_BYTES = 256 << 20
+#: Largest part of a table that one bucket should hold, in bytes of its files. One task sorts and joins a bucket of all
+#: order tables at once, in which rows take many times these bytes.
+BUCKET_BYTES = 16 << 20
 
 
 @dataclass(frozen=True)
@@ -32,7 +33,8 @@ class BucketedTables(MarketTables):
 
 def buckets_for(spark: SparkSession, paths: list[str]) -> int:
     """Buckets that suit the largest of the files or folders ``paths``. Tables are joined in place only if they have equally many."""
-    return max(1, *(-(-folder_bytes(spark, path) // BUCKET_BYTES) for path in paths))
+    most = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+    return min(most, max(1, *(-(-folder_bytes(spark, path) // BUCKET_BYTES) for path in paths)))
 
 
 def _write_buckets(df: DataFrame, path: str, buckets: int) -> str:

@@ -39,3 +39,9 @@ def test_stored_tables_hold_each_row_once(spark, odd_dir):
         raw = sources.read_table(spark, odd_dir, name)
         assert stored.once(name).columns == raw.columns
         assert sorted(map(str, stored.once(name).collect())) == sorted(map(str, raw.distinct().collect()))
+
+
+def test_buckets_stay_small_enough_for_one_task(spark, scratch_dir):
+    with open(f"{scratch_dir}/table", "wb") as file:
+        file.truncate(200 << 20)
+    assert buckets.buckets_for(spark, [f"{scratch_dir}/table"]) == 13
