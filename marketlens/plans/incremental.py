@@ -92,9 +92,7 @@ class IncrementalModel:
 
     def _append_raw(self, batch: dict[str, DataFrame], batch_id: str) -> None:
         for name, df in batch.items():
-            keys = list(schemas.IDENTITY[name])
-            cols = [f.name for f in schemas.TABLES[name].fields]
-            rows = df.select(*cols).dropDuplicates(keys).withColumn(BATCH, F.lit(batch_id))
+            rows = df.select(*schemas.TABLES[name].names).withColumn(BATCH, F.lit(batch_id))
             write_table(rows, self.raw_path(name), partition_by=[BATCH])
 
     def _affected_orders(self, batch: dict[str, DataFrame]) -> DataFrame:
@@ -140,12 +138,10 @@ class IncrementalModel:
         fm = stored.join(F.broadcast(months), PART, "left_semi")
         monthly = finance.monthly_financial_summary(fm).withColumn(PART, month_part("order_month"))
         old_months = self._stored_keys(self.monthly_path, ["order_month"], months)
-        merge_by_key(self.monthly_path, monthly, ["order_month"],
-                     _union_keys(monthly.select("order_month", PART), old_months))
+        merge_by_key(self.monthly_path, monthly, ["order_month"], old_months)
         daily = seller_daily_revenue(fm).withColumn(PART, month_part("order_date"))
         old_days = self._stored_keys(self.seller_daily_path, ["seller_id", "order_date"], months)
-        merge_by_key(self.seller_daily_path, daily, ["seller_id", "order_date"],
-                     _union_keys(daily.select("seller_id", "order_date", PART), old_days))
+        merge_by_key(self.seller_daily_path, daily, ["seller_id", "order_date"], old_days)
 
     def _stored_keys(self, path: str, keys: list[str], months: DataFrame) -> DataFrame | None:
         stored = read_store(self.spark, path, with_part=True)
@@ -186,9 +182,7 @@ class IncrementalModel:
         fm = master.model_input(from_frames(frames), self.config).withColumn(PART, month_part("order_month"))
         part = month[:7]
         old = read_store(self.spark, self.fm_path, with_part=True)
-        affected = fm.select("order_id", PART)
-        if old is not None:
-            affected = affected.unionByName(old.where(F.col(PART) == part).select("order_id", PART))
+        affected = None if old is None else old.where(F.col(PART) == part).select("order_id", PART)
         merge_by_key(self.fm_path, fm, ["order_id"], affected)
         return self.financial_metrics().where(F.col("order_month") == F.to_date(F.lit(month)))
 
@@ -202,10 +196,6 @@ def seller_daily_revenue(fm: DataFrame) -> DataFrame:
     )
 
 
-def _union_keys(new: DataFrame, old: DataFrame | None) -> DataFrame:
-    return new if old is None else new.unionByName(old)
-
-
 def _checkpointed(df: DataFrame) -> DataFrame:
     from marketlens.operators.lineage import materialize
     return materialize(df)

@@ -4,7 +4,7 @@ A stored table is Parquet partitioned by one column (``_part``): the purchase mo
 key for dimensions. A merge writes one small table of changes beside it, with a new row or a removal
 (``_live = false``) for each key. Readers take the newest change of a key in place of its stored row.
 
-After ``MOST_CHANGES`` merges the changes are folded, so that reading never gets slower: into one table while they are small against the stored one,
+After ``MOST_CHANGES`` merges, or once they outweigh the stored table, the changes are folded, so that reading never gets slower: into one table while they are small against the stored one,
 otherwise into the partitions that they touch. A numbered state file names the partitions and changes that count. It is written last, so a merge that
 stops midway changes nothing; of two merges at once one fails and can be repeated. Merging the same changes again gives the same table.
 """
@@ -84,9 +84,14 @@ def _write_partitions(rows: DataFrame, path: str, name: str) -> dict[str, str]:
     return {part: f"{folder}/{part}" for part in file_names(rows.sparkSession, f"{path}/{folder}") if part.startswith(f"{PART}=")}
 
 
+def _sizes(spark: SparkSession, path: str, state: dict) -> list[int]:
+    """Bytes of the changes and of the stored partitions."""
+    return [sum(folder_bytes(spark, f"{path}/{f}") for f in folders) for folders in (state["changes"], state["partitions"].values())]
+
+
 def _folded(spark: SparkSession, path: str, state: dict, name: str) -> dict:
     """``state`` with its changes in one table, or in the partitions they touch if they have grown large."""
-    size = [sum(folder_bytes(spark, f"{path}/{f}") for f in folders) for folders in (state["changes"], state["partitions"].values())]
+    size = _sizes(spark, path, state)
     changes = _changes(spark, path, state)
     if size[0] < SMALL_SHARE * size[1]:
         changes.write.parquet(f"{path}/{MERGE}={name}")
@@ -103,8 +108,8 @@ def merge_by_key(path: str, updates: DataFrame, keys: list[str], affected: DataF
     """Replace the stored rows of ``affected`` keys by ``updates``.
 
     ``updates`` carries every column of the table plus ``_part``, one row per key; a key always stays in its partition. ``affected`` holds
-    ``keys`` and ``_part`` of every key whose stored row must be replaced or removed
-    (default: the keys of ``updates``). A key in ``affected`` without a row in ``updates`` is removed. Null keys count as equal.
+    ``keys`` and ``_part`` of the keys whose stored row must go if ``updates`` has none for them (default: none). Rows of ``updates`` always
+    replace stored ones. ``updates`` is computed once. Null keys count as equal.
     """
     spark = updates.sparkSession
     number, state = _state(spark, path)
@@ -115,13 +120,15 @@ def merge_by_key(path: str, updates: DataFrame, keys: list[str], affected: DataF
         state = {"keys": keys, "schema": rows.schema.jsonValue(), "changes": [], "partitions": _write_partitions(rows, path, name)}
     else:
         schema = StructType.fromJson(state["schema"])
-        rows = updates.select(*schema.names, F.lit(True).alias(LIVE))
+        folder = f"{path}/{MERGE}={name}"
+        updates.select(*schema.names, F.lit(True).alias(LIVE)).write.parquet(folder)
         if affected is not None:
-            removed = _without(affected.select(*keys, PART).distinct(), updates, keys)
-            rows = rows.unionByName(removed.select(*(F.col(f.name) if f.name in (*keys, PART) else F.lit(None).cast(f.dataType).alias(f.name) for f in schema),
-                                                   F.lit(False).alias(LIVE)))
-        rows.write.parquet(f"{path}/{MERGE}={name}")
+            written = spark.read.schema(schema).parquet(folder)
+            removed = _without(affected.select(*keys, PART).distinct(), written, keys)
+            removed.select(*(F.col(f.name) if f.name in (*keys, PART) else F.lit(None).cast(f.dataType).alias(f.name) for f in schema),
+                           F.lit(False).alias(LIVE)).write.mode("append").parquet(folder)
         state = state | {"changes": [*state["changes"], f"{MERGE}={name}"]}
-        if len(state["changes"]) > MOST_CHANGES:
+        changed, stored = _sizes(spark, path, state)
+        if len(state["changes"]) > MOST_CHANGES or changed > stored:
             state = _folded(spark, path, state, f"{name}-folded")
     write_text(spark, f"{path}/_states/{number + 1:09d}.json", json.dumps(state))

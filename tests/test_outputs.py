@@ -6,6 +6,7 @@ from decimal import Decimal
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.errors import PySparkException
 
 from marketlens import jobs
@@ -159,3 +160,19 @@ def test_of_two_merges_at_once_one_fails(spark, scratch_dir, monkeypatch):
         patch.setattr(store, "_state", lambda *_: started)
         merge_by_key(path, rows.selectExpr("id", "'c' v", "_part"), ["id"])
     assert [r.v for r in read_store(spark, path).collect()] == ["b"]
+
+
+def test_a_merge_computes_its_rows_once_and_folds_changes_that_outweigh_the_table(spark, scratch_dir):
+    path, computed = f"{scratch_dir}/once", spark.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def seen(_):
+        computed.add(1)
+        return True
+
+    rows = spark.range(100).selectExpr("id", "'a' v", "'x' _part")
+    merge_by_key(path, rows, ["id"])
+    merge_by_key(path, rows.where("id < 99").withColumn("v", F.lit("b")).where(seen("id")), ["id"], rows.select("id", "_part"))
+    assert computed.value == 99
+    assert store._state(spark, path)[1]["changes"] == []
+    assert sorted(map(tuple, read_store(spark, path).collect())) == [(k, "b") for k in range(99)]
