@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketlens import schemas
-from marketlens.sources.tables import SchemaMismatch, load_tables, read_table
+from marketlens.plans import master
+from marketlens.sources.tables import SchemaMismatch, from_frames, load_tables, partitions_for, read_table
 from marketlens.sources.views import register_views
 
 
@@ -45,3 +46,14 @@ def test_views_answer_sql_and_are_replaced(spark):
         counts = register_views({"some_orders": spark.range(n), "no_orders": spark.range(0)})
         assert {tuple(r) for r in counts.collect()} == {("some_orders", n), ("no_orders", 0)}
         assert spark.sql("select sum(id) from some_orders").first()[0] == n * (n - 1) // 2
+
+
+def test_orders_are_joined_in_parts_that_do_not_grow_with_the_tables(spark, small_dir, scratch_dir):
+    with open(f"{scratch_dir}/table", "wb") as file:
+        file.truncate(8000 << 20)
+    parts = partitions_for(spark, [f"{scratch_dir}/table"])
+    assert parts == 1000
+    tables = load_tables(spark, small_dir)
+    assert tables.partitions is None
+    plan = master.item_rollup(from_frames(tables.as_dict(), partitions=parts))._jdf.queryExecution().executedPlan().toString()
+    assert ", 1000)" in plan
