@@ -6,6 +6,7 @@
   batch replaces only its own partition, so a batch costs its own size however large the
   log grows, and replaying a batch id rewrites the same partition. Repeated rows (within
   and across batches) are counted once when the log is read;
+- ``dimensions/<table>``: customers and sellers once each, written anew when some arrive;
 - ``financial_metrics``: the financial metrics table, partitioned by purchase month;
 - ``monthly_summary`` and ``seller_daily_revenue``: aggregates of it, partitioned by month.
 
@@ -16,6 +17,9 @@ holding lines of its sellers. Their new metrics replace the stored rows; an orde
 no longer qualifies is removed. The aggregates are recomputed for the months of those
 orders only. Because every step is a keyed merge of recomputed rows, replaying a batch
 (after a failure, or twice) leaves every table unchanged.
+
+A batch that is large against the log can change most orders. The tables are then built anew from the log: looking for
+the changed orders and merging them would move all rows between machines several times.
 """
 
 from __future__ import annotations
@@ -26,13 +30,16 @@ from pyspark.sql import functions as F
 from marketlens import schemas
 from marketlens.config import DEFAULT, ModelConfig
 from marketlens.plans import finance, master
-from marketlens.sources.outputs import read_partitions, write_table
-from marketlens.sources.store import PART, merge_by_key, read_store
-from marketlens.sources.tables import from_frames
+from marketlens.sources.outputs import file_names, latest, read_partitions, versions_folder, write_table, write_text
+from marketlens.sources.store import PART, merge_by_key, read_store, replace_store
+from marketlens.sources.tables import from_frames, partitions_for
 
 ORDER_TABLES = ("market_orders", "order_items", "order_payments", "order_reviews")
+DIMENSIONS = ("customers", "sellers")
 BUCKETS = 32
 BATCH = "_batch"
+#: A batch with more rows than this share of the logged orders is large.
+LARGE_BATCH = 0.5
 
 
 def bucket_of(key: str, buckets: int = BUCKETS):
@@ -70,6 +77,11 @@ class IncrementalModel:
     def seller_daily_path(self) -> str:
         return f"{self.root}/seller_daily_revenue"
 
+    @property
+    def backfilled_path(self) -> str:
+        """Holds a file for each month that was backfilled."""
+        return f"{self.root}/backfilled"
+
     def raw(self, name: str) -> DataFrame:
         """Every logged row of ``name``; repeats are left for the model build to count once."""
         logged = read_partitions(self.spark, self.raw_path(name))
@@ -77,10 +89,20 @@ class IncrementalModel:
 
     def financial_metrics(self) -> DataFrame:
         df = read_store(self.spark, self.fm_path)
-        if df is None:
-            empty = {n: _empty(self.spark, n) for n in schemas.TABLES}
-            return master.model_input(from_frames(empty), self.config)
-        return df
+        return self._no_metrics() if df is None else df
+
+    def _no_metrics(self) -> DataFrame:
+        return master.model_input(from_frames({n: _empty(self.spark, n) for n in schemas.TABLES}), self.config)
+
+    def _dimension(self, name: str) -> DataFrame:
+        """Customers or sellers once each."""
+        path = f"{self.root}/dimensions/{name}"
+        if latest(self.spark, path) is None:
+            self._write_dimension(name)
+        return self.spark.read.schema(schemas.TABLES[name]).parquet(latest(self.spark, path))
+
+    def _write_dimension(self, name: str) -> None:
+        write_table(self.raw(name).dropDuplicates(list(schemas.IDENTITY[name])), f"{self.root}/dimensions/{name}")
 
     def monthly_summary(self) -> DataFrame | None:
         return read_store(self.spark, self.monthly_path)
@@ -94,6 +116,8 @@ class IncrementalModel:
         for name, df in batch.items():
             rows = df.select(*schemas.TABLES[name].names).withColumn(BATCH, F.lit(batch_id))
             write_table(rows, self.raw_path(name), partition_by=[BATCH])
+            if name in DIMENSIONS:
+                self._write_dimension(name)
 
     def _affected_orders(self, batch: dict[str, DataFrame]) -> DataFrame:
         """``order_id`` and purchase-month partition of every order the batch may change."""
@@ -118,13 +142,38 @@ class IncrementalModel:
 
     # Recomputing the model for some orders -------------------------------------------
 
-    def _metrics_for(self, orders: DataFrame) -> DataFrame:
-        """Financial metrics of ``orders`` (ids) from the stored raw tables."""
-        frames = {name: self.raw(name).join(orders.select("order_id"), "order_id", "left_semi")
-                  for name in ORDER_TABLES}
-        frames["customers"] = self.raw("customers")
-        frames["sellers"] = self.raw("sellers")
-        return master.model_input(from_frames(frames), self.config)
+    def _is_large(self, batch: dict[str, DataFrame], batch_id: str) -> bool:
+        """Whether a logged batch may change so many orders that all are recomputed; months that were replaced from other tables must stay."""
+        names = [name for name in ORDER_TABLES if name in batch]
+        if not names or file_names(self.spark, self.backfilled_path):
+            return False
+        logged = (read_partitions(self.spark, self.raw_path(name)) for name in names)
+        rows = sum(df.where(F.col(BATCH) == batch_id).count() for df in logged if df is not None)
+        return rows > LARGE_BATCH * self.raw("market_orders").count()
+
+    def _rebuild(self, aggregates: bool) -> None:
+        """Build the stored tables anew from all logged rows."""
+        replace_store(self.fm_path, self._metrics_for().withColumn(PART, month_part("order_month")), ["order_id"])
+        if aggregates:
+            fm = read_store(self.spark, self.fm_path)
+            replace_store(self.monthly_path, finance.monthly_financial_summary(fm).withColumn(PART, month_part("order_month")), ["order_month"])
+            replace_store(self.seller_daily_path, seller_daily_revenue(fm).withColumn(PART, month_part("order_date")), ["seller_id", "order_date"])
+
+    def _metrics_for(self, orders: DataFrame | None = None) -> DataFrame:
+        """Financial metrics of ``orders`` (ids; default: all) from the stored raw tables."""
+        if orders is not None and orders.isEmpty():
+            return self._no_metrics()
+        parts = partitions_for(self.spark, [versions_folder(self.raw_path(name)) for name in ORDER_TABLES])
+
+        def dealt(rows: DataFrame) -> DataFrame:
+            return rows.repartition(parts, "order_id") if parts else rows
+
+        frames = {name: self.raw(name) for name in ORDER_TABLES}
+        if orders is not None:
+            ids = dealt(orders.select("order_id"))
+            frames = {name: dealt(rows).join(ids, "order_id", "left_semi") for name, rows in frames.items()}
+        frames |= {name: self._dimension(name) for name in DIMENSIONS}
+        return master.model_input(from_frames(frames, partitions=parts, unique=frozenset(DIMENSIONS)), self.config)
 
     def _refresh_orders(self, affected: DataFrame) -> None:
         fm = self._metrics_for(affected).withColumn(PART, month_part("order_month"))
@@ -156,6 +205,9 @@ class IncrementalModel:
         up to date. Applying the same id again (after a failure, or twice) changes nothing."""
         batch = {name: df for name, df in batch.items() if df is not None}
         self._append_raw(batch, batch_id)
+        if self._is_large(batch, batch_id):
+            self._rebuild(aggregates)
+            return
         affected = _checkpointed(self._affected_orders(batch))
         self._refresh_orders(affected)
         if aggregates:
@@ -183,6 +235,8 @@ class IncrementalModel:
         part = month[:7]
         old = read_store(self.spark, self.fm_path, with_part=True)
         affected = None if old is None else old.where(F.col(PART) == part).select("order_id", PART)
+        if month not in file_names(self.spark, self.backfilled_path):
+            write_text(self.spark, f"{self.backfilled_path}/{month}", "")
         merge_by_key(self.fm_path, fm, ["order_id"], affected)
         return self.financial_metrics().where(F.col("order_month") == F.to_date(F.lit(month)))
 

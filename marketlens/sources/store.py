@@ -104,6 +104,16 @@ def _folded(spark: SparkSession, path: str, state: dict, name: str) -> dict:
     return state | {"changes": [], "partitions": {k: v for k, v in state["partitions"].items() if k not in gone} | written}
 
 
+def replace_store(path: str, rows: DataFrame, keys: list[str]) -> None:
+    """Store ``rows``, which carry ``_part`` and have one row per key, in place of all that the table held."""
+    spark = rows.sparkSession
+    number = _state(spark, path)[0] + 1
+    rows = rows.select(*(c for c in rows.columns if c != PART), PART)
+    partitions = _write_partitions(rows, path, f"{number:09d}-{uuid.uuid4().hex[:8]}")
+    state = {"keys": keys, "schema": rows.schema.jsonValue(), "changes": [], "partitions": partitions}
+    write_text(spark, f"{path}/_states/{number:09d}.json", json.dumps(state))
+
+
 def merge_by_key(path: str, updates: DataFrame, keys: list[str], affected: DataFrame | None = None) -> None:
     """Replace the stored rows of ``affected`` keys by ``updates``.
 
