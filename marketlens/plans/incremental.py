@@ -19,19 +19,22 @@ orders only. Because every step is a keyed merge of recomputed rows, replaying a
 (after a failure, or twice) leaves every table unchanged.
 
 A batch that is large against the log can change most orders. The tables are then built anew from the log: looking for
-the changed orders and merging them would move all rows between machines several times.
+the changed orders and merging them would move all rows between machines several times. If it only repeats rows that
+the tables hold already, as when files are delivered twice, they stay as they are.
 """
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens import schemas
 from marketlens.config import DEFAULT, ModelConfig
 from marketlens.plans import finance, master
-from marketlens.sources.outputs import file_names, latest, read_partitions, versions_folder, write_table, write_text
-from marketlens.sources.store import PART, merge_by_key, read_store, replace_store
+from marketlens.sources.outputs import file_names, latest, read_partitions, read_text, versions_folder, write_table, write_text
+from marketlens.sources.store import COMPRESSED, PART, merge_by_key, read_store, replace_store
 from marketlens.sources.tables import from_frames, partitions_for
 
 ORDER_TABLES = ("market_orders", "order_items", "order_payments", "order_reviews")
@@ -40,6 +43,8 @@ BUCKETS = 32
 BATCH = "_batch"
 #: A batch with more rows than this share of the logged orders is large.
 LARGE_BATCH = 0.5
+#: A large batch is first searched for new rows among one in so many orders. Most have some there, and few keys are moved to find them.
+FIRST_LOOK = 64
 
 
 def bucket_of(key: str, buckets: int = BUCKETS):
@@ -82,6 +87,11 @@ class IncrementalModel:
         """Holds a file for each month that was backfilled."""
         return f"{self.root}/backfilled"
 
+    @property
+    def built_path(self) -> str:
+        """Holds a file for each build of the tables from the whole log."""
+        return f"{self.root}/built"
+
     def raw(self, name: str) -> DataFrame:
         """Every logged row of ``name``; repeats are left for the model build to count once."""
         logged = read_partitions(self.spark, self.raw_path(name))
@@ -102,7 +112,7 @@ class IncrementalModel:
         return self.spark.read.schema(schemas.TABLES[name]).parquet(latest(self.spark, path))
 
     def _write_dimension(self, name: str) -> None:
-        write_table(self.raw(name).dropDuplicates(list(schemas.IDENTITY[name])), f"{self.root}/dimensions/{name}")
+        write_table(self.raw(name).dropDuplicates(list(schemas.IDENTITY[name])), f"{self.root}/dimensions/{name}", options=COMPRESSED)
 
     def monthly_summary(self) -> DataFrame | None:
         return read_store(self.spark, self.monthly_path)
@@ -115,7 +125,7 @@ class IncrementalModel:
     def _append_raw(self, batch: dict[str, DataFrame], batch_id: str) -> None:
         for name, df in batch.items():
             rows = df.select(*schemas.TABLES[name].names).withColumn(BATCH, F.lit(batch_id))
-            write_table(rows, self.raw_path(name), partition_by=[BATCH])
+            write_table(rows, self.raw_path(name), partition_by=[BATCH], options=COMPRESSED)
             if name in DIMENSIONS:
                 self._write_dimension(name)
 
@@ -142,14 +152,38 @@ class IncrementalModel:
 
     # Recomputing the model for some orders -------------------------------------------
 
-    def _is_large(self, batch: dict[str, DataFrame], batch_id: str) -> bool:
+    def _logged_rows(self, batch_id: str) -> dict[str, tuple[int, int]]:
+        """For each order table the rows logged under ``batch_id`` and under all other ids."""
+        found = {}
+        for name in ORDER_TABLES:
+            logged = read_partitions(self.spark, self.raw_path(name))
+            rows = {} if logged is None else dict(logged.groupBy(F.col(BATCH) == batch_id).count().collect())
+            found[name] = rows.get(True, 0), rows.get(False, 0)
+        return found
+
+    def _is_large(self, batch: dict[str, DataFrame], rows: dict[str, tuple[int, int]]) -> bool:
         """Whether a logged batch may change so many orders that all are recomputed; months that were replaced from other tables must stay."""
-        names = [name for name in ORDER_TABLES if name in batch]
-        if not names or file_names(self.spark, self.backfilled_path):
+        if file_names(self.spark, self.backfilled_path):
             return False
-        logged = (read_partitions(self.spark, self.raw_path(name)) for name in names)
-        rows = sum(df.where(F.col(BATCH) == batch_id).count() for df in logged if df is not None)
-        return rows > LARGE_BATCH * self.raw("market_orders").count()
+        return sum(rows[name][0] for name in ORDER_TABLES if name in batch) > LARGE_BATCH * sum(rows["market_orders"])
+
+    def _only_repeats(self, batch: dict[str, DataFrame], batch_id: str, rows: dict[str, tuple[int, int]], aggregates: bool) -> bool:
+        """Whether the tables were built from all that was logged before a batch, and it adds no row to that."""
+        builds = file_names(self.spark, self.built_path)
+        if not builds or any(name in batch for name in DIMENSIONS):
+            return False
+        built = json.loads(read_text(self.spark, f"{self.built_path}/{builds[-1]}"))
+        if built["rows"] != {name: others for name, (_, others) in rows.items()} or aggregates > built["aggregates"]:
+            return False
+        for orders in (F.pmod(F.xxhash64("order_id"), F.lit(FIRST_LOOK)) == 0, F.lit(True)):
+            for name in ORDER_TABLES:
+                if rows[name][0]:
+                    keys = list(schemas.IDENTITY[name])
+                    logged = read_partitions(self.spark, self.raw_path(name)).where(orders).select(*keys, BATCH)
+                    own, others = logged.where(F.col(BATCH) == batch_id), logged.where(F.col(BATCH) != batch_id)
+                    if not own.select(*keys).join(others.select(*keys), keys, "left_anti").isEmpty():
+                        return False
+        return True
 
     def _rebuild(self, aggregates: bool) -> None:
         """Build the stored tables anew from all logged rows."""
@@ -159,6 +193,12 @@ class IncrementalModel:
             replace_store(self.monthly_path, finance.monthly_financial_summary(fm).withColumn(PART, month_part("order_month")), ["order_month"])
             replace_store(self.seller_daily_path, seller_daily_revenue(fm).withColumn(PART, month_part("order_date")), ["seller_id", "order_date"])
 
+    def _note_build(self, rows: dict[str, tuple[int, int]], aggregates: bool) -> None:
+        """Note that the tables hold all logged ``rows``."""
+        number = len(file_names(self.spark, self.built_path)) + 1
+        built = {"rows": {name: sum(both) for name, both in rows.items()}, "aggregates": aggregates}
+        write_text(self.spark, f"{self.built_path}/{number:09d}.json", json.dumps(built))
+
     def _metrics_for(self, orders: DataFrame | None = None) -> DataFrame:
         """Financial metrics of ``orders`` (ids; default: all) from the stored raw tables."""
         if orders is not None and orders.isEmpty():
@@ -205,8 +245,11 @@ class IncrementalModel:
         up to date. Applying the same id again (after a failure, or twice) changes nothing."""
         batch = {name: df for name, df in batch.items() if df is not None}
         self._append_raw(batch, batch_id)
-        if self._is_large(batch, batch_id):
-            self._rebuild(aggregates)
+        rows = self._logged_rows(batch_id) if any(name in batch for name in ORDER_TABLES) else None
+        if rows and self._is_large(batch, rows):
+            if not self._only_repeats(batch, batch_id, rows, aggregates):
+                self._rebuild(aggregates)
+            self._note_build(rows, aggregates)
             return
         affected = _checkpointed(self._affected_orders(batch))
         self._refresh_orders(affected)

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+from decimal import Decimal
+
 from pyspark.sql import functions as F
 
-from marketlens import jobs
+from marketlens import jobs, schemas
 from marketlens.plans import incremental
+from marketlens.sources.outputs import file_names
 from marketlens.sources import tables as sources
 
 
@@ -34,3 +38,24 @@ def test_large_batches_rebuild_the_model_and_small_ones_are_merged(spark, small_
     monkeypatch.setattr(model, "_rebuild", None)
     model.apply_batch({"market_orders": tables["market_orders"].limit(1)}, "small", aggregates=True)
     assert _sorted(model.financial_metrics(), want.columns) == _sorted(want, want.columns)
+
+
+def test_a_large_batch_of_repeated_rows_leaves_the_tables_and_one_new_row_is_taken_in(spark, scratch_dir):
+    # Made-up orders, each with one line, payment and review.
+    day, orders = datetime(2021, 3, 5), range(20)
+    rows = {"market_orders": [(k, k, "delivered", day, day, day, day, day) for k in orders],
+            "order_items": [(k, 1, 7, 1, day, Decimal(10), Decimal(2)) for k in orders],
+            "order_payments": [(k, 1, "card", 1, Decimal(12)) for k in orders],
+            "order_reviews": [(k, k, 4, None, None, day, day) for k in orders]}
+    model = incremental.IncrementalModel(spark, f"{scratch_dir}/model")
+
+    def apply(batch_id):
+        model.apply_batch({name: spark.createDataFrame(found, schemas.TABLES[name]) for name, found in rows.items()}, batch_id, aggregates=True)
+        scores = {r.order_id: r.review_score for r in model.financial_metrics().collect()}
+        return scores, [file_names(spark, f"{path}/_states") for path in (model.fm_path, model.monthly_path, model.seller_daily_path)]
+
+    first = apply("first")
+    assert first[0] == dict.fromkeys(orders, 4.0)
+    assert apply("again") == first
+    rows["order_reviews"].append((99, 3, 1, None, None, day, day))
+    assert apply("one more")[0] == first[0] | {3: 2.5}
