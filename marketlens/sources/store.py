@@ -28,7 +28,7 @@ MERGE = "_merge"
 MOST_CHANGES = 8
 #: Changes stay apart from the stored table while they have less than this share of its bytes.
 SMALL_SHARE = 0.1
-#: Stored tables are written again and again, and most of their columns are numbers that this codec makes much smaller than the default one.
+#: Tables that are replaced whole are written again and again, and most of their columns are numbers that this codec makes much smaller than the default one.
 COMPRESSED = {"compression": "zstd"}
 
 
@@ -79,10 +79,10 @@ def read_store(spark: SparkSession, path: str, *, with_part: bool = False) -> Da
     return rows if with_part else rows.drop(PART)
 
 
-def _write_partitions(rows: DataFrame, path: str, name: str) -> dict[str, str]:
+def _write_partitions(rows: DataFrame, path: str, name: str, **options: str) -> dict[str, str]:
     """Write whole partitions; returns the folder of each."""
     folder = f"{MERGE}={name}"
-    rows.write.options(**COMPRESSED).partitionBy(PART).parquet(f"{path}/{folder}")
+    rows.write.options(**options).partitionBy(PART).parquet(f"{path}/{folder}")
     return {part: f"{folder}/{part}" for part in file_names(rows.sparkSession, f"{path}/{folder}") if part.startswith(f"{PART}=")}
 
 
@@ -96,7 +96,7 @@ def _folded(spark: SparkSession, path: str, state: dict, name: str) -> dict:
     size = _sizes(spark, path, state)
     changes = _changes(spark, path, state)
     if size[0] < SMALL_SHARE * size[1]:
-        changes.write.options(**COMPRESSED).parquet(f"{path}/{MERGE}={name}")
+        changes.write.parquet(f"{path}/{MERGE}={name}")
         return state | {"changes": [f"{MERGE}={name}"]}
     touched = changes.select(PART).distinct()
     rows = _current(spark, path, state).join(F.broadcast(touched), PART, "left_semi")  # no more rows than partitions
@@ -111,7 +111,7 @@ def replace_store(path: str, rows: DataFrame, keys: list[str]) -> None:
     spark = rows.sparkSession
     number = _state(spark, path)[0] + 1
     rows = rows.select(*(c for c in rows.columns if c != PART), PART)
-    partitions = _write_partitions(rows, path, f"{number:09d}-{uuid.uuid4().hex[:8]}")
+    partitions = _write_partitions(rows, path, f"{number:09d}-{uuid.uuid4().hex[:8]}", **COMPRESSED)
     state = {"keys": keys, "schema": rows.schema.jsonValue(), "changes": [], "partitions": partitions}
     write_text(spark, f"{path}/_states/{number:09d}.json", json.dumps(state))
 
@@ -133,12 +133,12 @@ def merge_by_key(path: str, updates: DataFrame, keys: list[str], affected: DataF
     else:
         schema = StructType.fromJson(state["schema"])
         folder = f"{path}/{MERGE}={name}"
-        updates.select(*schema.names, F.lit(True).alias(LIVE)).write.options(**COMPRESSED).parquet(folder)
+        updates.select(*schema.names, F.lit(True).alias(LIVE)).write.parquet(folder)
         if affected is not None:
             written = spark.read.schema(schema).parquet(folder)
             removed = _without(affected.select(*keys, PART).distinct(), written, keys)
             removed.select(*(F.col(f.name) if f.name in (*keys, PART) else F.lit(None).cast(f.dataType).alias(f.name) for f in schema),
-                           F.lit(False).alias(LIVE)).write.options(**COMPRESSED).mode("append").parquet(folder)
+                           F.lit(False).alias(LIVE)).write.mode("append").parquet(folder)
         state = state | {"changes": [*state["changes"], f"{MERGE}={name}"]}
         changed, stored = _sizes(spark, path, state)
         if len(state["changes"]) > MOST_CHANGES or changed > stored:
